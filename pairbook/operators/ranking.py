@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,12 +61,17 @@ def rank_in_groups(
     n = num_partitions or shuffle_partitions(df)
     sort_spec = [F.col(k).asc_nulls_first() for k in keys] + list(order)
 
-    # An explicit partition count keeps adaptive execution from coalescing
-    # this exchange, so both readers of it see the same partitions.
+    # Positions depend on which partition a row lands in, so the run-length
+    # aggregate and the join below must read one and the same partitioning.
+    # Two readers of an unshared range exchange would each sample their own
+    # bounds; persisting the positioned rows pins one. A lost block is
+    # recomputed from the same shuffle, so it gets the same positions. The
+    # explicit partition count keeps adaptive execution from coalescing.
     positioned = (
         df.repartitionByRange(n, *sort_spec)
         .sortWithinPartitions(*sort_spec)
         .withColumn(_POS, F.monotonically_increasing_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     pid = F.shiftright(F.col(_POS), _ROW_BITS)
     idx = F.col(_POS).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
