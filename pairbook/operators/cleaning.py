@@ -1,12 +1,14 @@
 """Input cleaning every matching run applies before it ranks anything.
 
 * Exact repeated rows (a redelivered file, a retried write) count once.
-  ``dropDuplicates`` aggregates map-side first, so even a row repeated a
-  billion times leaves each task as one row before the shuffle.
+  The grouping aggregates map-side first, so even a row repeated a billion
+  times leaves each task as one row before the shuffle.
+  A row found both in the book and in the batch is one order, the resting
+  book order.
 * An order id that occurs in two different rows of one book plus batch is
   ambiguous: the matcher closes orders by id, so every row of such an id is
-  left out. Versions are compared with min/max over a struct, which is
-  combinable map-side like a count, instead of a distinct count.
+  left out. After repeats are gone each row is one version, so a plain
+  count per id finds them; it combines map-side too.
 """
 
 from __future__ import annotations
@@ -18,8 +20,6 @@ from pyspark.sql import functions as F
 
 from pairbook.schema import ORDER_FIELDS
 
-_VERSION_FIELDS = [f for f in ORDER_FIELDS if f != "order_id"]
-
 
 def tag_book_and_batch(
     book: DataFrame, batch: DataFrame, keys: Sequence[str] = ("pair",), carry: Sequence[str] = ()
@@ -38,19 +38,19 @@ def tag_book_and_batch(
 
 
 def distinct_orders(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
-    """Exact repeats once, per book key and source; nulls compare equal."""
-    cols = list(keys) + ORDER_FIELDS + ["is_book"]
-    return tagged.dropDuplicates(cols)
+    """Exact repeats once per book key; nulls compare equal; the book copy wins."""
+    cols = list(keys) + ORDER_FIELDS
+    extra = [c for c in tagged.columns if c not in cols]
+    return tagged.groupBy(*cols).agg(*[F.max(c).alias(c) for c in extra]).select(*tagged.columns)
 
 
 def conflicting_ids(distinct: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
-    """(keys, order_id) whose distinct rows disagree on any order field."""
+    """(keys, order_id) with two or more distinct rows."""
     keys = list(keys)
-    version = F.struct(*[F.col(c) for c in _VERSION_FIELDS])
     return (
         distinct.groupBy(*keys, "order_id")
-        .agg(F.min(version).alias("_lo"), F.max(version).alias("_hi"))
-        .where(~F.col("_lo").eqNullSafe(F.col("_hi")))
+        .agg(F.count(F.lit(1)).alias("_versions"))
+        .where(F.col("_versions") > 1)
         .select(*keys, "order_id")
     )
 

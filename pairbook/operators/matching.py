@@ -18,9 +18,17 @@ best SELL and the worst BUY, and every queue ends with id length, then id.
 Pairing two queues by position pairs exactly the first min(len, len) of
 each, so no join is needed to decide who trades: each order gets its queue
 position and the shorter queue's length, and trades where position <=
-length. Both phases are :func:`rank_in_groups` calls, which stay parallel
-when one quantity holds most orders. Trades are then assembled by grouping
-the two orders of each (book, quantity, phase, queue, position) slot.
+length. Trades are then assembled by grouping the two orders of each
+(book, quantity, phase, queue, position) slot.
+
+Two strategies rank the queues. ``"window"`` hash partitions the orders
+once by (book, quantity); every window of both phases and the final
+grouping reuse that partitioning, so the whole match is one shuffle, but
+each (book, quantity) is sorted by one task. ``"range"`` ranks with
+:func:`rank_in_groups`, which splits a hot quantity over many tasks at the
+cost of more passes. ``"auto"`` counts the largest (book, quantity) of the
+raw input (an upper bound on every queue) and takes ``"window"`` only when
+that count is within ``spark.pairbook.matching.maxQueueRowsPerTask``.
 """
 
 from __future__ import annotations
@@ -49,10 +57,13 @@ from pairbook.operators.cleaning import (
     tag_book_and_batch,
     without_conflicts,
 )
-from pairbook.operators.ranking import rank_in_groups
+from pairbook.operators.ranking import rank_in_groups, rank_in_windows
 from pairbook.schema import ORDER_FIELDS, TRADE_FIELDS
 
 PRICE_TIES = ("latest", "earliest")
+STRATEGIES = ("auto", "window", "range")
+MAX_QUEUE_ROWS_CONF = "spark.pairbook.matching.maxQueueRowsPerTask"
+DEFAULT_MAX_QUEUE_ROWS = 2_000_000
 
 _M = "_m"  # matchable
 _P1 = "_p1"  # paired in phase 1
@@ -81,8 +92,17 @@ def time_order() -> list:
     return [F.col("order_time").asc_nulls_first(), *id_order()]
 
 
+def choose_strategy(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> str:
+    """``"window"`` when no (book, quantity) of the raw rows exceeds the per-task bound."""
+    spark = tagged.sparkSession
+    bound = int(spark.conf.get(MAX_QUEUE_ROWS_CONF, str(DEFAULT_MAX_QUEUE_ROWS)))
+    sizes = tagged.groupBy(*keys, "quantity").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.agg(F.max("n")).first()[0] or 0
+    return "window" if largest <= bound else "range"
+
+
 def classify_orders(
-    orders: DataFrame, keys: Sequence[str] = ("pair",), price_ties: str = "latest"
+    orders: DataFrame, keys: Sequence[str] = ("pair",), price_ties: str = "latest", strategy: str = "range"
 ) -> DataFrame:
     """Mark every cleaned order with its queue positions and the phase it trades in.
 
@@ -92,9 +112,16 @@ def classify_orders(
     incoming orders that phase 1 left) and ``phase`` (1, 2, or null for an
     order that stays open). Orders that cannot match keep null positions.
     """
+    if strategy not in ("window", "range"):
+        raise ValueError(f"strategy must be 'window' or 'range', got {strategy!r}")
     keys = list(keys)
     x = orders.withColumn(_M, matchable()).withColumn("book_side", book_side())
-    r1 = rank_in_groups(
+    rank = rank_in_groups
+    if strategy == "window":
+        # Every later window and grouping is keyed by a superset of these.
+        x = x.repartition(*keys, "quantity")
+        rank = rank_in_windows
+    r1 = rank(
         x,
         keys + [_M, "quantity", "book_side", "is_book"],
         phase1_order(price_ties),
@@ -105,7 +132,7 @@ def classify_orders(
     r1 = r1.withColumn(_P1, F.col(_M) & (F.col("rno1") <= F.col("_lim1"))).withColumn(
         _Q2, F.col(_M) & ~F.col("is_book") & ~F.col(_P1)
     )
-    r2 = rank_in_groups(
+    r2 = rank(
         r1.drop("_lim1"),
         keys + [_Q2, "quantity", "order_type"],
         time_order(),
@@ -205,10 +232,27 @@ class Matching:
     keys: tuple = ("pair",)
     price_ties: str = "latest"
     carry: tuple = ()
+    strategy: str = "auto"
+
+    def __post_init__(self):
+        if self.price_ties not in PRICE_TIES:
+            raise ValueError(f"price_ties must be one of {PRICE_TIES}, got {self.price_ties!r}")
+        if self.strategy not in STRATEGIES:
+            raise ValueError(f"strategy must be one of {STRATEGIES}, got {self.strategy!r}")
+
+    @cached_property
+    def tagged(self) -> DataFrame:
+        return tag_book_and_batch(self.book, self.batch, self.keys, self.carry)
+
+    @cached_property
+    def chosen_strategy(self) -> str:
+        if self.strategy != "auto":
+            return self.strategy
+        return choose_strategy(self.tagged, self.keys)
 
     @cached_property
     def distinct(self) -> DataFrame:
-        return distinct_orders(tag_book_and_batch(self.book, self.batch, self.keys, self.carry), self.keys)
+        return distinct_orders(self.tagged, self.keys)
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -220,7 +264,7 @@ class Matching:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify_orders(self.cleaned, self.keys, self.price_ties)
+        return classify_orders(self.cleaned, self.keys, self.price_ties, self.chosen_strategy)
 
     @cached_property
     def couples(self) -> DataFrame:
@@ -236,10 +280,14 @@ class Matching:
 
 
 def match_orders(
-    book: DataFrame, batch: DataFrame, keys: Sequence[str] = ("pair",), price_ties: str = "latest"
+    book: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str] = ("pair",),
+    price_ties: str = "latest",
+    strategy: str = "auto",
 ) -> tuple[DataFrame, DataFrame]:
     """(trades, next book) of matching `batch` against `book`, per book key."""
-    m = Matching(book, batch, tuple(keys), price_ties)
+    m = Matching(book, batch, tuple(keys), price_ties, strategy=strategy)
     return m.trades, m.next_book
 
 

@@ -116,10 +116,24 @@ def rank_in_windows(
     keys: Sequence[str],
     order: Sequence[Column],
     rank_col: str = "rno",
+    size_col: str | None = None,
+    queue_key: str | None = None,
+    limit_col: str | None = None,
 ) -> DataFrame:
-    """Plain ``row_number`` over a window; one task per group.
+    """:func:`rank_in_groups` with plain windows: one task sorts each group.
 
-    Kept as the simple reference form of :func:`rank_in_groups` for tests
-    and for data known to have no hot groups.
+    Only for groups of a known bounded size. All windows here partition by
+    `keys` or by `keys` without `queue_key`, so data already hash
+    partitioned on a subset of those columns is ranked without a shuffle.
     """
-    return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    keys = list(keys)
+    out = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    out = out.withColumn(_SIZE, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    if queue_key is not None and limit_col:
+        outer = [k for k in keys if k != queue_key]
+        both = Window.partitionBy(*outer) if outer else Window.partitionBy(F.lit(0))
+        two_queues = F.coalesce(F.max(queue_key).over(both) != F.min(queue_key).over(both), F.lit(False))
+        out = out.withColumn(limit_col, F.when(two_queues, F.min(_SIZE).over(both)).otherwise(F.lit(0)).cast("long"))
+    if size_col:
+        out = out.withColumnRenamed(_SIZE, size_col)
+    return out.drop(_SIZE)

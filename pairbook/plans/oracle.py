@@ -26,7 +26,9 @@ WITH batch AS (
   SELECT pair, order_id, user_name, order_time, order_type, quantity, price, true AS is_book
   FROM book_orders WHERE {book}
 ), tagged AS (
-  SELECT DISTINCT * FROM (SELECT * FROM book UNION ALL SELECT * FROM batch)
+  SELECT pair, order_id, user_name, order_time, order_type, quantity, price, bool_or(is_book) AS is_book
+  FROM (SELECT * FROM book UNION ALL SELECT * FROM batch)
+  GROUP BY ALL
 ), conflicts AS (
   SELECT pair, order_id
   FROM (SELECT DISTINCT pair, order_id, user_name, order_time, order_type, quantity, price FROM tagged)

@@ -20,32 +20,37 @@ def _book_rows(book, offset):
     return parse_orders(book, offset)
 
 
-def run_case(spark, case, price_ties="latest"):
+def run_case(spark, case, price_ties="latest", strategy="range"):
     book, batch, _, _, offset = case
     m = Matching(
         _frame(spark, _book_rows(book, offset)),
         _frame(spark, parse_orders(batch, offset)),
         price_ties=price_ties,
+        strategy=strategy,
     )
     trades = [tuple(r) for r in m.trades.select(*TRADE_FIELDS).collect()]
     left = [r.order_id for r in m.next_book.collect()]
     return trades, left
 
 
+@pytest.mark.parametrize("strategy", ["range", "window"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_case(spark, name):
+def test_case(spark, name, strategy):
     case = CASES[name]
-    trades, left = run_case(spark, case)
+    trades, left = run_case(spark, case, strategy=strategy)
     assert Counter(trades) == Counter(parse_trades(case[2], case[4]))
     assert Counter(left) == Counter(parse_ids(case[3]))
 
 
-def test_earliest_ties(spark):
-    trades, left = run_case(spark, EARLIEST_E2, "earliest")
+@pytest.mark.parametrize("strategy", ["range", "window"])
+def test_earliest_ties(spark, strategy):
+    trades, left = run_case(spark, EARLIEST_E2, "earliest", strategy)
     assert Counter(trades) == Counter(parse_trades(EARLIEST_E2[2]))
     assert Counter(left) == Counter(parse_ids(EARLIEST_E2[3]))
 
 
-def test_unknown_tie_rule(spark):
+def test_unknown_options(spark):
     with pytest.raises(ValueError):
-        Matching(_frame(spark, []), _frame(spark, []), price_ties="middle").classified
+        Matching(_frame(spark, []), _frame(spark, []), price_ties="middle")
+    with pytest.raises(ValueError):
+        Matching(_frame(spark, []), _frame(spark, []), strategy="fastest")
