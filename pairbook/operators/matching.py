@@ -102,7 +102,11 @@ def choose_strategy(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> str:
 
 
 def classify_orders(
-    orders: DataFrame, keys: Sequence[str] = ("pair",), price_ties: str = "latest", strategy: str = "range"
+    orders: DataFrame,
+    keys: Sequence[str] = ("pair",),
+    price_ties: str = "latest",
+    strategy: str = "range",
+    partitioned: bool = False,
 ) -> DataFrame:
     """Mark every cleaned order with its queue positions and the phase it trades in.
 
@@ -111,6 +115,8 @@ def classify_orders(
     queue), ``rno1`` (phase 1 position), ``rno2`` (phase 2 position, only for
     incoming orders that phase 1 left) and ``phase`` (1, 2, or null for an
     order that stays open). Orders that cannot match keep null positions.
+    With ``strategy="window"``, `partitioned` says the rows are already hash
+    partitioned by the book keys and quantity.
     """
     if strategy not in ("window", "range"):
         raise ValueError(f"strategy must be 'window' or 'range', got {strategy!r}")
@@ -119,7 +125,8 @@ def classify_orders(
     rank = rank_in_groups
     if strategy == "window":
         # Every later window and grouping is keyed by a superset of these.
-        x = x.repartition(*keys, "quantity")
+        if not partitioned:
+            x = x.repartition(*keys, "quantity")
         rank = rank_in_windows
     r1 = rank(
         x,
@@ -252,7 +259,13 @@ class Matching:
 
     @cached_property
     def distinct(self) -> DataFrame:
-        return distinct_orders(self.tagged, self.keys)
+        tagged = self.tagged
+        if self.chosen_strategy == "window":
+            # One shuffle serves the dedupe, both phases and the couples: all
+            # group by a superset of (keys, quantity). The strategy check
+            # bounded each such group, repeats included, so no task is hot.
+            tagged = tagged.repartition(*self.keys, "quantity")
+        return distinct_orders(tagged, self.keys)
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -264,7 +277,8 @@ class Matching:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return classify_orders(self.cleaned, self.keys, self.price_ties, self.chosen_strategy)
+        window = self.chosen_strategy == "window"
+        return classify_orders(self.cleaned, self.keys, self.price_ties, self.chosen_strategy, partitioned=window)
 
     @cached_property
     def couples(self) -> DataFrame:
