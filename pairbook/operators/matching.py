@@ -21,24 +21,25 @@ position and the shorter queue's length, and trades where position <=
 length. Trades are then assembled by grouping the two orders of each
 (book, quantity, phase, queue, position) slot.
 
-Two strategies rank the queues. ``"window"`` hash partitions the orders
-once by (book, quantity); every window of both phases and the final
-grouping reuse that partitioning, so the whole match is one shuffle, but
-each (book, quantity) is sorted by one task. ``"range"`` ranks with
+Two plans rank the queues. ``"window"`` hash partitions the orders once by
+(book, quantity); every window of both phases and the final grouping reuse
+that partitioning, so the whole match is one shuffle, but each (book,
+quantity) is sorted by one task. ``"range"`` ranks with
 :func:`rank_in_groups`, which splits a hot quantity over many tasks at the
-cost of more passes. ``"auto"`` counts the largest (book, quantity) of the
-raw input (an upper bound on every queue) and takes ``"window"`` only when
-that count is within ``spark.pairbook.matching.maxQueueRowsPerTask``.
+cost of more passes. Every (book, quantity) matches independently, so
+``"auto"`` splits the orders: the few hot quantities (see
+:func:`hot_quantities`) take the range plan and all others the window plan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairbook.functions import (
     book_side,
@@ -64,6 +65,8 @@ PRICE_TIES = ("latest", "earliest")
 STRATEGIES = ("auto", "window", "range")
 MAX_QUEUE_ROWS_CONF = "spark.pairbook.matching.maxQueueRowsPerTask"
 DEFAULT_MAX_QUEUE_ROWS = 2_000_000
+MAX_HOT_CONF = "spark.pairbook.matching.maxHotQuantities"
+DEFAULT_MAX_HOT = 10_000
 
 _M = "_m"  # matchable
 _P1 = "_p1"  # paired in phase 1
@@ -92,13 +95,21 @@ def time_order() -> list:
     return [F.col("order_time").asc_nulls_first(), *id_order()]
 
 
-def choose_strategy(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> str:
-    """``"window"`` when no (book, quantity) of the raw rows exceeds the per-task bound."""
-    spark = tagged.sparkSession
-    bound = int(spark.conf.get(MAX_QUEUE_ROWS_CONF, str(DEFAULT_MAX_QUEUE_ROWS)))
-    sizes = tagged.groupBy(*keys, "quantity").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    return "window" if largest <= bound else "range"
+def hot_quantities(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> list | None:
+    """(book keys, quantity) groups of the raw rows that one task should not sort.
+
+    A group is hot above ``spark.pairbook.matching.maxQueueRowsPerTask`` rows
+    (repeats included, so an upper bound on any of its queues). Their number
+    is at most rows / bound; if it exceeds
+    ``spark.pairbook.matching.maxHotQuantities`` the result is None and every
+    group is ranked the skew-safe way. Counting combines map-side.
+    """
+    conf = tagged.sparkSession.conf
+    bound = int(conf.get(MAX_QUEUE_ROWS_CONF, str(DEFAULT_MAX_QUEUE_ROWS)))
+    cap = int(conf.get(MAX_HOT_CONF, str(DEFAULT_MAX_HOT)))
+    sizes = tagged.where(F.col("quantity").isNotNull()).groupBy(*keys, "quantity").agg(F.count(F.lit(1)).alias("n"))
+    hot = sizes.where(F.col("n") > bound).select(*keys, "quantity").limit(cap + 1).collect()
+    return None if len(hot) > cap else hot
 
 
 def classify_orders(
@@ -107,6 +118,7 @@ def classify_orders(
     price_ties: str = "latest",
     strategy: str = "range",
     partitioned: bool = False,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Mark every cleaned order with its queue positions and the phase it trades in.
 
@@ -116,13 +128,15 @@ def classify_orders(
     incoming orders that phase 1 left) and ``phase`` (1, 2, or null for an
     order that stays open). Orders that cannot match keep null positions.
     With ``strategy="window"``, `partitioned` says the rows are already hash
-    partitioned by the book keys and quantity.
+    partitioned by the book keys and quantity. With ``strategy="range"``,
+    `small_groups` says the rows hold few (book, quantity) groups, so the
+    per-partition offsets can be broadcast.
     """
     if strategy not in ("window", "range"):
         raise ValueError(f"strategy must be 'window' or 'range', got {strategy!r}")
     keys = list(keys)
     x = orders.withColumn(_M, matchable()).withColumn("book_side", book_side())
-    rank = rank_in_groups
+    rank = partial(rank_in_groups, broadcast_runs=small_groups)
     if strategy == "window":
         # Every later window and grouping is keyed by a superset of these.
         if not partitioned:
@@ -251,11 +265,20 @@ class Matching:
     def tagged(self) -> DataFrame:
         return tag_book_and_batch(self.book, self.batch, self.keys, self.carry)
 
+    @cached_property
+    def hot(self) -> list | None:
+        """Hot (keys, quantity) groups; None means rank everything the skew-safe way."""
+        if self.strategy == "window":
+            return []
+        if self.strategy == "range":
+            return None
+        return hot_quantities(self.tagged, self.keys)
+
     @cached_property
     def chosen_strategy(self) -> str:
-        if self.strategy != "auto":
-            return self.strategy
-        return choose_strategy(self.tagged, self.keys)
+        if self.hot is None:
+            return "range"
+        return "mixed" if self.hot else "window"
 
     @cached_property
     def distinct(self) -> DataFrame:
@@ -269,13 +292,32 @@ class Matching:
     def dropped(self) -> DataFrame:
         return only_conflicts(self.distinct, self.keys)
 
+    @cached_property
+    def parts(self) -> list:
+        """Classified orders per plan: the window part and/or the range part."""
+        cleaned = self.cleaned
+        if self.chosen_strategy != "mixed":
+            return [classify_orders(cleaned, self.keys, self.price_ties, self.chosen_strategy)]
+        group = [*self.keys, "quantity"]
+        schema = T.StructType([cleaned.schema[c] for c in group])
+        # At most maxHotQuantities rows, so broadcasting it is bounded.
+        hot = cleaned.sparkSession.createDataFrame([tuple(r) for r in self.hot], schema)
+        flagged = cleaned.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), group, "left")
+        cold_rows = flagged.where(F.col("_hot").isNull()).select(*cleaned.columns)
+        hot_rows = flagged.where(F.col("_hot")).select(*cleaned.columns)
+        return [
+            classify_orders(cold_rows, self.keys, self.price_ties, "window"),
+            classify_orders(hot_rows, self.keys, self.price_ties, "range", small_groups=True),
+        ]
+
     @cached_property
     def classified(self) -> DataFrame:
-        return classify_orders(self.cleaned, self.keys, self.price_ties, self.chosen_strategy)
+        return reduce(DataFrame.unionByName, self.parts)
 
     @cached_property
     def couples(self) -> DataFrame:
-        return couples(self.classified, self.keys, self.carry)
+        # Per part, so the window part keeps its partitioning for the grouping.
+        return reduce(DataFrame.unionByName, [couples(p, self.keys, self.carry) for p in self.parts])
 
     @cached_property
     def trades(self) -> DataFrame:

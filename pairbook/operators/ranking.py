@@ -47,6 +47,7 @@ def rank_in_groups(
     queue_key: str | None = None,
     limit_col: str | None = None,
     num_partitions: int | None = None,
+    broadcast_runs: bool = False,
 ) -> DataFrame:
     """Number rows 1..n within each group of `keys`, in `order`.
 
@@ -56,6 +57,10 @@ def rank_in_groups(
     With `queue_key`, the groups that differ only in that key are two queues
     paired by position: `limit_col` gets the length of the shorter queue, or 0
     when only one queue is present. A row is paired when rank <= limit.
+
+    `broadcast_runs` is for callers that know the rows hold few groups: the
+    run table then has at most (groups + partitions) rows and is broadcast
+    instead of leaving the choice to adaptive execution.
     """
     keys = list(keys)
     n = num_partitions or shuffle_partitions(df)
@@ -100,6 +105,8 @@ def rank_in_groups(
         _SIZE,
         *extra,
     )
+    if broadcast_runs:
+        right = F.broadcast(right)
     cond = [pid == F.col(_R + _PID)] + [F.col(k).eqNullSafe(F.col(_R + k)) for k in keys]
     joined = positioned.join(right, cond, "inner")
     rank = (idx - F.col(_FIRST) + F.lit(1) + F.col(_BEFORE)).cast("int")

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pairbook.operators.matching import Matching
+from pairbook.operators.matching import MAX_QUEUE_ROWS_CONF, Matching
 from pairbook.schema import ORDER_SCHEMA, TRADE_FIELDS
 from tests.cases import CASES, EARLIEST_E2, G1_BATCH, G1_NEXT, parse_ids, parse_orders, parse_trades
 
@@ -22,18 +22,25 @@ def _book_rows(book, offset):
 
 def run_case(spark, case, price_ties="latest", strategy="range"):
     book, batch, _, _, offset = case
-    m = Matching(
-        _frame(spark, _book_rows(book, offset)),
-        _frame(spark, parse_orders(batch, offset)),
-        price_ties=price_ties,
-        strategy=strategy,
-    )
-    trades = [tuple(r) for r in m.trades.select(*TRADE_FIELDS).collect()]
-    left = [r.order_id for r in m.next_book.collect()]
+    mixed = strategy == "mixed"
+    if mixed:
+        # Quantities with more than two raw rows count as hot here.
+        spark.conf.set(MAX_QUEUE_ROWS_CONF, "2")
+    try:
+        m = Matching(
+            _frame(spark, _book_rows(book, offset)),
+            _frame(spark, parse_orders(batch, offset)),
+            price_ties=price_ties,
+            strategy="auto" if mixed else strategy,
+        )
+        trades = [tuple(r) for r in m.trades.select(*TRADE_FIELDS).collect()]
+        left = [r.order_id for r in m.next_book.collect()]
+    finally:
+        spark.conf.unset(MAX_QUEUE_ROWS_CONF)
     return trades, left
 
 
-@pytest.mark.parametrize("strategy", ["range", "window"])
+@pytest.mark.parametrize("strategy", ["range", "window", "mixed"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_case(spark, name, strategy):
     case = CASES[name]

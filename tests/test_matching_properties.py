@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pairbook.operators.matching import Matching
+from pairbook.operators.matching import MAX_QUEUE_ROWS_CONF, Matching
 from pairbook.schema import ORDER_SCHEMA, TRADE_FIELDS
 from tests import naive
 from tests.cases import CASES, EARLIEST_E2, G1_BATCH, G1_NEXT, parse_ids, parse_orders, parse_trades
@@ -48,9 +48,15 @@ def _spark_match(spark, book, batch, ties, strategy, partitions=None):
     b, i = _frame(spark, book), _frame(spark, batch)
     if partitions:
         b, i = b.repartition(partitions), i.repartition(partitions)
-    m = Matching(b, i, price_ties=ties, strategy=strategy)
-    trades = [tuple(r) for r in m.trades.select(*TRADE_FIELDS).collect()]
-    nxt = [tuple(r) for r in m.next_book.drop("pair").collect()]
+    if strategy == "mixed":
+        # Quantities with more than three raw rows count as hot here.
+        spark.conf.set(MAX_QUEUE_ROWS_CONF, "3")
+    try:
+        m = Matching(b, i, price_ties=ties, strategy="auto" if strategy == "mixed" else strategy)
+        trades = [tuple(r) for r in m.trades.select(*TRADE_FIELDS).collect()]
+        nxt = [tuple(r) for r in m.next_book.drop("pair").collect()]
+    finally:
+        spark.conf.unset(MAX_QUEUE_ROWS_CONF)
     return trades, nxt
 
 
@@ -58,7 +64,7 @@ def _spark_match(spark, book, batch, ties, strategy, partitions=None):
 @given(book=orders("b"), batch=orders("i"), ties=st.sampled_from(["latest", "earliest"]))
 def test_plans_follow_the_rules(spark, book, batch, ties):
     want_trades, want_next = naive.match(book, batch, ties)
-    for strategy in ("window", "range"):
+    for strategy in ("window", "range", "mixed"):
         trades, nxt = _spark_match(spark, book, batch, ties, strategy)
         assert Counter(trades) == Counter(want_trades)
         assert Counter(nxt) == Counter(want_next)
