@@ -310,3 +310,17 @@ GROUP BY f.file_id, f.pair, f.window_start, f.arrived_at"""
 SIDE_FILTER = """
 SELECT order_id, user_name, order_time, order_type, quantity, price, file_id
 FROM fx_orders WHERE order_type = 'BUY'"""
+
+# Per pair and quantity: raw orders, share of the pair, size rank; hot above 2,000,000 rows.
+HOT_QUANTITIES = """
+WITH rows AS (
+  SELECT pair, quantity FROM book_orders
+  UNION ALL
+  SELECT f.pair, o.quantity FROM fx_orders o JOIN order_files f ON o.file_id = f.file_id WHERE f.kind = 'typed'
+), sizes AS (
+  SELECT pair, quantity, count(*) AS orders FROM rows WHERE quantity IS NOT NULL GROUP BY pair, quantity
+)
+SELECT pair, quantity, orders, orders / sum(orders) OVER (PARTITION BY pair) AS share_of_pair,
+       row_number() OVER (PARTITION BY pair ORDER BY orders DESC, quantity ASC) AS rank_in_pair,
+       orders > 2000000 AS hot
+FROM sizes"""

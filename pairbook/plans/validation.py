@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from pairbook.functions import epoch_millis, is_exact_side
 from pairbook.operators.cleaning import tag_book_and_batch
+from pairbook.operators.matching import DEFAULT_MAX_QUEUE_ROWS, MAX_QUEUE_ROWS_CONF
+from pairbook.operators.ranking import rank_in_groups
 from pairbook.schema import ORDER_FIELDS
 from pairbook.sources import tables
 
@@ -90,3 +92,28 @@ def batch_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     out = files.join(counts, "file_id", "left").join(conflicts, "file_id", "left")
     metrics = ["row_count", "repeats", "conflicting_ids", "bad_side", "null_quantity", "null_price", "late"]
     return out.fillna(0, metrics).select("file_id", "pair", *[F.col(m).cast("long").alias(m) for m in metrics])
+
+
+def hot_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair and quantity: raw orders (book and batch, repeats included), their
+    share of the pair's orders, the rank by size within the pair (1 = largest,
+    ties by quantity) and whether the quantity is hot, that is, above the
+    per-task bound that sends it to the skew-safe ranking plan."""
+    bound = int(spark.conf.get(MAX_QUEUE_ROWS_CONF, str(DEFAULT_MAX_QUEUE_ROWS)))
+    rows = tag_book_and_batch(tables.book_orders(spark, folder), tables.typed_batches(spark, folder))
+    sizes = rows.where(F.col("quantity").isNotNull()).groupBy("pair", "quantity").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    # One row per pair: safe to broadcast.
+    totals = sizes.groupBy("pair").agg(F.sum("orders").alias("_pair_orders"))
+    ranked = rank_in_groups(
+        sizes, ["pair"], [F.col("orders").desc(), F.col("quantity").asc()], rank_col="rank_in_pair"
+    )
+    return ranked.join(F.broadcast(totals), "pair").select(
+        "pair",
+        "quantity",
+        "orders",
+        (F.col("orders") / F.col("_pair_orders")).alias("share_of_pair"),
+        "rank_in_pair",
+        (F.col("orders") > F.lit(bound)).alias("hot"),
+    )

@@ -30,6 +30,7 @@ JOBS = {
     "BATCH_QUALITY_REPORT": validation.batch_quality_report,
     "RUN_SCHEDULE": chained.run_schedule,
     "SIDE_FILTER": batch.side_filter,
+    "HOT_QUANTITIES": validation.hot_quantities,
 }
 
 
