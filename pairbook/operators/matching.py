@@ -310,6 +310,16 @@ class Matching:
             classify_orders(hot_rows, self.keys, self.price_ties, "range", small_groups=True),
         ]
 
+    def persist(self) -> Matching:
+        """Cache the classified orders, for jobs that read several results."""
+        for part in self.parts:
+            part.persist()
+        return self
+
+    def unpersist(self) -> None:
+        for part in self.parts:
+            part.unpersist()
+
     @cached_property
     def classified(self) -> DataFrame:
         return reduce(DataFrame.unionByName, self.parts)

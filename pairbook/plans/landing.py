@@ -50,9 +50,9 @@ def book_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     """
     digest = hashlib.sha1(folder.encode()).hexdigest()[:12]
     root = store_dir(spark, f"book_csv/{digest}")
-    books = matching(spark, folder).next_book.persist()
+    m = matching(spark, folder).persist()
     try:
-        write_books_csv(spark, books, tables.pairs(spark, folder), root)
+        write_books_csv(spark, m.next_book, tables.pairs(spark, folder), root)
     finally:
-        books.unpersist()
+        m.unpersist()
     return read_csv_lines(spark, root, ["pair"])

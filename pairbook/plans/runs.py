@@ -13,13 +13,12 @@ the history.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairbook.operators.matching import Matching
-from pairbook.plans.store import RunStore
+from pairbook.plans.store import SCHEMAS, RunStore
 from pairbook.schema import ORDER_FIELDS, TRADE_FIELDS
 
 KEYS = ("pair",)
@@ -47,63 +46,64 @@ def schedule(files: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     return out
 
 
-@dataclass(frozen=True)
-class RunPlan:
-    """One step: run number `run_seq` of every pair listed in `runs`."""
-
-    run_seq: int
-    runs: list  # rows of (pair, run_id, orders)
-
-
-def _run_frame(spark: SparkSession, runs: list, run_seq: int) -> DataFrame:
-    # One row per pair in this step: bounded by the number of pairs.
-    return spark.createDataFrame(
-        [(r.pair, int(r.run_id), run_seq) for r in runs], "pair string, run_id bigint, run_seq int"
-    )
-
-
 def _match_step(
     spark: SparkSession,
     store: RunStore,
     book: DataFrame,
     batch: DataFrame,
-    run_frame: DataFrame,
+    step: list,
     price_ties: str,
-    on_conflict: str,
-    on_step: Callable[[int, str], None] | None,
-    run_seq_label: int,
-) -> DataFrame:
-    """Match, store trades and books, then log; returns the stored trades."""
-    m = Matching(book, batch.select("pair", *ORDER_FIELDS), KEYS, price_ties)
-    if on_conflict == "fail" and m.dropped.limit(1).count() > 0:
-        raise ConflictingOrderIds("an order id occurs in two different rows of the book plus batch")
-    classified = m.classified.persist()
+    on_step: Callable[[int, str], None] | None = None,
+    label: int = 0,
+    rejects: dict | None = None,
+) -> list:
+    """Match one step, store trades and next books, then the log rows.
+
+    `step` lists (pair, run_id, run_seq) of the runs in this step, one per
+    pair. Returns the log rows written, so callers need not read them back.
+    """
+    # One row per pair in this step: bounded by the number of pairs.
+    run_frame = spark.createDataFrame(
+        [(p, int(r), int(q)) for p, r, q in step], "pair string, run_id bigint, run_seq int"
+    )
+    m = Matching(book, batch.select("pair", *ORDER_FIELDS), KEYS, price_ties).persist()
+    classified = m.classified
     try:
-        trades = m.trades.join(run_frame, "pair").select(*RUN_TRADE_COLUMNS)
-        store.write_runs("trades", trades)
-        _notify(on_step, run_seq_label, "trades")
+        store.write_runs("trades", m.trades.join(run_frame, "pair").select(*RUN_TRADE_COLUMNS))
+        _notify(on_step, label, "trades")
         store.write_runs("books", m.next_book.join(run_frame, "pair"))
-        _notify(on_step, run_seq_label, "books")
-        flows = classified.groupBy("pair").agg(
-            F.count(F.when(~F.col("is_book"), F.lit(1))).alias("orders_in"),
-            (F.count(F.col("phase")) / 2).cast("long").alias("trades"),
-            F.count(F.when(F.col("phase").isNull(), F.lit(1))).alias("book_out"),
-        )
-        book_in = book.groupBy("pair").agg(F.count(F.lit(1)).alias("book_in"))
-        rejects = store.read("rejects", [r.run_id for r in run_frame.collect()]).groupBy("run_id").agg(
-            F.count(F.lit(1)).alias("rejects")
-        )
-        log = (
-            run_frame.join(flows, "pair", "left")
-            .join(book_in, "pair", "left")
-            .join(rejects, "run_id", "left")
-            .fillna(0, ["book_in", "orders_in", "trades", "book_out", "rejects"])
-        )
-        store.write_log(log)
-        _notify(on_step, run_seq_label, "log")
+        _notify(on_step, label, "books")
+        flows = {
+            r.pair: r
+            for r in classified.groupBy("pair")
+            .agg(
+                F.count(F.when(~F.col("is_book"), F.lit(1))).alias("orders_in"),
+                F.count(F.col("phase")).alias("traded"),
+                F.count(F.when(F.col("phase").isNull(), F.lit(1))).alias("book_out"),
+            )
+            .collect()
+        }
+        book_in = {r.pair: r["count"] for r in book.groupBy("pair").count().collect()}
+        rows = []
+        for pair, run_id, run_seq in step:
+            f = flows.get(pair)
+            rows.append(
+                (
+                    pair,
+                    int(run_seq),
+                    int(book_in.get(pair, 0)),
+                    int(f.orders_in) if f else 0,
+                    int(f.traded) // 2 if f else 0,
+                    int(f.book_out) if f else 0,
+                    int((rejects or {}).get(run_id, 0)),
+                    int(run_id),
+                )
+            )
+        store.write_log(spark.createDataFrame(rows, SCHEMAS["log"]))
+        _notify(on_step, label, "log")
     finally:
-        classified.unpersist()
-    return trades
+        m.unpersist()
+    return [dict(zip([f.name for f in SCHEMAS["log"].fields], r)) for r in rows]
 
 
 def _notify(on_step, run_seq, stage):
@@ -130,41 +130,40 @@ def replay(
     stop or failure resumes where it left off; a run that did not log is
     redone from its start. `max_steps` bounds the run numbers done in this
     call; `on_step(run_seq, stage)` is called after each stored step.
+
+    The schedule and the log are file-level metadata (one row per landed
+    file) and are read to the driver to plan the steps; orders never are.
     """
-    runs = runs.select("pair", "run_id", "run_seq", "orders").persist()
-    try:
-        done = store.log().select("run_id")
-        todo = runs.join(done, "run_id", "left_anti")
-        bounds = todo.agg(F.min("run_seq").alias("lo"), F.max("run_seq").alias("hi")).first()
-        if bounds.lo is None:
+    schedule = runs.select("pair", "run_id", "run_seq", "orders").collect()
+    logged = {r.run_id: r.book_out for r in store.log().select("run_id", "book_out").collect()}
+    todo = [r for r in schedule if r.run_id not in logged]
+    if not todo:
+        return
+    if not logged:
+        # A fresh store: keep the opening book and stage every batch once,
+        # partitioned by run, so each step reads only its own files.
+        store.write_opening(opening.dropDuplicates(["pair", *ORDER_FIELDS]))
+        staged = orders.join(runs.select("run_id", "pair"), "run_id")
+        store.write_runs("batches", staged.repartitionByRange(F.col("run_id"), F.col("order_id")))
+        _notify(on_step, 0, "staged")
+    run_at = {(r.pair, r.run_seq): r.run_id for r in schedule}
+    steps = 0
+    for k in sorted({r.run_seq for r in todo}):
+        if max_steps is not None and steps >= max_steps:
             return
-        if done.limit(1).count() == 0:
-            # A fresh store: keep the opening book and stage every batch once,
-            # partitioned by run, so each step reads only its own files.
-            store.write_opening(opening.dropDuplicates(["pair", *ORDER_FIELDS]))
-            staged = orders.join(runs.select("run_id", "pair"), "run_id")
-            store.write_runs("batches", staged.repartitionByRange(F.col("run_id"), F.col("order_id")))
-            _notify(on_step, 0, "staged")
-        steps = 0
-        for k in range(bounds.lo, bounds.hi + 1):
-            if max_steps is not None and steps >= max_steps:
-                return
-            step = todo.where(F.col("run_seq") == k).collect()
-            if not step:
-                continue
-            run_frame = _run_frame(spark, step, k)
-            pairs = [r.pair for r in step]
-            if k == 1:
-                book = store.opening().where(F.col("pair").isin(pairs))
-            else:
-                prev = runs.where((F.col("run_seq") == k - 1) & F.col("pair").isin(pairs)).select("run_id")
-                prev_log = store.log().join(prev, "run_id")
-                book = store.books_after(prev_log).select("pair", *ORDER_FIELDS)
-            batch = store.read("batches", [r.run_id for r in step if r.orders > 0])
-            _match_step(spark, store, book, batch, run_frame, price_ties, "drop", on_step, k)
-            steps += 1
-    finally:
-        runs.unpersist()
+        step = [r for r in todo if r.run_seq == k]
+        pairs = [r.pair for r in step]
+        if k == 1:
+            book = store.opening().where(F.col("pair").isin(pairs))
+        else:
+            prev = [run_at[(p, k - 1)] for p in pairs]
+            book = store.read("books", [r for r in prev if logged[r] > 0]).select("pair", *ORDER_FIELDS)
+        batch = store.read("batches", [r.run_id for r in step if r.orders > 0])
+        written = _match_step(
+            spark, store, book, batch, [(r.pair, r.run_id, k) for r in step], price_ties, on_step, k
+        )
+        logged.update({w["run_id"]: w["book_out"] for w in written})
+        steps += 1
 
 
 def logged_trades(store: RunStore) -> DataFrame:
@@ -225,17 +224,18 @@ def run_file(
     else:
         book = store.opening().where(F.col("pair") == pair).dropDuplicates(["pair", *ORDER_FIELDS])
     batch = orders.select(F.lit(pair).alias("pair"), *ORDER_FIELDS, F.lit(run_id).cast("bigint").alias("run_id"))
-    run_frame = spark.createDataFrame([(pair, int(run_id), run_seq)], "pair string, run_id bigint, run_seq int")
     if on_conflict == "fail":
         probe = Matching(book, batch.select("pair", *ORDER_FIELDS), KEYS, price_ties)
         if probe.dropped.limit(1).count() > 0:
             raise ConflictingOrderIds(f"run {run_id}: an order id occurs in two different rows")
     store.write_runs("batches", batch)
     store.write_runs("old_books", book.withColumn("run_id", F.lit(run_id).cast("bigint")))
+    quarantined = 0
     if rejects is not None:
         store.write_runs(
             "rejects", rejects.select(F.lit(pair).alias("pair"), "line", F.lit(run_id).cast("bigint").alias("run_id"))
         )
+        quarantined = store.read("rejects", [run_id]).count()
     stored = store.read("batches", [run_id])
-    _match_step(spark, store, book, stored, run_frame, price_ties, "drop", None, run_seq)
+    _match_step(spark, store, book, stored, [(pair, run_id, run_seq)], price_ties, rejects={run_id: quarantined})
     return store.read("trades", [run_id]).select("run_id", "pair", *TRADE_FIELDS)
