@@ -196,6 +196,11 @@ def book_history(store: RunStore) -> DataFrame:
     return zero.unionByName(versions.select("pair", "run_seq", "run_id", *ORDER_FIELDS))
 
 
+def logged_runs(store: RunStore) -> dict:
+    """run_id -> (pair, run_seq, book_out) of every logged run: one entry per landed file."""
+    return {r.run_id: (r.pair, r.run_seq, r.book_out) for r in store.log().select("run_id", "pair", "run_seq", "book_out").collect()}
+
+
 def run_file(
     spark: SparkSession,
     store: RunStore,
@@ -205,6 +210,7 @@ def run_file(
     rejects: DataFrame | None = None,
     price_ties: str = "latest",
     on_conflict: str = "fail",
+    known: dict | None = None,
 ) -> DataFrame:
     """One stored run of one landed file of `pair`.
 
@@ -215,12 +221,19 @@ def run_file(
     ``on_conflict="fail"`` an ambiguous order id fails the run before
     anything is stored; with ``"drop"`` its rows are left out. Redoing a run
     stores the same rows again. Returns the run's stored trades.
+
+    `known` is the result of :func:`logged_runs`, for callers that run many
+    files in a row (a stream); it is read from the log when not given and is
+    updated with this run.
     """
-    log = store.log().where((F.col("pair") == pair) & (F.col("run_id") != run_id))
-    prior = log.agg(F.count(F.lit(1)).alias("n"), F.max("run_seq").alias("last")).first()
-    run_seq = int(prior.n) + 1
-    if prior.n:
-        book = store.books_after(log.where(F.col("run_seq") == prior.last)).select("pair", *ORDER_FIELDS)
+    if known is None:
+        known = logged_runs(store)
+    # The run itself is left out, so a redone run starts from the same book.
+    prior = sorted((seq, rid, out) for rid, (p, seq, out) in known.items() if p == pair and rid != run_id)
+    run_seq = len(prior) + 1
+    if prior:
+        _, last_id, last_out = prior[-1]
+        book = store.read("books", [last_id] if last_out > 0 else []).select("pair", *ORDER_FIELDS)
     else:
         book = store.opening().where(F.col("pair") == pair).dropDuplicates(["pair", *ORDER_FIELDS])
     batch = orders.select(F.lit(pair).alias("pair"), *ORDER_FIELDS, F.lit(run_id).cast("bigint").alias("run_id"))
@@ -237,5 +250,6 @@ def run_file(
         )
         quarantined = store.read("rejects", [run_id]).count()
     stored = store.read("batches", [run_id])
-    _match_step(spark, store, book, stored, [(pair, run_id, run_seq)], price_ties, rejects={run_id: quarantined})
+    written = _match_step(spark, store, book, stored, [(pair, run_id, run_seq)], price_ties, rejects={run_id: quarantined})
+    known.update({w["run_id"]: (w["pair"], w["run_seq"], w["book_out"]) for w in written})
     return store.read("trades", [run_id]).select("run_id", "pair", *TRADE_FIELDS)
