@@ -156,3 +156,30 @@ def test_trades_keep_the_record_columns(spark, scratch):
 
 def _ddl():
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_SCHEMA.fields)
+
+
+def test_rearchiving_a_run_replaces_only_that_run(spark, scratch):
+    opening, orders, sched = _inputs(spark)
+    store = _store(spark, scratch)
+    runs.replay(spark, store, opening, orders, sched)
+    before = _rows(store.read("batches"))
+    one = store.read("batches", [12])
+    rows_12 = _rows(one)
+    store.write_runs("batches", spark.createDataFrame(list(rows_12.elements()), one.schema))
+    assert _rows(store.read("batches")) == before
+    assert _rows(store.read("batches", [12])) == rows_12
+
+
+def test_trade_csv_rewrites_replace_their_run(spark, scratch):
+    from pairbook.sources.csv_sink import read_csv_lines, write_trades_csv
+
+    opening, orders, sched = _inputs(spark)
+    store = _store(spark, scratch)
+    runs.replay(spark, store, opening, orders, sched)
+    root = os.path.join(scratch, "trades_csv")
+    trades = runs.logged_trades(store)
+    write_trades_csv(trades, root)
+    first = _rows(read_csv_lines(spark, root, ["pair", "run_id"]))
+    write_trades_csv(trades.where(F.col("run_id") == 11), root)
+    assert _rows(read_csv_lines(spark, root, ["pair", "run_id"])) == first
+    assert sum(first.values()) == trades.count()
