@@ -45,32 +45,39 @@ def distinct_orders(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> DataF
 
 
 def conflicting_ids(distinct: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
-    """(keys, order_id) with two or more distinct rows."""
+    """(keys, order_id) with two or more distinct rows, and whether any is a book row."""
     keys = list(keys)
     return (
         distinct.groupBy(*keys, "order_id")
-        .agg(F.count(F.lit(1)).alias("_versions"))
+        .agg(F.count(F.lit(1)).alias("_versions"), F.max("is_book").alias("_in_book"))
         .where(F.col("_versions") > 1)
-        .select(*keys, "order_id")
+        .select(*keys, "order_id", "_in_book")
     )
 
 
-def _by_id(keys: Sequence[str], other: DataFrame) -> tuple[DataFrame, list]:
-    renamed = other.select(*[F.col(k).alias("_c_" + k) for k in [*keys, "order_id"]])
+def _with_conflicts(distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`distinct` with ``_in_book`` of its id's conflict record, null when there is none.
+
+    The conflict records aggregate the same deduplicated rows with the same
+    columns, so both sides of this join read one shuffle of the input.
+    """
+    keys = list(keys)
+    conflicts = conflicting_ids(distinct, keys)
+    right = conflicts.select(*[F.col(k).alias("_c_" + k) for k in [*keys, "order_id"]], "_in_book")
     cond = [F.col(k).eqNullSafe(F.col("_c_" + k)) for k in [*keys, "order_id"]]
-    return renamed, cond
+    return distinct.join(right, cond, "left")
 
 
 def without_conflicts(distinct: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
     """Distinct rows whose id is unambiguous within its book and batch."""
-    conflicts, cond = _by_id(keys, conflicting_ids(distinct, keys))
-    return distinct.join(conflicts, cond, "left_anti")
+    joined = _with_conflicts(distinct, keys)
+    return joined.where(F.col("_in_book").isNull()).select(*distinct.columns)
 
 
 def only_conflicts(distinct: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
     """Distinct rows left out because their id is ambiguous."""
-    conflicts, cond = _by_id(keys, conflicting_ids(distinct, keys))
-    return distinct.join(conflicts, cond, "left_semi")
+    joined = _with_conflicts(distinct, keys)
+    return joined.where(F.col("_in_book").isNotNull()).select(*distinct.columns)
 
 
 def clean_orders(
