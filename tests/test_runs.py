@@ -13,7 +13,7 @@ from pairbook.schema import ORDER_SCHEMA, TRADE_FIELDS
 from tests import naive
 from tests.cases import parse_orders
 
-# pair, file_id, arrival (minutes), orders of the file
+# Made-up landed files: pair, file_id, arrival (minutes), orders of the file.
 FILES = [
     ("EURUSD", 11, 30, "1 1 SELL 5 50; 2 2 BUY 5 60; 3 3 BUY 5 70; 4 4 SELL 7 10"),
     ("EURUSD", 12, 10, "5 5 BUY 7 40; 6 6 SELL 5 45; 6 6 SELL 5 45; 7 7 BUY 9 40"),
