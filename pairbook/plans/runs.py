@@ -248,8 +248,8 @@ def run_file(
         store.write_runs(
             "rejects", rejects.select(F.lit(pair).alias("pair"), "line", F.lit(run_id).cast("bigint").alias("run_id"))
         )
-        quarantined = store.read("rejects", [run_id]).count()
-    stored = store.read("batches", [run_id])
+        quarantined = store.read("rejects", [run_id], missing_ok=True).count()
+    stored = store.read("batches", [run_id], missing_ok=True)
     written = _match_step(spark, store, book, stored, [(pair, run_id, run_seq)], price_ties, rejects={run_id: quarantined})
     known.update({w["run_id"]: (w["pair"], w["run_seq"], w["book_out"]) for w in written})
-    return store.read("trades", [run_id]).select("run_id", "pair", *TRADE_FIELDS)
+    return store.read("trades", [run_id], missing_ok=True).select("run_id", "pair", *TRADE_FIELDS)

@@ -87,26 +87,46 @@ class RunStore:
 
     # -- reading ------------------------------------------------------------
 
-    def read(self, table: str, run_ids: Iterable[int] | None = None) -> DataFrame:
-        """A table, or only the given runs' partitions; empty when absent.
+    def read(self, table: str, run_ids: Iterable[int] | None = None, missing_ok: bool = False) -> DataFrame:
+        """A table, or only the given runs' partitions.
 
         Reading named partitions lists only their folders, so a run reads
-        its inputs without scanning the history of every other run.
+        its inputs without scanning the history of every other run. A table
+        that does not exist yet reads as empty. A named partition that does
+        not exist is an error unless `missing_ok`: a run with no rows of a
+        table (no trades, no rejects) writes no partition, but a missing book
+        the log says has rows must never read as an empty book.
         """
         schema = SCHEMAS[table]
         reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-        try:
-            if run_ids is None:
+        if run_ids is None:
+            try:
                 return reader.parquet(self.path(table))
-            paths = [self.path(table, r) for r in run_ids]
-            if not paths:
-                return self.spark.createDataFrame([], schema)
+            except AnalysisException as err:
+                if _missing(err):
+                    return self.spark.createDataFrame([], schema)
+                raise
+        paths = [self.path(table, r) for r in run_ids]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        try:
             return reader.parquet(*paths)
         except AnalysisException as err:
-            if _missing(err):
-                return self.spark.createDataFrame([], schema)
+            if missing_ok and _missing(err):
+                return self._existing(reader, schema, paths)
             raise
 
+    def _existing(self, reader, schema, paths: list[str]) -> DataFrame:
+        found = []
+        for p in paths:
+            try:
+                reader.parquet(p)
+                found.append(p)
+            except AnalysisException as err:
+                if not _missing(err):
+                    raise
+        return reader.parquet(*found) if found else self.spark.createDataFrame([], schema)
+
     def log(self) -> DataFrame:
         return self.read("log")
 
