@@ -335,3 +335,22 @@ def conservation_audit(spark: SparkSession, folder: str) -> DataFrame:
             "balanced"
         ),
     )
+
+
+def match_wait_by_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair and traded quantity: how long the earlier order of each trade
+    waited for its counterparty (trade time minus the earlier order's time, in
+    milliseconds, over trades where both times are known)."""
+    cp = matching(spark, folder).couples
+    known = cp.where(F.col("a_time").isNotNull() & F.col("b_time").isNotNull())
+    first_time = F.least("a_time", "b_time")
+    wait = (F.col("order_time_matched") - first_time).alias("wait_ms")
+    return (
+        known.select("pair", "quantity_matched", wait)
+        .groupBy("pair", "quantity_matched")
+        .agg(
+            F.count(F.lit(1)).alias("trades"),
+            F.avg("wait_ms").alias("mean_wait_ms"),
+            F.max("wait_ms").alias("max_wait_ms"),
+        )
+    )

@@ -324,3 +324,15 @@ SELECT pair, quantity, orders, orders / sum(orders) OVER (PARTITION BY pair) AS
        row_number() OVER (PARTITION BY pair ORDER BY orders DESC, quantity ASC) AS rank_in_pair,
        orders > 2000000 AS hot
 FROM sizes"""
+
+# Per pair and traded quantity: how long the earlier order waited for its counterparty.
+MATCH_WAIT_BY_QUANTITY = (
+    _couples(_LATEST, "true")
+    + _LEGS
+    + """
+SELECT pair, quantity_matched, count(*) AS trades,
+       avg(order_time_matched - least(buy_time, sell_time)) AS mean_wait_ms,
+       max(order_time_matched - least(buy_time, sell_time)) AS max_wait_ms
+FROM legs WHERE buy_time IS NOT NULL AND sell_time IS NOT NULL
+GROUP BY pair, quantity_matched"""
+)

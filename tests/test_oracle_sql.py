@@ -31,6 +31,7 @@ JOBS = {
     "RUN_SCHEDULE": chained.run_schedule,
     "SIDE_FILTER": batch.side_filter,
     "HOT_QUANTITIES": validation.hot_quantities,
+    "MATCH_WAIT_BY_QUANTITY": batch.match_wait_by_quantity,
 }
 
 
