@@ -105,3 +105,37 @@ def test_redelivered_rows_count_their_copies(spark, odd):
     red = validation.redelivered_orders(spark, odd)
     extra = red.agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     assert fx.count() - fx.distinct().count() == extra
+
+
+def test_book_csv_sink_round_trips_and_replaces(spark, data_dir):
+    from pairbook.plans.landing import book_csv_sink
+    from pairbook.plans.store import store_dir
+    from pairbook.sources.order_lines import read_orders_csv
+    import hashlib
+
+    folder = os.path.join(data_dir, "sf0.001")
+    book_csv_sink(spark, folder).count()
+    lines = book_csv_sink(spark, folder)
+    nxt = batch.next_book(spark, folder)
+    assert lines.count() == nxt.count()
+    root = store_dir(spark, "book_csv/" + hashlib.sha1(folder.encode()).hexdigest()[:12])
+    pair = nxt.groupBy("pair").count().orderBy(F.desc("count")).first().pair
+
+    def norm(rows):
+        return Counter(tuple(None if v == "" else v for v in r) for r in rows)
+
+    back = read_orders_csv(spark, f"{root}/pair={pair}").collect()
+    want = nxt.where(F.col("pair") == pair).drop("pair").collect()
+    assert norm(back) == norm(want)
+
+
+def test_hot_quantities_flag_what_the_matcher_splits_off(spark, odd):
+    from pairbook.operators.matching import MAX_QUEUE_ROWS_CONF
+
+    spark.conf.set(MAX_QUEUE_ROWS_CONF, "400")
+    try:
+        report = {(r.pair, r.quantity) for r in validation.hot_quantities(spark, odd).where("hot").collect()}
+        hot = {(r.pair, r.quantity) for r in batch.matching(spark, odd).hot}
+    finally:
+        spark.conf.unset(MAX_QUEUE_ROWS_CONF)
+    assert report == hot and hot
