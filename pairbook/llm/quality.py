@@ -203,4 +203,6 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, label: str = "qualit
     known = docs.select("doc_id", "text").join(labels.select("doc_id", label), "doc_id")
     rules = learn_rules(stored(with_statistics(known, "text").drop("text"), "labelled-statistics"), label)
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), F.col("text").alias("_text"))
-    return with_statistics(row, "_text").where(kept(rules)).select("_row.*")
+    # Row numbers keep the filter behind the statistics; pushed below them, it would repeat their expressions many times.
+    judged = with_statistics(row, "_text").withColumn("_number", F.monotonically_increasing_id())
+    return judged.where(kept(rules) & (F.col("_number") >= 0)).select("_row.*")
