@@ -25,11 +25,11 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 #: What rules may test; each is defined for every document.
 FEATURES = {
-    "n_words": F.col("n_words").cast("double"),
-    "word_length": F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)),
-    "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
-    "dup_lines": F.col("n_dup_lines").cast("double"),
+    "n_words": "double(n_words)",
+    "word_length": "word_chars / greatest(n_words, 1)",
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "dup_lines": "double(n_dup_lines)",
 }
 QUANTILES = [0.02, 0.1, 0.5, 0.8, 0.9, 0.97]
 
@@ -92,7 +92,7 @@ class Rule:
     def condition(self) -> Column:
         result = F.lit(True)
         for feature, above, threshold in self.tests:
-            value = FEATURES[feature]
+            value = F.expr(FEATURES[feature])
             result = result & (value > threshold if above else value <= threshold)
         return result
 
@@ -107,10 +107,10 @@ def label_grid(labelled: DataFrame, label: str) -> tuple[dict[str, list[float]],
     the pruning half, its label and its count. There are at most
     (quantiles + 1) ** features * 4 rows, however many documents are labelled.
     """
-    cuts = labelled.agg(*(F.percentile_approx(value, QUANTILES, 10_000).alias(name) for name, value in FEATURES.items())).first()
+    cuts = labelled.agg(*(F.percentile_approx(F.expr(value), QUANTILES, 10_000).alias(name) for name, value in FEATURES.items())).first()
     thresholds = {name: sorted(set(cuts[name] or [])) for name in FEATURES}
     bins = [
-        sum(((value > cut).cast("int") for cut in thresholds[name]), F.lit(0)).alias(name) for name, value in FEATURES.items()
+        sum(((F.expr(value) > cut).cast("int") for cut in thresholds[name]), F.lit(0)).alias(name) for name, value in FEATURES.items()
     ]
     half = (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).cast("int").alias("pruning")
     cells = labelled.select(*bins, half, F.col(label).cast("int").alias("good"))
