@@ -66,24 +66,25 @@ def _match_step(
     run_frame = spark.createDataFrame(
         [(p, int(r), int(q)) for p, r, q in step], "pair string, run_id bigint, run_seq int"
     )
+    only = int(step[0][1]) if len(step) == 1 else None
     m = Matching(book, batch.select("pair", *ORDER_FIELDS), KEYS, price_ties).persist()
     classified = m.classified
     try:
-        store.write_runs("trades", m.trades.join(run_frame, "pair").select(*RUN_TRADE_COLUMNS))
+        store.write_runs("trades", m.trades.join(run_frame, "pair").select(*RUN_TRADE_COLUMNS), only)
         _notify(on_step, label, "trades")
-        store.write_runs("books", m.next_book.join(run_frame, "pair"))
+        store.write_runs("books", m.next_book.join(run_frame, "pair"), only)
         _notify(on_step, label, "books")
         flows = {
             r.pair: r
             for r in classified.groupBy("pair")
             .agg(
+                F.count(F.when(F.col("is_book"), F.lit(1))).alias("book_in"),
                 F.count(F.when(~F.col("is_book"), F.lit(1))).alias("orders_in"),
                 F.count(F.col("phase")).alias("traded"),
                 F.count(F.when(F.col("phase").isNull(), F.lit(1))).alias("book_out"),
             )
             .collect()
         }
-        book_in = {r.pair: r["count"] for r in book.groupBy("pair").count().collect()}
         rows = []
         for pair, run_id, run_seq in step:
             f = flows.get(pair)
@@ -91,7 +92,7 @@ def _match_step(
                 (
                     pair,
                     int(run_seq),
-                    int(book_in.get(pair, 0)),
+                    int(f.book_in) if f else 0,
                     int(f.orders_in) if f else 0,
                     int(f.traded) // 2 if f else 0,
                     int(f.book_out) if f else 0,
@@ -214,8 +215,8 @@ def run_file(
 ) -> DataFrame:
     """One stored run of one landed file of `pair`.
 
-    The book is the pair's book after its last logged run, else its opening
-    book, else empty. The batch (`orders`: the six fields) and the old book
+    The book is the pair's book after its last logged run (for a run that is
+    redone, the one before it), else its opening book, else empty. The batch (`orders`: the six fields) and the old book
     are archived under the run, `rejects` (``line``) quarantined, trades and
     the next book stored, and the log row written last. With
     ``on_conflict="fail"`` an ambiguous order id fails the run before
@@ -228,9 +229,10 @@ def run_file(
     """
     if known is None:
         known = logged_runs(store)
-    # The run itself is left out, so a redone run starts from the same book.
-    prior = sorted((seq, rid, out) for rid, (p, seq, out) in known.items() if p == pair and rid != run_id)
-    run_seq = len(prior) + 1
+    # A redone run keeps its place: it starts from the book before it, also when later runs are logged.
+    logged = sorted((seq, rid, out) for rid, (p, seq, out) in known.items() if p == pair)
+    run_seq = known[run_id][1] if run_id in known else len(logged) + 1
+    prior = [run for run in logged if run[0] < run_seq]
     if prior:
         _, last_id, last_out = prior[-1]
         book = store.read("books", [last_id] if last_out > 0 else []).select("pair", *ORDER_FIELDS)
@@ -241,12 +243,14 @@ def run_file(
         probe = Matching(book, batch.select("pair", *ORDER_FIELDS), KEYS, price_ties)
         if probe.dropped.limit(1).count() > 0:
             raise ConflictingOrderIds(f"run {run_id}: an order id occurs in two different rows")
-    store.write_runs("batches", batch)
-    store.write_runs("old_books", book.withColumn("run_id", F.lit(run_id).cast("bigint")))
+    store.write_runs("batches", batch, run_id)
+    store.write_runs("old_books", book.withColumn("run_id", F.lit(run_id).cast("bigint")), run_id)
     quarantined = 0
     if rejects is not None:
         store.write_runs(
-            "rejects", rejects.select(F.lit(pair).alias("pair"), "line", F.lit(run_id).cast("bigint").alias("run_id"))
+            "rejects",
+            rejects.select(F.lit(pair).alias("pair"), "line", F.lit(run_id).cast("bigint").alias("run_id")),
+            run_id,
         )
         quarantined = store.read("rejects", [run_id], missing_ok=True).count()
     stored = store.read("batches", [run_id], missing_ok=True)

@@ -135,9 +135,16 @@ class RunStore:
 
     # -- writing ------------------------------------------------------------
 
-    def write_runs(self, table: str, df: DataFrame) -> None:
-        """Replace the partitions of the runs present in `df`, and only those."""
+    def write_runs(self, table: str, df: DataFrame, only: int | None = None) -> None:
+        """Replace the partitions of the runs present in `df`, and only those.
+
+        With `only`, `df` holds rows of that run alone and its partition is
+        replaced even by no rows, so a redone run leaves none of its old ones.
+        """
         cols = [f.name for f in SCHEMAS[table].fields]
+        if only is not None:
+            df.select(*cols).drop("run_id").write.mode("overwrite").parquet(self.path(table, only))
+            return
         (
             df.select(*cols)
             .write.mode("overwrite")

@@ -183,3 +183,25 @@ def test_trade_csv_rewrites_replace_their_run(spark, scratch):
     write_trades_csv(trades.where(F.col("run_id") == 11), root)
     assert _rows(read_csv_lines(spark, root, ["pair", "run_id"])) == first
     assert sum(first.values()) == trades.count()
+
+
+def test_redoing_an_earlier_run_changes_nothing(spark, scratch):
+    store = RunStore(spark, f"{scratch}/redo")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_SCHEMA.fields)
+    store.write_opening(spark.createDataFrame([], f"pair string, {fields}"))
+    batches = {7: "1 1 BUY 5 50; 2 2 SELL 5 40; 3 3 BUY 9 10", 8: "4 4 SELL 9 12"}
+
+    def run(run_id):
+        runs.run_file(spark, store, "EURUSD", run_id, spark.createDataFrame(parse_orders(batches[run_id]), fields))
+
+    def tables():
+        return {t: Counter(tuple(r) for r in store.read(t).collect()) for t in ("log", "trades", "books", "old_books")}
+
+    run(7)
+    run(8)
+    before = tables()
+    run(7)
+    assert tables() == before and before["trades"].total() == 2
+    batches[7] = "3 3 BUY 9 10"  # a redone run without trades leaves none behind
+    run(7)
+    assert store.read("trades", [7], missing_ok=True).count() == 0
