@@ -21,23 +21,24 @@ position and the shorter queue's length, and trades where position <=
 length. Trades are then assembled by grouping the two orders of each
 (book, quantity, phase, queue, position) slot.
 
-Two plans rank the queues. ``"window"`` hash partitions the orders once by
-(book, quantity); every window of both phases and the final grouping reuse
-that partitioning, so the whole match is one shuffle, but each (book,
-quantity) is sorted by one task. ``"range"`` ranks with
-:func:`rank_in_groups`, which splits a hot quantity over many tasks at the
-cost of more passes. Every (book, quantity) matches independently, so
-``"auto"`` splits the orders: the few hot quantities (see
+Two plans rank the queues and give the same positions. ``"window"`` hash
+partitions the orders once by (book, quantity); every window of both phases and
+the final grouping reuse that partitioning, so the whole match is one shuffle,
+but each (book, quantity) is sorted by one task. ``"range"`` cuts each queue by
+price and by hour (see :func:`rank_in_queues`), so a hot quantity spreads over
+many tasks, at the cost of more passes. Every (book, quantity) matches
+independently, so ``"auto"`` splits the orders: the few hot quantities (see
 :func:`hot_quantities`) take the range plan and all others the window plan.
+Orders that can never match take no part in either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,7 +59,7 @@ from pairbook.operators.cleaning import (
     tag_book_and_batch,
     without_conflicts,
 )
-from pairbook.operators.ranking import rank_in_groups, rank_in_windows
+from pairbook.operators.ranking import rank_in_queues, rank_in_windows
 from pairbook.schema import ORDER_FIELDS, TRADE_FIELDS
 
 PRICE_TIES = ("latest", "earliest")
@@ -67,8 +68,8 @@ MAX_QUEUE_ROWS_CONF = "spark.pairbook.matching.maxQueueRowsPerTask"
 DEFAULT_MAX_QUEUE_ROWS = 2_000_000
 MAX_HOT_CONF = "spark.pairbook.matching.maxHotQuantities"
 DEFAULT_MAX_HOT = 10_000
+HOUR_MS = 3_600_000
 
-_M = "_m"  # matchable
 _P1 = "_p1"  # paired in phase 1
 _Q2 = "_q2"  # queued for phase 2
 
@@ -112,13 +113,24 @@ def hot_quantities(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> list |
     return None if len(hot) > cap else hot
 
 
+def _hour_cut(backwards: Column) -> Column:
+    """The order's hour, counted down where `backwards`; no time comes first, or last where backwards."""
+    hour = F.floor(F.col("order_time") / HOUR_MS)
+    missing = F.when(F.col("order_time").isNotNull(), 0).when(backwards, 1).otherwise(-1)
+    return F.struct(missing, F.coalesce(F.when(backwards, F.bitwise_not(hour)).otherwise(hour), F.lit(0)))
+
+
+def phase1_cut(price_ties: str = "latest") -> Column:
+    """Rises along :func:`phase1_order`: book orders by hour, incoming ones by price, then hour."""
+    batch, price = ~F.col("is_book"), F.col("price")
+    missing = F.when(F.col("is_book") | price.isNotNull(), 0).when(is_buy(), 1).otherwise(-1)
+    level = F.when(batch, F.when(is_buy(), F.bitwise_not(price)).otherwise(price))
+    backwards = batch if price_ties == "latest" else F.lit(False)
+    return F.struct(missing, F.coalesce(level, F.lit(0)), _hour_cut(backwards))
+
+
 def classify_orders(
-    orders: DataFrame,
-    keys: Sequence[str] = ("pair",),
-    price_ties: str = "latest",
-    strategy: str = "range",
-    partitioned: bool = False,
-    small_groups: bool = False,
+    orders: DataFrame, keys: Sequence[str] = ("pair",), price_ties: str = "latest", strategy: str = "range"
 ) -> DataFrame:
     """Mark every cleaned order with its queue positions and the phase it trades in.
 
@@ -126,49 +138,47 @@ def classify_orders(
     ``is_book``. Adds ``book_side`` (the book side of the order's phase 1
     queue), ``rno1`` (phase 1 position), ``rno2`` (phase 2 position, only for
     incoming orders that phase 1 left) and ``phase`` (1, 2, or null for an
-    order that stays open). Orders that cannot match keep null positions.
-    With ``strategy="window"``, `partitioned` says the rows are already hash
-    partitioned by the book keys and quantity. With ``strategy="range"``,
-    `small_groups` says the rows hold few (book, quantity) groups, so the
-    per-partition offsets can be broadcast.
+    order that stays open). Orders that cannot match, or that have a null book
+    key, keep null positions.
     """
-    if strategy not in ("window", "range"):
-        raise ValueError(f"strategy must be 'window' or 'range', got {strategy!r}")
     keys = list(keys)
-    x = orders.withColumn(_M, matchable()).withColumn("book_side", book_side())
-    rank = partial(rank_in_groups, broadcast_runs=small_groups)
+    x = orders.withColumn("book_side", book_side())
+    can_match = matchable()
+    for k in keys:
+        can_match = can_match & F.col(k).isNotNull()
+    rows = x.where(can_match)
     if strategy == "window":
         # Every later window and grouping is keyed by a superset of these.
-        if not partitioned:
-            x = x.repartition(*keys, "quantity")
-        rank = rank_in_windows
+        rows = rows.repartition(*keys, "quantity")
+
+    def rank(df: DataFrame, group: list, queue_key: str, order: list, cut: Column, **out: str) -> DataFrame:
+        if strategy == "window":
+            return rank_in_windows(df, group, queue_key, order, **out)
+        return rank_in_queues(df, group, queue_key, order, cut, **out)
+
     r1 = rank(
-        x,
-        keys + [_M, "quantity", "book_side", "is_book"],
+        rows,
+        [*keys, "quantity", "book_side"],
+        "is_book",
         phase1_order(price_ties),
+        phase1_cut(price_ties),
         rank_col="rno1",
-        queue_key="is_book",
         limit_col="_lim1",
     )
-    r1 = r1.withColumn(_P1, F.col(_M) & (F.col("rno1") <= F.col("_lim1"))).withColumn(
-        _Q2, F.col(_M) & ~F.col("is_book") & ~F.col(_P1)
-    )
+    r1 = r1.withColumn(_P1, F.col("rno1") <= F.col("_lim1")).withColumn(_Q2, ~F.col("is_book") & ~F.col(_P1))
     r2 = rank(
         r1.drop("_lim1"),
-        keys + [_Q2, "quantity", "order_type"],
+        [*keys, "quantity", _Q2],
+        "order_type",
         time_order(),
+        _hour_cut(F.lit(False)),
         rank_col="rno2",
-        queue_key="order_type",
         limit_col="_lim2",
     )
-    phase = F.when(F.col(_P1), F.lit(1)).when(F.col(_Q2) & (F.col("rno2") <= F.col("_lim2")), F.lit(2))
-    return r2.select(
-        *[c for c in orders.columns],
-        "book_side",
-        F.when(F.col(_M), F.col("rno1")).alias("rno1"),
-        F.when(F.col(_Q2), F.col("rno2")).alias("rno2"),
-        phase.cast("int").alias("phase"),
-    )
+    phase = F.when(F.col(_P1), 1).when(F.col(_Q2) & (F.col("rno2") <= F.col("_lim2")), 2)
+    ranked = r2.select(*x.columns, "rno1", F.when(F.col(_Q2), F.col("rno2")).alias("rno2"), phase.alias("phase"))
+    nothing = F.lit(None).cast("int")
+    return ranked.unionByName(x.where(~can_match).withColumns({c: nothing for c in ("rno1", "rno2", "phase")}))
 
 
 _LEG_FIELDS = ["order_id", "user_name", "order_time", "order_type", "price", "is_book"]
@@ -245,7 +255,7 @@ class Matching:
 
     `book` and `batch` hold the book key columns and the six order fields;
     `batch` may carry more columns (such as ``file_id``), named in `carry`.
-    Nothing runs until a DataFrame is used by an action.
+    With ``strategy="auto"``, building them first counts the orders per quantity.
     """
 
     book: DataFrame
@@ -307,7 +317,7 @@ class Matching:
         hot_rows = flagged.where(F.col("_hot")).select(*cleaned.columns)
         return [
             classify_orders(cold_rows, self.keys, self.price_ties, "window"),
-            classify_orders(hot_rows, self.keys, self.price_ties, "range", small_groups=True),
+            classify_orders(hot_rows, self.keys, self.price_ties, "range"),
         ]
 
     def persist(self) -> Matching:

@@ -1,146 +1,74 @@
 """Queue positions that stay parallel when one group holds most rows.
 
-``row_number()`` over a window sorts each group in a single task, so one hot
+``row_number()`` over a whole queue sorts it in a single task, so one hot
 quantity (real orders cluster on round lots) would put a large share of all
-rows through one sort. Instead the rows are range partitioned on the full
-sort key: Spark samples the key and cuts even ranges, so a hot group spans
-many partitions. Each row's position inside its partition comes from
-``monotonically_increasing_id`` after a local sort; a small aggregate of
-(partition, group) run lengths gives every group's offset in earlier
-partitions. The position in the queue is then local index + offset.
-
-The run table has at most one row per group and partition boundary, so it
-is tiny next to the rows; adaptive execution broadcasts it when it is small
-enough and falls back to a shuffle join otherwise.
+rows through one sort. Instead each queue is cut into ranges that follow from
+a row's own values. A row's position is its position within its range plus the
+number of rows in the queue's earlier ranges. Those counts are the same however
+often and wherever Spark reads the rows, so nothing is sampled or cached.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS = "_rk_pos"
-_PID = "_rk_pid"
-_FIRST = "_rk_first"
-_CNT = "_rk_cnt"
+_RANGE = "_rk_range"
+_ROWS = "_rk_rows"
 _BEFORE = "_rk_before"
 _SIZE = "_rk_size"
-_LIMIT = "_rk_limit"
-_R = "_rk_r_"
-# monotonically_increasing_id keeps the partition index above bit 33.
-_ROW_BITS = 33
-
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-
-def rank_in_groups(
+def rank_in_queues(
     df: DataFrame,
     keys: Sequence[str],
+    queue_key: str,
     order: Sequence[Column],
-    rank_col: str = "rno",
-    size_col: str | None = None,
-    queue_key: str | None = None,
-    limit_col: str | None = None,
-    num_partitions: int | None = None,
-    broadcast_runs: bool = False,
+    cut: Column,
+    rank_col: str,
+    limit_col: str,
 ) -> DataFrame:
-    """Number rows 1..n within each group of `keys`, in `order`.
-
-    `order` must make rows of one group distinct (end it with a unique id),
-    so the numbering is the same on every run and after task retries.
+    """Number rows 1..n within each queue, in `order`.
 
-    With `queue_key`, the groups that differ only in that key are two queues
-    paired by position: `limit_col` gets the length of the shorter queue, or 0
-    when only one queue is present. A row is paired when rank <= limit.
-
-    `broadcast_runs` is for callers that know the rows hold few groups: the
-    run table then has at most (groups + partitions) rows and is broadcast
-    instead of leaving the choice to adaptive execution.
+    A queue is a group of `keys` and `queue_key`; groups that differ only in
+    `queue_key` are two queues paired by position. `limit_col` gets the length
+    of the shorter one, or 0 when only one is present: a row is paired when
+    its rank is at most that. `order` must make the rows of a queue distinct,
+    and `cut` must never fall along it. Rows with a null key are left out.
     """
-    keys = list(keys)
-    n = num_partitions or shuffle_partitions(df)
-    sort_spec = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-
-    # Positions depend on which partition a row lands in, so the run-length
-    # aggregate and the join below must read one and the same partitioning.
-    # Two readers of an unshared range exchange would each sample their own
-    # bounds; persisting the positioned rows pins one. A lost block is
-    # recomputed from the same shuffle, so it gets the same positions. The
-    # explicit partition count keeps adaptive execution from coalescing.
-    positioned = (
-        df.repartitionByRange(n, *sort_spec)
-        .sortWithinPartitions(*sort_spec)
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    queue = [*keys, queue_key]
+    rows = df.withColumn(_RANGE, cut)
+    ranges = rows.groupBy(*queue, _RANGE).agg(F.count(F.lit(1)).alias(_ROWS))
+    whole, both = Window.partitionBy(*queue), Window.partitionBy(*keys)
+    earlier = whole.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    paired = F.min(queue_key).over(both) != F.max(queue_key).over(both)
+    ranges = (
+        ranges.withColumn(_BEFORE, F.coalesce(F.sum(_ROWS).over(earlier), F.lit(0)))
+        .withColumn(_SIZE, F.sum(_ROWS).over(whole))
+        .withColumn(limit_col, F.when(paired, F.min(_SIZE).over(both)).otherwise(F.lit(0)))
+        .drop(_ROWS, _SIZE)
     )
-    pid = F.shiftright(F.col(_POS), _ROW_BITS)
-    idx = F.col(_POS).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-
-    runs = positioned.groupBy(pid.alias(_PID), *keys).agg(
-        F.min(idx).alias(_FIRST), F.count(F.lit(1)).alias(_CNT)
-    )
-    in_group = Window.partitionBy(*keys)
-    earlier = in_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn(_BEFORE, F.coalesce(F.sum(_CNT).over(earlier), F.lit(0))).withColumn(
-        _SIZE, F.sum(_CNT).over(in_group)
-    )
-    extra = []
-    if queue_key is not None:
-        outer = [k for k in keys if k != queue_key]
-        both = Window.partitionBy(*outer) if outer else Window.partitionBy(F.lit(0))
-        two_queues = F.coalesce(F.max(queue_key).over(both) != F.min(queue_key).over(both), F.lit(False))
-        runs = runs.withColumn(_LIMIT, F.when(two_queues, F.min(_SIZE).over(both)).otherwise(F.lit(0)))
-        extra = [_LIMIT]
-
-    right = runs.select(
-        F.col(_PID).alias(_R + _PID),
-        *[F.col(k).alias(_R + k) for k in keys],
-        _FIRST,
-        _BEFORE,
-        _SIZE,
-        *extra,
-    )
-    if broadcast_runs:
-        right = F.broadcast(right)
-    cond = [pid == F.col(_R + _PID)] + [F.col(k).eqNullSafe(F.col(_R + k)) for k in keys]
-    joined = positioned.join(right, cond, "inner")
-    rank = (idx - F.col(_FIRST) + F.lit(1) + F.col(_BEFORE)).cast("int")
-    out = [F.col(c) for c in df.columns] + [rank.alias(rank_col)]
-    if size_col:
-        out.append(F.col(_SIZE).alias(size_col))
-    if queue_key is not None and limit_col:
-        out.append(F.col(_LIMIT).cast("long").alias(limit_col))
-    return joined.select(*out)
+    # The join and the window share one shuffle of the rows.
+    within = F.row_number().over(Window.partitionBy(*queue, _RANGE).orderBy(*order))
+    ranked = rows.join(ranges, [*queue, _RANGE]).withColumn(rank_col, (within + F.col(_BEFORE)).cast("int"))
+    return ranked.select(*df.columns, rank_col, limit_col)
 
 
 def rank_in_windows(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    rank_col: str = "rno",
-    size_col: str | None = None,
-    queue_key: str | None = None,
-    limit_col: str | None = None,
+    df: DataFrame, keys: Sequence[str], queue_key: str, order: Sequence[Column], rank_col: str, limit_col: str
 ) -> DataFrame:
-    """:func:`rank_in_groups` with plain windows: one task sorts each group.
+    """:func:`rank_in_queues` with plain windows: one task sorts each queue.
 
-    Only for groups of a known bounded size. All windows here partition by
-    `keys` or by `keys` without `queue_key`, so data already hash
-    partitioned on a subset of those columns is ranked without a shuffle.
+    Only for queues of a known bounded size. Rows already hash partitioned on
+    some of `keys` are ranked without a shuffle.
     """
-    keys = list(keys)
-    out = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    out = out.withColumn(_SIZE, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    if queue_key is not None and limit_col:
-        outer = [k for k in keys if k != queue_key]
-        both = Window.partitionBy(*outer) if outer else Window.partitionBy(F.lit(0))
-        two_queues = F.coalesce(F.max(queue_key).over(both) != F.min(queue_key).over(both), F.lit(False))
-        out = out.withColumn(limit_col, F.when(two_queues, F.min(_SIZE).over(both)).otherwise(F.lit(0)).cast("long"))
-    if size_col:
-        out = out.withColumnRenamed(_SIZE, size_col)
-    return out.drop(_SIZE)
+    queue, both = Window.partitionBy(*keys, queue_key), Window.partitionBy(*keys)
+    paired = F.min(queue_key).over(both) != F.max(queue_key).over(both)
+    return (
+        df.withColumn(rank_col, F.row_number().over(queue.orderBy(*order)))
+        .withColumn(_SIZE, F.count(F.lit(1)).over(queue))
+        .withColumn(limit_col, F.when(paired, F.min(_SIZE).over(both)).otherwise(F.lit(0)))
+        .drop(_SIZE)
+    )

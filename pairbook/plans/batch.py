@@ -202,7 +202,7 @@ def union_open_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatchable_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that can never trade: inexact side or missing quantity."""
-    c = matching(spark, folder).classified
+    c = matching(spark, folder).cleaned
     bad_side = ~is_exact_side()
     return c.where(bad_side | F.col("quantity").isNull()).select(
         "pair",

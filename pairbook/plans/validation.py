@@ -7,13 +7,12 @@ share of rows collapses before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairbook.functions import epoch_millis, is_exact_side
 from pairbook.operators.cleaning import tag_book_and_batch
 from pairbook.operators.matching import DEFAULT_MAX_QUEUE_ROWS, MAX_QUEUE_ROWS_CONF
-from pairbook.operators.ranking import rank_in_groups
 from pairbook.schema import ORDER_FIELDS
 from pairbook.sources import tables
 
@@ -56,12 +55,12 @@ def _typed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming orders timed before the hour their file covers."""
-    fx = tables.fx_orders(spark, folder).dropDuplicates(FX_COLUMNS)
+    fx = tables.fx_orders(spark, folder)
     files = tables.order_files(spark, folder).select(
         "file_id", "pair", epoch_millis("window_start").alias("window_start_ms")
     )
     late = fx.join(files, "file_id").where(F.col("order_time") < F.col("window_start_ms"))
-    return late.select(
+    return late.dropDuplicates(FX_COLUMNS).select(
         "file_id",
         "pair",
         "order_id",
@@ -106,9 +105,9 @@ def hot_quantities(spark: SparkSession, folder: str) -> DataFrame:
     )
     # One row per pair: safe to broadcast.
     totals = sizes.groupBy("pair").agg(F.sum("orders").alias("_pair_orders"))
-    ranked = rank_in_groups(
-        sizes, ["pair"], [F.col("orders").desc(), F.col("quantity").asc()], rank_col="rank_in_pair"
-    )
+    # One row per quantity of a pair.
+    by_size = Window.partitionBy("pair").orderBy(F.col("orders").desc(), F.col("quantity").asc())
+    ranked = sizes.withColumn("rank_in_pair", F.row_number().over(by_size))
     return ranked.join(F.broadcast(totals), "pair").select(
         "pair",
         "quantity",

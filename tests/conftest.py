@@ -35,3 +35,11 @@ def data_dir():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="pairbook-run-")
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """Plans of many stages run quicker on a few rows when they are not replanned after each stage."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -42,7 +42,7 @@ def run_case(spark, case, price_ties="latest", strategy="range"):
 
 @pytest.mark.parametrize("strategy", ["range", "window", "mixed"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_case(spark, name, strategy):
+def test_case(spark, fixed_plans, name, strategy):
     case = CASES[name]
     trades, left = run_case(spark, case, strategy=strategy)
     assert Counter(trades) == Counter(parse_trades(case[2], case[4]))
@@ -50,7 +50,7 @@ def test_case(spark, name, strategy):
 
 
 @pytest.mark.parametrize("strategy", ["range", "window"])
-def test_earliest_ties(spark, strategy):
+def test_earliest_ties(spark, fixed_plans, strategy):
     trades, left = run_case(spark, EARLIEST_E2, "earliest", strategy)
     assert Counter(trades) == Counter(parse_trades(EARLIEST_E2[2]))
     assert Counter(left) == Counter(parse_ids(EARLIEST_E2[3]))

@@ -1,12 +1,13 @@
 """Random books and batches: the Spark plans against the list-based rules."""
 
+import random
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pairbook.operators.matching import MAX_QUEUE_ROWS_CONF, Matching
+from pairbook.operators.matching import HOUR_MS, MAX_QUEUE_ROWS_CONF, Matching
 from pairbook.schema import ORDER_SCHEMA, TRADE_FIELDS
 from tests import naive
 from tests.cases import CASES, EARLIEST_E2, G1_BATCH, G1_NEXT, parse_ids, parse_orders, parse_trades
@@ -48,6 +49,8 @@ def _spark_match(spark, book, batch, ties, strategy, partitions=None):
     b, i = _frame(spark, book), _frame(spark, batch)
     if partitions:
         b, i = b.repartition(partitions), i.repartition(partitions)
+    # A plan of many stages is quicker on a few rows when it is not replanned after each.
+    spark.conf.set("spark.sql.adaptive.enabled", str(strategy == "window").lower())
     if strategy == "mixed":
         # Quantities with more than three raw rows count as hot here.
         spark.conf.set(MAX_QUEUE_ROWS_CONF, "3")
@@ -57,6 +60,7 @@ def _spark_match(spark, book, batch, ties, strategy, partitions=None):
         nxt = [tuple(r) for r in m.next_book.drop("pair").collect()]
     finally:
         spark.conf.unset(MAX_QUEUE_ROWS_CONF)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
     return trades, nxt
 
 
@@ -70,6 +74,33 @@ def test_plans_follow_the_rules(spark, book, batch, ties):
         assert Counter(nxt) == Counter(want_next)
 
 
+def test_hot_quantity_over_many_hours_without_a_cache(spark, fixed_plans):
+    """One quantity dominates, many orders have none, prices tie and times are spread over days or missing."""
+    rng = random.Random(5)
+
+    def rows(prefix, n):
+        times = [None, *range(0, 200 * HOUR_MS, HOUR_MS // 3)]
+        return [
+            (
+                f"{prefix}{i}",
+                None,
+                rng.choice(times),
+                rng.choice(["BUY", "SELL", "SELL", "sell"]),
+                rng.choice([None, None, 7, 7, 7, 7, 8]),
+                rng.choice([None, -(2**63), -5, 0, 3, 3, 2**63 - 1]),
+            )
+            for i in range(n)
+        ]
+
+    book, batch = rows("b", 300), rows("i", 1500)
+    for ties in ("latest", "earliest"):
+        m = Matching(_frame(spark, book), _frame(spark, batch), price_ties=ties, strategy="range")
+        spark.catalog.clearCache()
+        want_trades, want_next = naive.match(book, batch, ties)
+        assert Counter(tuple(r) for r in m.trades.select(*TRADE_FIELDS).collect()) == Counter(want_trades)
+        assert Counter(tuple(r) for r in m.next_book.drop("pair").collect()) == Counter(want_next)
+
+
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(book=orders("b"), batch=orders("i"))
 def test_partitioning_does_not_matter(spark, book, batch):
