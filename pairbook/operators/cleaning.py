@@ -27,11 +27,12 @@ def tag_book_and_batch(
     """Stack book and batch rows with an ``is_book`` flag.
 
     `carry` names extra batch columns (such as ``file_id``) kept on the rows;
-    book rows get nulls there.
+    book rows get nulls there unless the book has them too.
     """
     keys = list(keys)
     cols = keys + ORDER_FIELDS
-    b = book.select(*cols, *[F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in carry])
+    own = [F.col(c) if c in book.columns else F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in carry]
+    b = book.select(*cols, *own)
     return b.withColumn("is_book", F.lit(True)).unionByName(
         batch.select(*cols, *carry).withColumn("is_book", F.lit(False))
     )

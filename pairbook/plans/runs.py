@@ -24,6 +24,7 @@ from pairbook.schema import ORDER_FIELDS, TRADE_FIELDS
 KEYS = ("pair",)
 
 RUN_TRADE_COLUMNS = ["pair", "run_id", "run_seq", *TRADE_FIELDS]
+BOOK_COLUMNS = ["pair", *ORDER_FIELDS, "entered_seq"]
 LOG_COLUMNS = ["pair", "run_id", "run_seq", "book_in", "orders_in", "trades", "book_out"]
 
 
@@ -56,6 +57,7 @@ def _match_step(
     on_step: Callable[[int, str], None] | None = None,
     label: int = 0,
     rejects: dict | None = None,
+    keep_conflicts: bool = False,
 ) -> list:
     """Match one step, store trades and next books, then the log rows.
 
@@ -67,13 +69,21 @@ def _match_step(
         [(p, int(r), int(q)) for p, r, q in step], "pair string, run_id bigint, run_seq int"
     )
     only = int(step[0][1]) if len(step) == 1 else None
-    m = Matching(book, batch.select("pair", *ORDER_FIELDS), KEYS, price_ties).persist()
+    # A row both on the book and in the batch is the book's order, so new rows bring no first run of their own.
+    incoming = batch.select("pair", *ORDER_FIELDS, F.lit(None).cast("int").alias("entered_seq"))
+    m = Matching(book, incoming, KEYS, price_ties, carry=("entered_seq",)).persist()
     classified = m.classified
+
+    def of_run(rows: DataFrame, *entered: str) -> DataFrame:
+        return rows.join(run_frame, "pair").withColumns({c: F.coalesce(c, "run_seq") for c in entered})
+
     try:
-        store.write_runs("trades", m.trades.join(run_frame, "pair").select(*RUN_TRADE_COLUMNS), only)
+        store.write_runs("trades", of_run(m.couples, "buy_entered_seq", "sell_entered_seq"), only)
         _notify(on_step, label, "trades")
-        store.write_runs("books", m.next_book.join(run_frame, "pair"), only)
+        store.write_runs("books", of_run(classified.where(F.col("phase").isNull()), "entered_seq"), only)
         _notify(on_step, label, "books")
+        if keep_conflicts:
+            store.write_runs("conflicts", of_run(m.dropped, "entered_seq"), only)
         flows = {
             r.pair: r
             for r in classified.groupBy("pair")
@@ -121,6 +131,7 @@ def replay(
     price_ties: str = "latest",
     max_steps: int | None = None,
     on_step: Callable[[int, str], None] | None = None,
+    keep_conflicts: bool = False,
 ) -> None:
     """Run every scheduled file against the book its pair's previous run left.
 
@@ -128,9 +139,11 @@ def replay(
     repeats allowed); `orders` the incoming rows with ``run_id``; `runs`
     the schedule (``pair``, ``run_id``, ``run_seq``, ``orders``). Runs that
     the store's log already holds are skipped, so calling this again after a
-    stop or failure resumes where it left off; a run that did not log is
-    redone from its start. `max_steps` bounds the run numbers done in this
-    call; `on_step(run_seq, stage)` is called after each stored step.
+    stop or failure resumes where it left off, and calling it with newly
+    landed files continues from the books stored before; a run that did not
+    log is redone from its start. `max_steps` bounds the run numbers done in
+    this call; `on_step(run_seq, stage)` is called after each stored step;
+    `keep_conflicts` also stores the orders that each run left out.
 
     The schedule and the log are file-level metadata (one row per landed
     file) and are read to the driver to plan the steps; orders never are.
@@ -141,12 +154,11 @@ def replay(
     if not todo:
         return
     if not logged:
-        # A fresh store: keep the opening book and stage every batch once,
-        # partitioned by run, so each step reads only its own files.
         store.write_opening(opening.dropDuplicates(["pair", *ORDER_FIELDS]))
-        staged = orders.join(runs.select("run_id", "pair"), "run_id")
-        store.write_runs("batches", staged.repartitionByRange(F.col("run_id"), F.col("order_id")))
-        _notify(on_step, 0, "staged")
+    # Stage the batches to run, partitioned by run, so each step reads only its own files.
+    waiting = spark.createDataFrame([(r.run_id, r.pair) for r in todo], "run_id bigint, pair string")
+    store.write_runs("batches", orders.join(waiting, "run_id").repartitionByRange(F.col("run_id"), F.col("order_id")))
+    _notify(on_step, 0, "staged")
     run_at = {(r.pair, r.run_seq): r.run_id for r in schedule}
     steps = 0
     for k in sorted({r.run_seq for r in todo}):
@@ -155,13 +167,14 @@ def replay(
         step = [r for r in todo if r.run_seq == k]
         pairs = [r.pair for r in step]
         if k == 1:
-            book = store.opening().where(F.col("pair").isin(pairs))
+            book = first_books(store).where(F.col("pair").isin(pairs))
         else:
             prev = [run_at[(p, k - 1)] for p in pairs]
-            book = store.read("books", [r for r in prev if logged[r] > 0]).select("pair", *ORDER_FIELDS)
+            book = store.read("books", [r for r in prev if logged[r] > 0]).select(*BOOK_COLUMNS)
         batch = store.read("batches", [r.run_id for r in step if r.orders > 0])
         written = _match_step(
-            spark, store, book, batch, [(r.pair, r.run_id, k) for r in step], price_ties, on_step, k
+            spark, store, book, batch, [(r.pair, r.run_id, k) for r in step], price_ties, on_step, k,
+            keep_conflicts=keep_conflicts,
         )
         logged.update({w["run_id"]: w["book_out"] for w in written})
         steps += 1
@@ -177,14 +190,32 @@ def run_log(store: RunStore) -> DataFrame:
     return store.log().select(*LOG_COLUMNS)
 
 
-def final_books(store: RunStore) -> DataFrame:
-    """Each pair's book after its last logged run; the opening book if it never ran."""
+def first_books(store: RunStore) -> DataFrame:
+    """The opening books without repeated rows."""
+    rows = store.opening().dropDuplicates(["pair", *ORDER_FIELDS])
+    return rows.select("pair", *ORDER_FIELDS, F.lit(0).alias("entered_seq"))
+
+
+def current_books(store: RunStore) -> DataFrame:
+    """Each pair's book after its last logged run, the opening book if it never ran, with each order's first run."""
     log = store.log()
     last = log.groupBy("pair").agg(F.max("run_seq").alias("run_seq"))
     last_runs = log.join(last, ["pair", "run_seq"])
-    ran = store.books_after(last_runs).select("pair", *ORDER_FIELDS)
-    never = store.opening().join(last.select("pair"), "pair", "left_anti").dropDuplicates(["pair", *ORDER_FIELDS])
-    return ran.unionByName(never.select("pair", *ORDER_FIELDS))
+    ran = store.books_after(last_runs).select(*BOOK_COLUMNS)
+    return ran.unionByName(first_books(store).join(last.select("pair"), "pair", "left_anti"))
+
+
+def final_books(store: RunStore) -> DataFrame:
+    """Each pair's book after its last logged run; the opening book if it never ran."""
+    return current_books(store).select("pair", *ORDER_FIELDS)
+
+
+def copy_runs(store: RunStore, target: RunStore, run_ids: DataFrame) -> None:
+    """Start the new store `target` with the opening book and the given logged runs (``run_id``) of `store`."""
+    target.write_opening(store.opening())
+    for table in ("trades", "books", "log"):  # the log last: a run counts once it is there
+        rows = store.read(table).join(run_ids, "run_id", "left_semi")
+        target.write_runs(table, rows.repartitionByRange(F.col("run_id"), F.col("run_seq")))
 
 
 def book_history(store: RunStore) -> DataFrame:
@@ -235,9 +266,9 @@ def run_file(
     prior = [run for run in logged if run[0] < run_seq]
     if prior:
         _, last_id, last_out = prior[-1]
-        book = store.read("books", [last_id] if last_out > 0 else []).select("pair", *ORDER_FIELDS)
+        book = store.read("books", [last_id] if last_out > 0 else []).select(*BOOK_COLUMNS)
     else:
-        book = store.opening().where(F.col("pair") == pair).dropDuplicates(["pair", *ORDER_FIELDS])
+        book = first_books(store).where(F.col("pair") == pair)
     batch = orders.select(F.lit(pair).alias("pair"), *ORDER_FIELDS, F.lit(run_id).cast("bigint").alias("run_id"))
     if on_conflict == "fail":
         probe = Matching(book, batch.select("pair", *ORDER_FIELDS), KEYS, price_ties)

@@ -7,8 +7,9 @@ landed file a run matched):
     batches/run_id=F/     the run's incoming orders as read (the order archive)
     old_books/run_id=F/   the book the run started from
     rejects/run_id=F/     malformed lines of a CSV batch, quarantined
-    trades/run_id=F/      the run's trades
-    books/run_id=F/       the next book after the run
+    trades/run_id=F/      the run's trades, with both orders' account, time and first run
+    books/run_id=F/       the next book after the run, with each order's first run
+    conflicts/run_id=F/   orders the run left out for an ambiguous id (only if asked for)
     log/run_id=F/         one row per completed run, written last
 
 Every write replaces exactly the run's own partitions (dynamic partition
@@ -36,14 +37,22 @@ STORE_CONF = "spark.pairbook.store.dir"
 _PAIR = T.StructField("pair", T.StringType())
 _RUN_SEQ = T.StructField("run_seq", T.IntegerType())
 _RUN_ID = T.StructField("run_id", T.LongType())
+#: The pair's run an order came in with; 0 for the opening book.
+_ENTERED = T.StructField("entered_seq", T.IntegerType())
+
+SIDES = ("buy", "sell")
+LEG_FIELDS = ["order_id", "user_name", "time", "entered_seq"]
+_LEG_TYPES = [T.StringType(), T.StringType(), T.LongType(), T.IntegerType()]
+_LEGS = [T.StructField(f"{side}_{f}", t) for side in SIDES for f, t in zip(LEG_FIELDS, _LEG_TYPES, strict=True)]
 
 SCHEMAS = {
     "opening": T.StructType([_PAIR, *ORDER_SCHEMA.fields]),
     "batches": T.StructType([_PAIR, *ORDER_SCHEMA.fields, _RUN_ID]),
     "old_books": T.StructType([_PAIR, *ORDER_SCHEMA.fields, _RUN_ID]),
     "rejects": T.StructType([_PAIR, T.StructField("line", T.StringType()), _RUN_ID]),
-    "trades": T.StructType([_PAIR, _RUN_SEQ, *TRADE_SCHEMA.fields, _RUN_ID]),
-    "books": T.StructType([_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _RUN_ID]),
+    "trades": T.StructType([_PAIR, _RUN_SEQ, *TRADE_SCHEMA.fields, *_LEGS, _RUN_ID]),
+    "books": T.StructType([_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _ENTERED, _RUN_ID]),
+    "conflicts": T.StructType([_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _ENTERED, _RUN_ID]),
     "log": T.StructType(
         [
             _PAIR,
