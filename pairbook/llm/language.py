@@ -25,6 +25,7 @@ LENGTH = 48  # bytes of a window
 HIDDEN = 8  # units in each direction
 BLOCK = 2048  # windows at a time
 UNDETERMINED = "und"
+CUT_BEFORE_SHUFFLE = 1000  # up to this rank, by default, Spark limits groups before a shuffle
 
 Weights = dict[str, np.ndarray]
 
@@ -161,14 +162,19 @@ def learn(docs: DataFrame, per_language: int = 1500) -> Model:
     """Train on one window from each of up to `per_language` documents of every language.
 
     Only documents with a ``lang`` that are not held out count. They and the
-    places of their windows are chosen by hashes of their text.
+    places of their windows are chosen by hashes of their text, in parts small
+    enough that Spark cuts each down before it shuffles: a frequent language
+    sends no more rows than a rare one.
     """
+    parts = -(-per_language // CUT_BEFORE_SHUFFLE)
     place = F.xxhash64("text")
     start = F.pmod(place, F.greatest(F.length("text") - LENGTH, F.lit(1))).cast("int") + 1
     known = docs.where(F.col("lang").isNotNull() & ~held_out() & (F.length("text") > 0))
     windows = known.select("lang", place.alias("place"), F.col("text").substr(start, F.lit(LENGTH)).alias("window"))
-    order = F.row_number().over(Window.partitionBy("lang").orderBy("place", "window"))
-    rows = windows.withColumn("order", order).where(F.col("order") <= per_language).orderBy("lang", "order").collect()
+    windows = windows.withColumn("part", F.pmod("place", F.lit(parts)))
+    order = F.row_number().over(Window.partitionBy("lang", "part").orderBy("place", "window"))
+    chosen = windows.withColumn("order", order).where(F.col("order") <= per_language // parts)
+    rows = chosen.orderBy("lang", "part", "order").collect()
     languages = sorted({row["lang"] for row in rows})
     if not rows:
         return Model([], {})
