@@ -42,13 +42,20 @@ CHROME_NAMES = set(
     " search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLES = ("article", "main")
+#: Left out of names in paths: numbers, and characters that mean something in a path.
+VARYING = re.compile(r"[^\w-]|\d")
 
 
 def _label(tag: str, attributes: str) -> str:
-    """An element's step in a path; a leading ``!`` marks parts around the article."""
+    """An element's step in a path; a leading ``!`` marks parts around the article.
+
+    Numbers in names differ between pages of one template, and so do the names
+    of articles; both are left out.
+    """
     found = " ".join(filter(None, (part for match in NAMES.findall(attributes) for part in match))).lower().split()
     chrome = tag in CHROME_TAGS or any(re.split("[-_]", name)[0] in CHROME_NAMES for name in found)
-    return ("!" if chrome else "") + ".".join([tag, *found[:1]])
+    names = [] if tag in ARTICLES else [VARYING.sub("", name) for name in found[:1]]
+    return ("!" if chrome else "") + ".".join([tag, *names])
 
 
 def page_blocks(html: str) -> Iterator[tuple[str, str]]:
@@ -97,23 +104,27 @@ def page_blocks(html: str) -> Iterator[tuple[str, str]]:
     yield from block()
 
 
-def main_slot(template: Iterable[tuple[str, int]]) -> str:
-    """The path of the article among a template's (path, characters of text).
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].lstrip("!").split(".")[0]
 
-    The outermost article or main element, or else the innermost element that
-    holds over half of the text.
-    """
-    slots = {path: chars for path, chars in template if "!" not in path}
-    articles = [p for p in slots if p.rpartition("/")[2].split(".")[0] in ARTICLES]
-    if articles:
-        return min(articles, key=lambda p: (p.count("/"), -_inside(slots, p), p))
-    half = sum(slots.values()) / 2
-    full = [p for p in slots if _inside(slots, p) > half]
-    return max(full, key=lambda p: (p.count("/"), p), default="")
+
+def own_article(sizes: dict[str, int]) -> str | None:
+    """The article or main element with the most text, the outermost of equal ones."""
+    articles = [p for p, chars in sizes.items() if chars and _tag(p) in ARTICLES and "!" not in p]
+    return min(articles, key=lambda p: (-sizes[p], p.count("/"), p), default=None)
 
 
-def _inside(slots: dict[str, int], path: str) -> int:
-    return sum(chars for other, chars in slots.items() if other == path or other.startswith(path + "/"))
+def main_slot(sizes: dict[str, int]) -> str:
+    """The path of the article among elements with the characters of text inside each.
+
+    An article or main element, or else the innermost element that holds over
+    half of the text.
+    """
+    article = own_article(sizes)
+    if article is not None:
+        return article
+    full = [p for p, chars in sizes.items() if 2 * chars > sizes.get("", 0) and "!" not in p]
+    return max(full, key=lambda p: (p.count("/"), p), default="")
 
 
 def _is_in(path: str, slot: str) -> bool:
@@ -121,22 +132,34 @@ def _is_in(path: str, slot: str) -> bool:
 
 
 def main_text(html: str, slot: str | None) -> str:
-    """Blocks in `slot`, joined by empty lines; a page without that slot uses its own."""
+    """Blocks of the page's own article, joined by empty lines.
+
+    A page without an article element uses `slot`, its host's, and if it has
+    no text there, the element with most of its text.
+    """
     blocks = list(page_blocks(html))
-    if slot is None or not any(_is_in(path, slot) for path, _ in blocks):
-        slot = main_slot(_sizes(blocks).items())
+    sizes = _sizes(blocks)
+    if own_article(sizes) is not None or slot is None or not sizes.get(slot):
+        slot = main_slot(sizes)
     return "\n\n".join(text for path, text in blocks if text and "!" not in path and _is_in(path, slot))
 
 
 def _sizes(blocks: Iterable[tuple[str, str]]) -> dict[str, int]:
-    sizes: dict[str, int] = {}
+    """Characters inside each element, without those in marked parts of it; the whole page has the path ``""``."""
+    own: dict[str, int] = {}
     for path, text in blocks:
-        sizes[path] = sizes.get(path, 0) + len(text)
+        own[path] = own.get(path, 0) + len(text)
+    sizes = dict.fromkeys(["", *own], 0)
+    for path, chars in own.items():
+        sizes[path] += chars
+        while chars and path and path.rpartition("/")[2][0] != "!":
+            path = path.rpartition("/")[0]
+            sizes[path] = sizes.get(path, 0) + chars
     return sizes
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and path: how often the element occurs and how much text it holds itself."""
+    """Per page and path: how often the element occurs and how much text is inside."""
     names = ["host", "page_id", "path", "times", "chars"]
     for batch in small_batches(batches):
         rows = []
@@ -145,7 +168,7 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             times: dict[str, int] = {}
             for path, text in blocks:
                 times[path] = times.get(path, 0) + (not text)
-            rows += [(host, page_id, path, times[path], chars) for path, chars in _sizes(blocks).items()]
+            rows += [(host, page_id, path, times.get(path, 1), chars) for path, chars in _sizes(blocks).items()]
         kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
         yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
 
@@ -153,7 +176,7 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         classes = batch.column("classes").to_pylist()
-        slots = [main_slot((e["path"], e["chars"]) for c in own for e in c["elements"]) for own in classes]
+        slots = [main_slot({e["path"]: e["chars"] for c in own for e in c["elements"]}) for own in classes]
         yield pa.record_batch([batch.column("host"), pa.array(slots, pa.string())], ["host", "slot"])
 
 

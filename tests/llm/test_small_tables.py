@@ -189,3 +189,17 @@ def test_main_text(spark):
     assert got[3] == "Long story told here.\n\nMore." and got[4] == ""
 
 
+def _page_texts(spark, pages):
+    rows = [(i, f"http://{host}/{i}", html) for i, (host, html) in enumerate(pages)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in html_text.extract_main_text(pages).orderBy("page_id").collect()]
+
+
+def test_articles_whose_names_differ_between_pages(spark):
+    """Made-up pages: neither a site title nor a date line takes the place of the article."""
+    title = "<body><div class=title>A site with quite a long title</div>"
+    named = [("a.example", f"{title}<article id=post-{i} class='{k} !m-0'><p>Story {i}.</article>") for i, k in enumerate("xyz")]
+    plain = [("b.example", f"{title}<div id={k}><p>Story {k} is longer than the title of its site.</div>") for k in ("one", "two", "six")]
+    texts = _page_texts(spark, named + plain)
+    assert texts[:3] == ["Story 0.", "Story 1.", "Story 2."]
+    assert all(f"Story {k} is longer" in text for k, text in zip(("one", "two", "six"), texts[3:], strict=True))
