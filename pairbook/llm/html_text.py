@@ -12,7 +12,7 @@ like, the host's article is the one whose text is extracted.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -34,28 +34,43 @@ INLINE = set(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time u"
     " var wbr".split()
 )
-#: Elements that are never part of an article, and first words of class, id and role names that mark such elements.
+#: Elements that are never part of an article.
 CHROME_TAGS = set("head nav footer aside form button select dialog menu svg".split())
+#: Class, id and role names that only consist of these words, the first one of `CHROME_NAMES`, mark elements that may
+#: not be part of it. Other names, like related-work, say what a section is about.
 CHROME_NAMES = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disqus footer header login menu modal nav navbar navigation newsletter notice notification popup promo related"
     " search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+PLAIN_NAMES = CHROME_NAMES | set(
+    "area bar block bottom box button buttons container content form icons inner item items left links list main posts right"
+    " section signup site slot top unit wrap wrapper".split()
+)
 ARTICLES = ("article", "main")
+#: Elements that are never judged by their names.
+UNNAMED = {"html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: Left out of names in paths: numbers, and characters that mean something in a path.
 VARYING = re.compile(r"[^\w-]|\d")
+MARKED = re.compile("[!?]")
+
+
+def _is_chrome(name: str) -> bool:
+    words = [word for word in re.split(r"[-_\d]+", name) if word]
+    return bool(words) and words[0] in CHROME_NAMES and PLAIN_NAMES.issuperset(words)
 
 
 def _label(tag: str, attributes: str) -> str:
-    """An element's step in a path; a leading ``!`` marks parts around the article.
+    """An element's step in a path.
 
-    Numbers in names differ between pages of one template, and so do the names
-    of articles; both are left out.
+    A leading ``!`` marks parts around the article, a leading ``?`` those that
+    only their names tell from it. Numbers in names differ between pages of one
+    template, and so do the names of articles; both are left out.
     """
     found = " ".join(filter(None, (part for match in NAMES.findall(attributes) for part in match))).lower().split()
-    chrome = tag in CHROME_TAGS or any(re.split("[-_]", name)[0] in CHROME_NAMES for name in found)
+    mark = "!" if tag in CHROME_TAGS else "?" if tag not in UNNAMED and any(map(_is_chrome, found)) else ""
     names = [] if tag in ARTICLES else [VARYING.sub("", name) for name in found[:1]]
-    return ("!" if chrome else "") + ".".join([tag, *names])
+    return mark + ".".join([tag, *names])
 
 
 def page_blocks(html: str) -> Iterator[tuple[str, str]]:
@@ -92,8 +107,8 @@ def page_blocks(html: str) -> Iterator[tuple[str, str]]:
                 open_tags.pop()
                 path.pop()
             label = _label(tag, attributes)
-            if tag == "header" and not any(step.split(".")[0] in ARTICLES for step in path):
-                label = "!" + label.lstrip("!")
+            if tag == "header" and not any(step.lstrip("?").split(".")[0] in ARTICLES for step in path):
+                label = "!" + label.lstrip("?")
             open_tags.append(tag)
             path.append(label)
             yield "/".join(path), ""
@@ -105,13 +120,13 @@ def page_blocks(html: str) -> Iterator[tuple[str, str]]:
 
 
 def _tag(path: str) -> str:
-    return path.rpartition("/")[2].lstrip("!").split(".")[0]
+    return path.rpartition("/")[2].lstrip("!?").split(".")[0]
 
 
 def own_article(sizes: dict[str, int]) -> str | None:
-    """The article or main element with the most text, the outermost of equal ones."""
+    """The article or main element with the most text, the outermost of equal ones; marked ones come last."""
     articles = [p for p, chars in sizes.items() if chars and _tag(p) in ARTICLES and "!" not in p]
-    return min(articles, key=lambda p: (-sizes[p], p.count("/"), p), default=None)
+    return min(articles, key=lambda p: ("?" in p, -sizes[p], p.count("/"), p), default=None)
 
 
 def main_slot(sizes: dict[str, int]) -> str:
@@ -123,7 +138,7 @@ def main_slot(sizes: dict[str, int]) -> str:
     article = own_article(sizes)
     if article is not None:
         return article
-    full = [p for p, chars in sizes.items() if 2 * chars > sizes.get("", 0) and "!" not in p]
+    full = [p for p, chars in sizes.items() if 2 * chars > sizes.get("", 0) and not MARKED.search(p)]
     return max(full, key=lambda p: (p.count("/"), p), default="")
 
 
@@ -131,17 +146,29 @@ def _is_in(path: str, slot: str) -> bool:
     return not slot or path == slot or path.startswith(slot + "/")
 
 
-def main_text(html: str, slot: str | None) -> str:
+def main_text(html: str, slot: str | None, furniture: Container[str] = ()) -> str:
     """Blocks of the page's own article, joined by empty lines.
 
     A page without an article element uses `slot`, its host's, and if it has
-    no text there, the element with most of its text.
+    no text there, the element with most of its text. Parts of the article that
+    are marked by their names alone are left out if they are `furniture`, the
+    paths of such elements in the host's template.
     """
     blocks = list(page_blocks(html))
     sizes = _sizes(blocks)
     if own_article(sizes) is not None or slot is None or not sizes.get(slot):
         slot = main_slot(sizes)
-    return "\n\n".join(text for path, text in blocks if text and "!" not in path and _is_in(path, slot))
+    whole_page = _tag(slot) in ("", "html", "body")
+
+    def stays(path: str) -> bool:
+        marks = [m.start() for m in MARKED.finditer(path, len(slot))]
+        ends = [path.find("/", start) for start in marks]
+        return not any(
+            path[start] == "!" or whole_page or path[: end if end > 0 else None] in furniture
+            for start, end in zip(marks, ends, strict=True)
+        )
+
+    return "\n\n".join(text for path, text in blocks if text and _is_in(path, slot) and stays(path))
 
 
 def _sizes(blocks: Iterable[tuple[str, str]]) -> dict[str, int]:
@@ -152,7 +179,7 @@ def _sizes(blocks: Iterable[tuple[str, str]]) -> dict[str, int]:
     sizes = dict.fromkeys(["", *own], 0)
     for path, chars in own.items():
         sizes[path] += chars
-        while chars and path and path.rpartition("/")[2][0] != "!":
+        while chars and path and path.rpartition("/")[2][0] not in "!?":
             path = path.rpartition("/")[0]
             sizes[path] = sizes.get(path, 0) + chars
     return sizes
@@ -174,10 +201,15 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each template's article, and its elements that are marked by name and on more than one page."""
     for batch in batches:
-        classes = batch.column("classes").to_pylist()
-        slots = [main_slot({e["path"]: e["chars"] for c in own for e in c["elements"]}) for own in classes]
-        yield pa.record_batch([batch.column("host"), pa.array(slots, pa.string())], ["host", "slot"])
+        slots, furniture = [], []
+        for classes in batch.column("classes").to_pylist():
+            slots.append(main_slot({e["path"]: e["chars"] for c in classes for e in c["elements"]}))
+            repeated = [e["path"] for c in classes if c["on_pages"] > 1 for e in c["elements"]]
+            furniture.append([p for p in repeated if p.rpartition("/")[2].startswith("?")])
+        columns = [batch.column("host"), pa.array(slots, pa.string()), pa.array(furniture, pa.list_(pa.string()))]
+        yield pa.record_batch(columns, ["host", "slot", "furniture"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -198,8 +230,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        pairs = zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist(), strict=True)
-        texts = [main_text(html or "", slot) for html, slot in pairs]
+        pages = zip(*(batch.column(c).to_pylist() for c in ("html", "slot", "furniture")), strict=True)
+        texts = [main_text(html or "", slot, furniture or ()) for html, slot, furniture in pages]
         columns = [batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array(texts, pa.string())]
         yield pa.record_batch([*columns, pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
@@ -214,8 +246,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = host_templates(pages).mapInArrow(_slots, "host string, slot string")
+    templates = host_templates(pages).mapInArrow(_slots, "host string, slot string, furniture array<string>")
     slots = stored(templates, "page-slots")
-    return pages.join(slots, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(
+    return pages.join(slots, "host", "left").select("page_id", "url", "html", "slot", "furniture").mapInArrow(
         _texts, "page_id long, url string, text string, n_chars long"
     )

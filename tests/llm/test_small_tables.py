@@ -203,3 +203,12 @@ def test_articles_whose_names_differ_between_pages(spark):
     texts = _page_texts(spark, named + plain)
     assert texts[:3] == ["Story 0.", "Story 1.", "Story 2."]
     assert all(f"Story {k} is longer" in text for k, text in zip(("one", "two", "six"), texts[3:], strict=True))
+
+
+def test_sections_of_an_article_stay_whatever_their_names(spark):
+    """Made-up pages: names that say what a section is about, and a list of comments on every page."""
+    parts = "<h2 id=related-work>Work</h2><section id=search-algorithms>Trees</section><div class=social-policy>Aid</div><h2 id=share>Part</h2>"
+    page = f"<body class=search><article>{parts}%s<div class=comments>Reply %s</div></article>"
+    once = "<body><article>One<section id=notice>Two</section></article>"
+    texts = _page_texts(spark, [("a.example", page % (i, i)) for i in range(3)] + [("b.example", once)])
+    assert texts == [f"Work\n\nTrees\n\nAid\n\nPart\n\n{i}" for i in range(3)] + ["One\n\nTwo"]
