@@ -1,18 +1,21 @@
 """Main text of web pages, by a template deduced from the pages of each host.
 
-Pages of one host come from one template. Elements of the template occur
-equally often on every page where they occur at all, so elements with equal
-occurrence vectors form a class; the classes found on most pages, nested by
-their paths, are the template, and its slots are where pages differ. Vectors
-are never built: each page adds a hash of its own count, and equal sums mean
-equal vectors. Of the slots that remain after menus, headers, notices and the
-like, the host's article is the one whose text is extracted.
+Pages of one host come from one template. Its tokens, elements and whole
+blocks of text, occur equally often on every page where they occur at all, so
+tokens with equal occurrence vectors form a class. Vectors are never built:
+each page adds a hash of its own count, and equal sums mean equal vectors. The
+classes found on most pages are the template. A text belongs to it if its
+class also has an element around it, so the two come and go together; a
+passage that many articles quote does not. What is left between the
+template's texts, inside the article, is extracted.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Container, Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -53,6 +56,8 @@ UNNAMED = {"html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: Left out of names in paths: numbers, and characters that mean something in a path.
 VARYING = re.compile(r"[^\w-]|\d")
 MARKED = re.compile("[!?]")
+#: Copies of one article say nothing about a template, so its texts must be seen around this many different ones.
+MIN_ARTICLES = 8
 
 
 def _is_chrome(name: str) -> bool:
@@ -146,13 +151,19 @@ def _is_in(path: str, slot: str) -> bool:
     return not slot or path == slot or path.startswith(slot + "/")
 
 
-def main_text(html: str, slot: str | None, furniture: Container[str] = ()) -> str:
+def text_key(path: str, text: str) -> int:
+    """64 bits that stand for a block of text at its place."""
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(html: str, slot: str | None, furniture: Container[str] = (), repeated: Container[int] = ()) -> str:
     """Blocks of the page's own article, joined by empty lines.
 
     A page without an article element uses `slot`, its host's, and if it has
     no text there, the element with most of its text. Parts of the article that
     are marked by their names alone are left out if they are `furniture`, the
-    paths of such elements in the host's template.
+    paths of such elements in the host's template. So are the template's texts,
+    whose keys are `repeated`, unless the article has no other.
     """
     blocks = list(page_blocks(html))
     sizes = _sizes(blocks)
@@ -168,7 +179,9 @@ def main_text(html: str, slot: str | None, furniture: Container[str] = ()) -> st
             for start, end in zip(marks, ends, strict=True)
         )
 
-    return "\n\n".join(text for path, text in blocks if text and _is_in(path, slot) and stays(path))
+    inside = [(path, text) for path, text in blocks if text and _is_in(path, slot) and stays(path)]
+    own = [text for path, text in inside if text_key(path, text) not in repeated] if repeated else []
+    return "\n\n".join(own or [text for _, text in inside])
 
 
 def _sizes(blocks: Iterable[tuple[str, str]]) -> dict[str, int]:
@@ -185,53 +198,81 @@ def _sizes(blocks: Iterable[tuple[str, str]]) -> dict[str, int]:
     return sizes
 
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and path: how often the element occurs and how much text is inside."""
-    names = ["host", "page_id", "path", "times", "chars"]
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page, how often it has each element and each block of text in its article.
+
+    Elements come with the characters inside and no ``text``, blocks with their
+    key. ``article`` has one of 64 bits set, by a hash of the article.
+    """
+    names = ["host", "page_id", "path", "text", "times", "chars", "article"]
     for batch in small_batches(batches):
         rows = []
         for host, page_id, html in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html")), strict=True):
             blocks = list(page_blocks(html or ""))
+            sizes = _sizes(blocks)
+            slot = main_slot(sizes)
+            inside = [(path, text) for path, text in blocks if text and _is_in(path, slot)]
+            bit = zlib.crc32("\n".join(text for _, text in inside).encode("utf-8", "replace")) % 64
+            article = (1 << bit) - (1 << 64 if bit == 63 else 0)
             times: dict[str, int] = {}
             for path, text in blocks:
                 times[path] = times.get(path, 0) + (not text)
-            rows += [(host, page_id, path, times.get(path, 1), chars) for path, chars in _sizes(blocks).items()]
-        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+            rows += [(host, page_id, path, None, times.get(path, 1), chars, article) for path, chars in sizes.items()]
+            texts: dict[tuple[str, str], int] = {}
+            for block in inside:
+                texts[block] = texts.get(block, 0) + 1
+            rows += [(host, page_id, path, text_key(path, text), n, 0, article) for (path, text), n in texts.items()]
+        kinds = [pa.string(), pa.int64(), pa.string(), *[pa.int64()] * 4]
         yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
 
 
+def template_texts(classes: list[dict]) -> list[int]:
+    """Keys of the texts whose class also has an element around them."""
+    found = []
+    for own in classes:
+        elements = [e["path"] for e in own["tokens"] if e["text"] is None and e["path"]]
+        found += [e["text"] for e in own["tokens"] if e["text"] is not None and any(_is_in(e["path"], p) for p in elements)]
+    return found
+
+
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each template's article, and its elements that are marked by name and on more than one page."""
+    """Each template's article, its elements that are marked by name and on more than one page, and its texts."""
     for batch in batches:
-        slots, furniture = [], []
+        slots, furniture, repeated = [], [], []
         for classes in batch.column("classes").to_pylist():
-            slots.append(main_slot({e["path"]: e["chars"] for c in classes for e in c["elements"]}))
-            repeated = [e["path"] for c in classes if c["on_pages"] > 1 for e in c["elements"]]
-            furniture.append([p for p in repeated if p.rpartition("/")[2].startswith("?")])
-        columns = [batch.column("host"), pa.array(slots, pa.string()), pa.array(furniture, pa.list_(pa.string()))]
-        yield pa.record_batch(columns, ["host", "slot", "furniture"])
+            slots.append(main_slot({e["path"]: e["chars"] for c in classes for e in c["tokens"] if e["text"] is None}))
+            usual = [e["path"] for c in classes if c["on_pages"] > 1 for e in c["tokens"] if e["text"] is None]
+            furniture.append([p for p in usual if p.rpartition("/")[2].startswith("?")])
+            repeated.append(template_texts(classes))
+        lists = [pa.array(furniture, pa.list_(pa.string())), pa.array(repeated, pa.list_(pa.int64()))]
+        yield pa.record_batch([batch.column("host"), pa.array(slots, pa.string()), *lists], ["host", "slot", "furniture", "repeated"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Each host's template as ``classes`` of elements with equal occurrence vectors.
+    """Each host's template as ``classes`` of tokens with equal occurrence vectors.
 
-    An element belongs to the template if over half of the host's pages have
-    it, so a template is at most twice as large as the host's average page.
+    A token belongs to the template if over half of the host's pages have it,
+    so a template is at most twice as large as the host's average page.
     """
-    elements = pages.mapInArrow(_elements, "host string, page_id long, path string, times long, chars long")
+    tokens = pages.mapInArrow(
+        _tokens, "host string, page_id long, path string, text long, times long, chars long, article long"
+    )
     vector = F.bit_xor(F.xxhash64("page_id", "times")).alias("vector")
-    found = elements.groupBy("host", "path").agg(vector, F.count(F.lit(1)).alias("on_pages"), F.sum("chars").alias("chars"))
-    # Elements are grouped by task and host first, so counting a large host's pages takes no window over it.
+    counts = [F.count(F.lit(1)).alias("on_pages"), F.sum("chars").alias("chars"), F.bit_or("article").alias("articles")]
+    found = tokens.groupBy("host", "path", "text").agg(vector, *counts)
+    # Most texts are on one page; without them, a large host has few rows from here on.
+    found = found.where(F.col("text").isNull() | (F.bit_count("articles") >= MIN_ARTICLES))
+    # Tokens are grouped by task and host first, so counting a large host's pages takes no window over it.
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     usual = found.join(totals, "host").where("2 * on_pages > pages")
-    classes = usual.groupBy("host", "vector", "on_pages").agg(F.collect_list(F.struct("path", "chars")).alias("elements"))
-    return classes.groupBy("host").agg(F.collect_list(F.struct("on_pages", "elements")).alias("classes"))
+    classes = usual.groupBy("host", "vector", "on_pages").agg(F.collect_list(F.struct("path", "text", "chars")).alias("tokens"))
+    return classes.groupBy("host").agg(F.collect_list(F.struct("on_pages", "tokens")).alias("classes"))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        pages = zip(*(batch.column(c).to_pylist() for c in ("html", "slot", "furniture")), strict=True)
-        texts = [main_text(html or "", slot, furniture or ()) for html, slot, furniture in pages]
+        pages = zip(*(batch.column(c).to_pylist() for c in ("html", "slot", "furniture", "repeated")), strict=True)
+        texts = [main_text(html or "", slot, furniture or (), set(repeated or ())) for html, slot, furniture, repeated in pages]
         columns = [batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array(texts, pa.string())]
         yield pa.record_batch([*columns, pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
@@ -246,8 +287,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = host_templates(pages).mapInArrow(_slots, "host string, slot string, furniture array<string>")
+    templates = host_templates(pages).mapInArrow(_slots, "host string, slot string, furniture array<string>, repeated array<long>")
     slots = stored(templates, "page-slots")
-    return pages.join(slots, "host", "left").select("page_id", "url", "html", "slot", "furniture").mapInArrow(
+    return pages.join(slots, "host", "left").select("page_id", "url", "html", "slot", "furniture", "repeated").mapInArrow(
         _texts, "page_id long, url string, text string, n_chars long"
     )

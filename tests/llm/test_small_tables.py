@@ -212,3 +212,13 @@ def test_sections_of_an_article_stay_whatever_their_names(spark):
     once = "<body><article>One<section id=notice>Two</section></article>"
     texts = _page_texts(spark, [("a.example", page % (i, i)) for i in range(3)] + [("b.example", once)])
     assert texts == [f"Work\n\nTrees\n\nAid\n\nPart\n\n{i}" for i in range(3)] + ["One\n\nTwo"]
+
+
+def test_texts_of_the_template_are_not_part_of_an_article(spark):
+    """Made-up pages: a line on every page goes, also in a box that some lack; a passage that many articles quote stays."""
+    box, quote = "<div class=offer>Try our paper for a month</div>", "<p>As the saying goes.</p>"
+    story = "<article><p>Story %s.</p>%s%s<div>All rights reserved</div></article>"
+    pages = [("a.example", story % (i, quote * (i % 4 > 0), box * (i % 5 > 0))) for i in range(40)]
+    copies = [("b.example", "<article><p>One story.</p><p>Its end.</p></article>")] * 20
+    texts = _page_texts(spark, pages + copies)
+    assert texts == [f"Story {i}." + "\n\nAs the saying goes." * (i % 4 > 0) for i in range(40)] + ["One story.\n\nIts end."] * 20
