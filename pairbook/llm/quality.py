@@ -4,7 +4,8 @@ Text statistics are built-in expressions. Every labelled document falls into
 one cell of a small grid of thresholds, and the counts of good and bad
 documents per cell are all that learning sees, whatever the number of rows.
 Sequential covering then grows one conjunction of thresholds at a time on half
-of the labels, prunes it on the other half, and removes what it covers. The
+of the labels, prunes it on the other half, and removes what it covers. New
+thresholds are then set for what is left, until no more rules are found. The
 rules come out as one conditional expression that Spark evaluates in order.
 """
 
@@ -32,6 +33,12 @@ FEATURES = {
     "dup_lines": "double(n_dup_lines)",
 }
 QUANTILES = [0.02, 0.1, 0.5, 0.8, 0.9, 0.97]
+#: Quantiles of good and of bad rows, dense at both ends; those that set bad rows apart best become thresholds too.
+ENDS = [0.0, 0.0001, 0.0003, 0.001, 0.003, 0.01, 0.03, 0.1, 0.25]
+FINE = [*ENDS, 0.5, *(1 - q for q in reversed(ENDS))]
+BEST = 2  # such thresholds per feature and direction
+#: Bits of evidence on the pruning half, one for each halving of the odds that a rule found there is chance.
+EVIDENCE = 10
 
 
 def with_statistics(rows: DataFrame, text: str) -> DataFrame:
@@ -100,20 +107,61 @@ class Rule:
         return " and ".join(f"{f} {'>' if above else '<='} {t:g}" for f, above, t in self.tests)
 
 
+def _gain(bad: np.ndarray, good: np.ndarray, share: float) -> np.ndarray:
+    """Bits by which covered rows are more surely bad than at `share`, over all bad ones."""
+    return bad * (np.log2(np.maximum(bad, 1) / np.maximum(bad + good, 1)) - np.log2(share))
+
+
+def _pruning() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+
+
+def choose_thresholds(labelled: DataFrame, label: str) -> dict[str, list[float]]:
+    """Per feature `QUANTILES` of all rows, and the `BEST` of the `FINE` ones in either direction.
+
+    The latter are chosen by the half of the labels on which rules grow.
+    """
+    value = {name: F.expr(feature) for name, feature in FEATURES.items()}
+    at = lambda column, quantiles: F.percentile_approx(column, quantiles, 10_000)
+    of = lambda name, good: at(F.when(F.col(label).cast("int") == good, value[name]), FINE)
+    cuts = labelled.agg(
+        *(at(value[name], QUANTILES).alias(name) for name in FEATURES),
+        *(of(name, good).alias(f"{name}_{good}") for name in FEATURES for good in (0, 1)),
+    ).first()
+    fine = {name: sorted({*(cuts[f"{name}_0"] or []), *(cuts[f"{name}_1"] or [])}) for name in FEATURES}
+    below = lambda name: F.size(F.filter(F.lit(fine[name]), lambda cut: cut < value[name]))
+    passed = [F.struct(F.lit(name).alias("feature"), below(name).alias("bin")) for name in FEATURES if fine[name]]
+    if not passed:
+        return {name: [] for name in FEATURES}
+    each = labelled.where(~_pruning()).select(F.explode(F.array(*passed)).alias("at"), F.col(label).cast("int").alias("good"))
+    counts = {name: np.zeros((2, len(fine[name]) + 1), dtype=np.int64) for name in FEATURES}
+    for row in each.groupBy("at.feature", "at.bin", "good").count().collect():
+        counts[row["feature"]][row["good"], row["bin"]] = row["count"]
+    thresholds = {}
+    for name, (bad, good) in counts.items():
+        chosen = set(cuts[name] or [])
+        if bad.sum():
+            share = bad.sum() / (bad.sum() + good.sum())
+            up_to = bad.cumsum()[:-1], good.cumsum()[:-1]
+            for covered in (up_to, (bad.sum() - up_to[0], good.sum() - up_to[1])):
+                gains = _gain(*covered, share)
+                chosen |= {fine[name][i] for i in np.argsort(-gains, kind="stable")[:BEST] if gains[i] > 0}
+        thresholds[name] = sorted(chosen)
+    return thresholds
+
+
 def label_grid(labelled: DataFrame, label: str) -> tuple[dict[str, list[float]], np.ndarray]:
     """Thresholds per feature, and the counts of every occupied cell.
 
     A row of the array holds a cell's bin per feature, whether it belongs to
     the pruning half, its label and its count. There are at most
-    (quantiles + 1) ** features * 4 rows, however many documents are labelled.
+    (thresholds + 1) ** features * 4 rows, however many documents are labelled.
     """
-    cuts = labelled.agg(*(F.percentile_approx(F.expr(value), QUANTILES, 10_000).alias(name) for name, value in FEATURES.items())).first()
-    thresholds = {name: sorted(set(cuts[name] or [])) for name in FEATURES}
+    thresholds = choose_thresholds(labelled, label)
     bins = [
         sum(((F.expr(value) > cut).cast("int") for cut in thresholds[name]), F.lit(0)).alias(name) for name, value in FEATURES.items()
     ]
-    half = (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).cast("int").alias("pruning")
-    cells = labelled.select(*bins, half, F.col(label).cast("int").alias("good"))
+    cells = labelled.select(*bins, _pruning().cast("int").alias("pruning"), F.col(label).cast("int").alias("good"))
     counts = cells.groupBy(*FEATURES, "pruning", "good").count().collect()
     return thresholds, np.array([tuple(row) for row in counts], dtype=np.int64).reshape(-1, len(FEATURES) + 3)
 
@@ -122,11 +170,31 @@ def learn_rules(labelled: DataFrame, label: str, min_precision: float = 0.9, min
     """Rules for bad documents (`label` 0), in the order in which they were found.
 
     `labelled` has the columns of `STATISTICS`, ``doc_id`` and `label`; rows
-    without a label are ignored. A rule stays if at least `min_precision` of the
-    labelled documents that it covers are bad and it covers `min_covered` of
-    them. Without bad labels there are no rules.
+    without a label and those that fail the base checks are ignored. A rule
+    stays if at least `min_precision` of the labelled documents that it covers
+    are bad and it covers `min_covered` of them. Without bad labels there are
+    no rules.
+    """
+    left = labelled.where(F.col(label).isNotNull() & ~base_failed())
+    rules: list[Rule] = []
+    while True:
+        found, bad_left = _cover(*label_grid(left, label), min_precision, min_covered, bool(rules))
+        rules += found
+        if not found or not bad_left:
+            return rules
+        for rule in found:
+            left = left.where(~rule.condition())
+
+
+def _cover(
+    thresholds: dict[str, list[float]], cells: np.ndarray, min_precision: float, min_covered: int, doubtful: bool
+) -> tuple[list[Rule], int]:
+    """Rules over the cells, and the number of bad documents that they leave.
+
+    A candidate that fails is set aside: its bad documents start no other one.
+    From then on, or if `doubtful` from the start, what is left may be chance,
+    so a rule needs `EVIDENCE` from the pruning half as well.
     """
-    thresholds, cells = label_grid(labelled.where(F.col(label).isNotNull()), label)
     bins, pruning, good, count = cells[:, :-3], cells[:, -3] == 1, cells[:, -2] == 1, cells[:, -1]
     tests = {
         (name, above, cut): (bins[:, k] > i) == above
@@ -135,44 +203,52 @@ def learn_rules(labelled: DataFrame, label: str, min_precision: float = 0.9, min
         for above in (True, False)
     }
 
+    def meets(chosen: list) -> np.ndarray:
+        return np.logical_and.reduce([np.ones(len(cells), dtype=bool), *(tests[test] for test in chosen)])
+
     def covered(chosen: list, among: np.ndarray) -> tuple[int, int]:
         """Bad and good documents that meet all chosen tests."""
-        mask = among.copy()
-        for test in chosen:
-            mask &= tests[test]
+        mask = among & meets(chosen)
         return int(count[mask & ~good].sum()), int(count[mask & good].sum())
 
+    def holds(chosen: list) -> bool:
+        bad, fine = covered(chosen, left)
+        if bad < min_covered or bad < min_precision * (bad + fine):
+            return False
+        all_bad, all_fine = covered([], left & pruning)
+        bad, fine = covered(chosen, left & pruning)
+        sure = bad and bad >= min_precision * (bad + fine) and _gain(bad, fine, all_bad / (all_bad + all_fine)) >= EVIDENCE
+        return bool(sure) or not doubtful or not all_fine
+
     rules: list[Rule] = []
-    left = np.ones(len(cells), dtype=bool)
+    left, aside = np.ones(len(cells), dtype=bool), np.zeros(len(cells), dtype=bool)
     while True:
-        chosen: list = []
-        bad, fine = covered(chosen, left & ~pruning)
+        growing = left & ~pruning & ~aside
+        grown: list = []
+        bad, fine = covered(grown, growing)
         while fine and bad:
-            share = np.log2(bad / (bad + fine))
-            gains = {}
-            for test in tests:
-                b, g = covered([*chosen, test], left & ~pruning)
-                gains[test] = b * (np.log2(b / (b + g)) - share) if b else 0.0
+            share = bad / (bad + fine)
+            gains = {test: float(_gain(*covered([*grown, test], growing), share)) for test in tests}
             best = max(gains, key=gains.get, default=None)
             if best is None or gains[best] <= 1e-9:
                 break
-            chosen.append(best)
-            bad, fine = covered(chosen, left & ~pruning)
+            grown.append(best)
+            bad, fine = covered(grown, growing)
+        if not grown:
+            return rules, covered([], left)[0]
 
         def worth(length: int) -> float:
-            b, g = covered(chosen[:length], left & pruning)
+            b, g = covered(grown[:length], left & pruning)
             return (b - g) / (b + g) if b + g else -1.0
 
-        if chosen:
-            chosen = chosen[: max(range(1, len(chosen) + 1), key=lambda n: (worth(n), -n))]
-        bad, fine = covered(chosen, left)
-        if not chosen or bad < min_covered or bad < min_precision * (bad + fine):
-            return rules
-        rules.append(Rule(tuple(chosen)))
-        for_rule = np.ones(len(cells), dtype=bool)
-        for test in chosen:
-            for_rule &= tests[test]
-        left &= ~for_rule
+        pruned = grown[: max(range(1, len(grown) + 1), key=lambda n: (worth(n), -n))]
+        chosen = next((rule for rule in (pruned, grown) if holds(rule)), None)
+        if chosen is None:
+            aside |= meets(grown) & ~good
+            doubtful = True
+        else:
+            rules.append(Rule(tuple(chosen)))
+            left &= ~meets(chosen)
 
 
 def kept(rules: list[Rule]) -> Column:
@@ -190,7 +266,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, label: str = "quality")
     ``kept``, one row per input row. A null text has no words and fails.
     """
     rows = stored(with_statistics(docs.select("doc_id", "text"), "text").drop("text"), "text-statistics")
-    rules = learn_rules(rows.join(labels.select("doc_id", label), "doc_id"), label)
+    rules = learn_rules(stored(rows.join(labels.select("doc_id", label), "doc_id"), "labelled-statistics"), label)
     return rows.select("doc_id", *STATISTICS, base_failed().alias("base_failed"), kept(rules).alias("kept"))
 
 

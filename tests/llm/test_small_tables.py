@@ -222,3 +222,18 @@ def test_texts_of_the_template_are_not_part_of_an_article(spark):
     copies = [("b.example", "<article><p>One story.</p><p>Its end.</p></article>")] * 20
     texts = _page_texts(spark, pages + copies)
     assert texts == [f"Story {i}." + "\n\nAs the saying goes." * (i % 4 > 0) for i in range(40)] + ["One story.\n\nIts end."] * 20
+
+
+def test_rules_find_rare_junk_among_noise(spark):
+    """Made-up statistics: 1 % of rows have very long words, 1 % many symbols; other bad labels are chance."""
+    rng = np.random.default_rng(1)
+    rows = []
+    for i in range(6000):
+        words, length, symbols = int(rng.integers(50, 500)), rng.normal(5, 0.5), int(rng.integers(0, 20))
+        length, symbols = (length + 10 * (i % 100 == 7), symbols + 900 * (i % 100 == 8))
+        rows.append((i, words, int(words * length), symbols, 0, 0, int(i % 100 not in (7, 8) and rng.random() > 0.03)))
+    labelled = spark.createDataFrame(rows, ", ".join(f"{c} long" for c in ["doc_id", *quality.STATISTICS, "quality"]))
+    rules = quality.learn_rules(labelled, "quality")
+    dropped = {r.doc_id for r in labelled.where(~quality.kept(rules)).collect()}
+    junk = {i for i in range(6000) if i % 100 in (7, 8)}
+    assert junk <= dropped and len(dropped - junk) <= 12
