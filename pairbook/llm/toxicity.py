@@ -84,14 +84,14 @@ def _choose(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa
 
 
 def fit(labelled: DataFrame, max_grams: int = 20_000, min_texts: int = 5, sample: int = 3000, seed: int = 0) -> Model:
-    """Learn from rows with a ``text`` and a ``label`` of 0 or 1.
+    """Learn from rows with a ``doc_id``, a ``text`` and a ``label`` of 0 or 1.
 
     Uses the `max_grams` n-grams with the largest log-count ratios among those
     that `min_texts` texts have, and fits on about `sample` rows of each
-    label, chosen by a hash of their text. Without both labels every text gets
-    the same score, near 0 or 1.
+    label, chosen by a hash of id and text, so copies of a text are chosen one
+    by one. Without both labels every text gets the same score, near 0 or 1.
     """
-    labelled = labelled.select("text", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
+    labelled = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
     labelled = stored(labelled, "labelled-texts")
     sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
@@ -105,7 +105,7 @@ def fit(labelled: DataFrame, max_grams: int = 20_000, min_texts: int = 5, sample
     chosen = usual.orderBy(F.abs("ratio").desc(), "gram").limit(max_grams).collect()
     grams, ratios = np.array([r["gram"] for r in chosen], dtype=np.int64), np.array([r["ratio"] for r in chosen])
     share = F.when(F.col("label") == 1, sample / toxic).otherwise(sample / clean)
-    some = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share)
+    some = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < 1_000_000 * share)
     rows = some.mapInArrow(partial(_choose, grams=grams), "label int, grams binary").collect()
     labels = np.array([r["label"] for r in rows])
     if not 0 < labels.sum() < labels.size:

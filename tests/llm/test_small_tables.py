@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from pairbook.llm import exact_dedup, html_text, line_dedup, packing, quality, sharding, simhash
+from pairbook.llm import exact_dedup, html_text, line_dedup, packing, quality, sharding, simhash, toxicity
 from pairbook.llm.bpe import Decoder, Encoder, Vocabulary, encode_documents
 from pairbook.llm.components import connected_components
 from pairbook.llm.text import tokenizer_json
@@ -237,3 +237,13 @@ def test_rules_find_rare_junk_among_noise(spark):
     dropped = {r.doc_id for r in labelled.where(~quality.kept(rules)).collect()}
     junk = {i for i in range(6000) if i % 100 in (7, 8)}
     assert junk <= dropped and len(dropped - junk) <= 12
+
+
+def test_toxicity_sample_is_bounded_for_copies(spark, monkeypatch):
+    """Made-up labels: all toxic rows are copies of one text."""
+    labels = []
+    fitted = lambda rows, own, ratios, seed: (labels.extend(own.tolist()), (np.zeros(ratios.size), 0.0))[1]
+    monkeypatch.setattr(toxicity, "_logistic", fitted)
+    rows = [(i, f"{BASE} {i}" if i % 2 else "an insult", 1 - i % 2) for i in range(8000)]
+    toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"), sample=200)
+    assert 120 < sum(labels) < 280 and 120 < labels.count(0) < 280
