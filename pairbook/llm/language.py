@@ -164,13 +164,15 @@ def learn(docs: DataFrame, per_language: int = 1500) -> Model:
     Only documents with a ``lang`` that are not held out count. They and the
     places of their windows are chosen by hashes of their text, in parts small
     enough that Spark cuts each down before it shuffles: a frequent language
-    sends no more rows than a rare one.
+    sends no more rows than a rare one. Equal windows of a language count once,
+    so copies of a text don't take the place of others.
     """
     parts = -(-per_language // CUT_BEFORE_SHUFFLE)
     place = F.xxhash64("text")
     start = F.pmod(place, F.greatest(F.length("text") - LENGTH, F.lit(1))).cast("int") + 1
     known = docs.where(F.col("lang").isNotNull() & ~held_out() & (F.length("text") > 0))
     windows = known.select("lang", place.alias("place"), F.col("text").substr(start, F.lit(LENGTH)).alias("window"))
+    windows = windows.groupBy("lang", "window").agg(F.min("place").alias("place"))
     windows = windows.withColumn("part", F.pmod("place", F.lit(parts)))
     order = F.row_number().over(Window.partitionBy("lang", "part").orderBy("place", "window"))
     chosen = windows.withColumn("order", order).where(F.col("order") <= per_language // parts)

@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pairbook.llm import exact_dedup, html_text, line_dedup, packing, quality, sharding, simhash, toxicity
+from pairbook.llm import exact_dedup, html_text, language, line_dedup, packing, quality, sharding, simhash, toxicity
 from pairbook.llm.bpe import Decoder, Encoder, Vocabulary, encode_documents
 from pairbook.llm.components import connected_components
 from pairbook.llm.text import tokenizer_json
@@ -247,3 +248,14 @@ def test_toxicity_sample_is_bounded_for_copies(spark, monkeypatch):
     rows = [(i, f"{BASE} {i}" if i % 2 else "an insult", 1 - i % 2) for i in range(8000)]
     toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, label int"), sample=200)
     assert 120 < sum(labels) < 280 and 120 < labels.count(0) < 280
+
+
+def test_copies_fill_no_language_sample(spark, monkeypatch):
+    """Made-up texts: the one that is chosen first has many copies."""
+    seen = []
+    monkeypatch.setattr(language, "train", lambda windows, labels, languages: seen.extend(map(bytes, windows)))
+    docs = spark.range(200).selectExpr("id AS doc_id", "'en' AS lang", "concat('text number ', id) AS text")
+    first = docs.where(~language.held_out()).orderBy(F.xxhash64("text")).first().text
+    copies = spark.range(1000, 1100).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit(first).alias("text"))
+    language.learn(docs.unionByName(copies), per_language=20)
+    assert len(seen) == len(set(seen)) == 20
