@@ -9,12 +9,14 @@ from pairbook.llm import (
     exact_dedup,
     html_text,
     language,
+    lexical,
     line_dedup,
     packing,
     quality,
     sharding,
     simhash,
     toxicity,
+    vectors,
 )
 from pairbook.sources.tables import table
 
@@ -69,3 +71,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, by a model trained on the labelled ones."""
     docs = table(spark, folder, "documents")
     return toxicity.score_toxicity(docs, toxicity.learn(docs, table(spark, folder, "labels")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest neighbours of every twentieth vector."""
+    rows = table(spark, folder, "embeddings")
+    return vectors.nearest(rows.where("vec_id % 20 = 0"), rows, 20)
