@@ -1,14 +1,15 @@
 """Input cleaning every matching run applies before it ranks anything.
 
 * Exact repeated rows (a redelivered file, a retried write) count once.
-  The grouping aggregates map-side first, so even a row repeated a billion
-  times leaves each task as one row before the shuffle.
   A row found both in the book and in the batch is one order, the resting
   book order.
 * An order id that occurs in two different rows of one book plus batch is
   ambiguous: the matcher closes orders by id, so every row of such an id is
-  left out. After repeats are gone each row is one version, so a plain
-  count per id finds them; it combines map-side too.
+  left out.
+
+One aggregation per id does both: all rows of an id are equal exactly if the
+smallest and the largest are. It combines map-side first, so even a row repeated
+a billion times leaves each task as one row before the shuffle.
 """
 
 from __future__ import annotations
@@ -56,33 +57,25 @@ def conflicting_ids(distinct: DataFrame, keys: Sequence[str] = ("pair",)) -> Dat
     )
 
 
-def _with_conflicts(distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`distinct` with ``_in_book`` of its id's conflict record, null when there is none.
-
-    The conflict records aggregate the same deduplicated rows with the same
-    columns, so both sides of this join read one shuffle of the input.
-    """
-    keys = list(keys)
-    conflicts = conflicting_ids(distinct, keys)
-    right = conflicts.select(*[F.col(k).alias("_c_" + k) for k in [*keys, "order_id"]], "_in_book")
-    cond = [F.col(k).eqNullSafe(F.col("_c_" + k)) for k in [*keys, "order_id"]]
-    return distinct.join(right, cond, "left")
-
-
-def without_conflicts(distinct: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
-    """Distinct rows whose id is unambiguous within its book and batch."""
-    joined = _with_conflicts(distinct, keys)
-    return joined.where(F.col("_in_book").isNull()).select(*distinct.columns)
+def unambiguous_orders(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
+    """Exact repeats once, the book copy first; ids with different rows left out."""
+    group = [*keys, "order_id"]
+    fields = [c for c in ORDER_FIELDS if c != "order_id"]
+    extra = [c for c in tagged.columns if c not in group and c not in fields]
+    row = F.struct(*fields)
+    ids = tagged.groupBy(*group).agg(F.min(row).alias("_low"), F.max(row).alias("_high"), *[F.max(c).alias(c) for c in extra])
+    return ids.where(F.col("_low") == F.col("_high")).select("*", "_low.*").select(*tagged.columns)
 
 
 def only_conflicts(distinct: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
     """Distinct rows left out because their id is ambiguous."""
-    joined = _with_conflicts(distinct, keys)
-    return joined.where(F.col("_in_book").isNotNull()).select(*distinct.columns)
+    conflicts = conflicting_ids(distinct, keys).select(*[F.col(k).alias("_c_" + k) for k in [*keys, "order_id"]])
+    same = [F.col(k).eqNullSafe(F.col("_c_" + k)) for k in [*keys, "order_id"]]
+    return distinct.join(conflicts, same, "left_semi")
 
 
 def clean_orders(
     book: DataFrame, batch: DataFrame, keys: Sequence[str] = ("pair",), carry: Sequence[str] = ()
 ) -> DataFrame:
     """Book and batch rows ready to match: repeats once, ambiguous ids out."""
-    return without_conflicts(distinct_orders(tag_book_and_batch(book, batch, keys, carry), keys), keys)
+    return unambiguous_orders(tag_book_and_batch(book, batch, keys, carry), keys)

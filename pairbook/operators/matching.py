@@ -38,7 +38,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +57,7 @@ from pairbook.operators.cleaning import (
     distinct_orders,
     only_conflicts,
     tag_book_and_batch,
-    without_conflicts,
+    unambiguous_orders,
 )
 from pairbook.operators.ranking import rank_in_queues, rank_in_windows
 from pairbook.schema import ORDER_FIELDS, TRADE_FIELDS
@@ -72,6 +72,7 @@ HOUR_MS = 3_600_000
 
 _P1 = "_p1"  # paired in phase 1
 _Q2 = "_q2"  # queued for phase 2
+_ALONE = "_alone"  # set where an order can match no other; spreads such orders over all tasks
 
 
 def phase1_order(price_ties: str = "latest") -> list:
@@ -96,6 +97,11 @@ def time_order() -> list:
     return [F.col("order_time").asc_nulls_first(), *id_order()]
 
 
+def max_queue_rows(spark: SparkSession) -> int:
+    """The most rows of one quantity that one task may sort."""
+    return int(spark.conf.get(MAX_QUEUE_ROWS_CONF, str(DEFAULT_MAX_QUEUE_ROWS)))
+
+
 def hot_quantities(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> list | None:
     """(book keys, quantity) groups of the raw rows that one task should not sort.
 
@@ -106,7 +112,7 @@ def hot_quantities(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> list |
     group is ranked the skew-safe way. Counting combines map-side.
     """
     conf = tagged.sparkSession.conf
-    bound = int(conf.get(MAX_QUEUE_ROWS_CONF, str(DEFAULT_MAX_QUEUE_ROWS)))
+    bound = max_queue_rows(tagged.sparkSession)
     cap = int(conf.get(MAX_HOT_CONF, str(DEFAULT_MAX_HOT)))
     sizes = tagged.where(F.col("quantity").isNotNull()).groupBy(*keys, "quantity").agg(F.count(F.lit(1)).alias("n"))
     hot = sizes.where(F.col("n") > bound).select(*keys, "quantity").limit(cap + 1).collect()
@@ -146,10 +152,13 @@ def classify_orders(
     can_match = matchable()
     for k in keys:
         can_match = can_match & F.col(k).isNotNull()
-    rows = x.where(can_match)
+    group = [*keys, "quantity"]
     if strategy == "window":
-        # Every later window and grouping is keyed by a superset of these.
-        rows = rows.repartition(*keys, "quantity")
+        # All orders pass through one shuffle: every later window and grouping is keyed by a superset of these.
+        group.append(_ALONE)
+        rows = x.withColumn(_ALONE, F.when(~can_match, F.xxhash64("order_id"))).repartition(*group)
+    else:
+        rows = x.where(can_match)
 
     def rank(df: DataFrame, group: list, queue_key: str, order: list, cut: Column, **out: str) -> DataFrame:
         if strategy == "window":
@@ -158,25 +167,28 @@ def classify_orders(
 
     r1 = rank(
         rows,
-        [*keys, "quantity", "book_side"],
+        [*group, "book_side"],
         "is_book",
         phase1_order(price_ties),
         phase1_cut(price_ties),
         rank_col="rno1",
         limit_col="_lim1",
     )
-    r1 = r1.withColumn(_P1, F.col("rno1") <= F.col("_lim1")).withColumn(_Q2, ~F.col("is_book") & ~F.col(_P1))
+    r1 = r1.withColumn(_P1, can_match & (F.col("rno1") <= F.col("_lim1"))).withColumn(_Q2, ~F.col("is_book") & ~F.col(_P1))
     r2 = rank(
         r1.drop("_lim1"),
-        [*keys, "quantity", _Q2],
+        [*group, _Q2],
         "order_type",
         time_order(),
         _hour_cut(F.lit(False)),
         rank_col="rno2",
         limit_col="_lim2",
     )
-    phase = F.when(F.col(_P1), 1).when(F.col(_Q2) & (F.col("rno2") <= F.col("_lim2")), 2)
-    ranked = r2.select(*x.columns, "rno1", F.when(F.col(_Q2), F.col("rno2")).alias("rno2"), phase.alias("phase"))
+    phase = F.when(F.col(_P1), 1).when(can_match & F.col(_Q2) & (F.col("rno2") <= F.col("_lim2")), 2)
+    places = [F.when(can_match, F.col("rno1")).alias("rno1"), F.when(can_match & F.col(_Q2), F.col("rno2")).alias("rno2")]
+    ranked = r2.select(*rows.columns, *places, phase.alias("phase"))
+    if strategy == "window":
+        return ranked
     nothing = F.lit(None).cast("int")
     return ranked.unionByName(x.where(~can_match).withColumns({c: nothing for c in ("rno1", "rno2", "phase")}))
 
@@ -199,7 +211,8 @@ def couples(classified: DataFrame, keys: Sequence[str] = ("pair",), carry: Seque
     queue = F.when(F.col("phase") == 1, F.col("book_side"))
     role_a = F.when(F.col("phase") == 1, F.col("is_book")).otherwise(is_buy())
     leg = F.struct(*[F.col(c) for c in fields])
-    g = m.groupBy(*keys, "quantity", "phase", queue.alias("queue"), slot.alias("slot")).agg(
+    alone = [_ALONE] if _ALONE in m.columns else []  # part of what the rows are partitioned by
+    g = m.groupBy(*keys, "quantity", *alone, "phase", queue.alias("queue"), slot.alias("slot")).agg(
         F.max(F.when(role_a, leg)).alias("a"), F.max(F.when(~role_a, leg)).alias("b")
     )
     match_id, first_id = trade_roles("a.order_id", "a.order_time", "b.order_id", "b.order_time")
@@ -255,7 +268,8 @@ class Matching:
 
     `book` and `batch` hold the book key columns and the six order fields;
     `batch` may carry more columns (such as ``file_id``), named in `carry`.
-    With ``strategy="auto"``, building them first counts the orders per quantity.
+    With ``strategy="auto"``, building them first counts the orders per quantity,
+    unless `max_rows` says that book and batch together are too few for a hot one.
     """
 
     book: DataFrame
@@ -264,6 +278,7 @@ class Matching:
     price_ties: str = "latest"
     carry: tuple = ()
     strategy: str = "auto"
+    max_rows: int | None = None
 
     def __post_init__(self):
         if self.price_ties not in PRICE_TIES:
@@ -282,6 +297,8 @@ class Matching:
             return []
         if self.strategy == "range":
             return None
+        if self.max_rows is not None and self.max_rows <= max_queue_rows(self.book.sparkSession):
+            return []
         return hot_quantities(self.tagged, self.keys)
 
     @cached_property
@@ -296,7 +313,7 @@ class Matching:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return without_conflicts(self.distinct, self.keys)
+        return unambiguous_orders(self.tagged, self.keys)
 
     @cached_property
     def dropped(self) -> DataFrame:
@@ -332,7 +349,7 @@ class Matching:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, self.parts)
+        return reduce(DataFrame.unionByName, [part.drop(_ALONE) for part in self.parts])
 
     @cached_property
     def couples(self) -> DataFrame:

@@ -5,6 +5,8 @@ import io
 import os
 import re
 
+import pytest
+
 from pairbook.plans import batch
 
 
@@ -21,7 +23,7 @@ def test_window_plan_ranks_on_one_exchange(spark, data_dir):
     plan = _plan(m.trades)
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEval" not in plan
     partitionings = re.findall(r"Arguments: (hashpartitioning|rangepartitioning)\(([^)]*)\)", plan)
-    by_quantity = [p for p in partitionings if re.fullmatch(r"pair#\d+, quantity#\d+, \d+", p[1])]
+    by_quantity = [p for p in partitionings if re.fullmatch(r"pair#\d+, quantity#\d+, _alone#\d+L, \d+", p[1])]
     assert len(by_quantity) == 1
     # Nothing above the (pair, quantity) exchange shuffles again: windows and
     # the grouping of couples all reuse it.
@@ -35,3 +37,18 @@ def test_pushdown_reaches_the_scans(spark, data_dir):
     plan = _plan(batch.match_orders(spark, os.path.join(data_dir, "sf0.001")))
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,typed)" in plan
     assert "ReadSchema: struct<file_id:bigint,pair:string,kind:string>" in plan
+
+
+@pytest.mark.parametrize("job", [batch.match_orders, batch.next_book])
+def test_each_table_is_scanned_once(spark, data_dir, job):
+    plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
+    scans = re.findall(r"Location: InMemoryFileIndex \[.*/(\w+)\.parquet\]", plan)
+    assert sorted(scans) == ["book_orders", "fx_orders", "order_files"]
+    assert plan.split("\n\n")[0].count("Join") == 1  # orders with their files
+
+
+def test_audit_counts_the_trades(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    trades = {r.pair: r["count"] for r in batch.match_orders(spark, folder).groupBy("pair").count().collect()}
+    for row in batch.conservation_audit(spark, folder).collect():
+        assert row.balanced and row.trades == trades.get(row.pair, 0)
