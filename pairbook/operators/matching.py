@@ -102,24 +102,24 @@ def max_queue_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_QUEUE_ROWS_CONF, str(DEFAULT_MAX_QUEUE_ROWS)))
 
 
-def hot_quantities(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> list | None:
+def hot_quantities(tagged: DataFrame, keys: Sequence[str] = ("pair",), bound: int | None = None) -> list | None:
     """(book keys, quantity) groups of the raw rows that one task should not sort.
 
-    A group is hot above ``spark.pairbook.matching.maxQueueRowsPerTask`` rows
+    A group is hot above `bound`, by default ``spark.pairbook.matching.maxQueueRowsPerTask``, rows
     (repeats included, so an upper bound on any of its queues). Their number
     is at most rows / bound; if it exceeds
     ``spark.pairbook.matching.maxHotQuantities`` the result is None and every
     group is ranked the skew-safe way. Counting combines map-side.
     """
     conf = tagged.sparkSession.conf
-    bound = max_queue_rows(tagged.sparkSession)
+    bound = bound or max_queue_rows(tagged.sparkSession)
     cap = int(conf.get(MAX_HOT_CONF, str(DEFAULT_MAX_HOT)))
     sizes = tagged.where(F.col("quantity").isNotNull()).groupBy(*keys, "quantity").agg(F.count(F.lit(1)).alias("n"))
     hot = sizes.where(F.col("n") > bound).select(*keys, "quantity").limit(cap + 1).collect()
     return None if len(hot) > cap else hot
 
 
-def _hour_cut(backwards: Column) -> Column:
+def hour_cut(backwards: Column) -> Column:
     """The order's hour, counted down where `backwards`; no time comes first, or last where backwards."""
     hour = F.floor(F.col("order_time") / HOUR_MS)
     missing = F.when(F.col("order_time").isNotNull(), 0).when(backwards, 1).otherwise(-1)
@@ -132,7 +132,7 @@ def phase1_cut(price_ties: str = "latest") -> Column:
     missing = F.when(F.col("is_book") | price.isNotNull(), 0).when(is_buy(), 1).otherwise(-1)
     level = F.when(batch, F.when(is_buy(), F.bitwise_not(price)).otherwise(price))
     backwards = batch if price_ties == "latest" else F.lit(False)
-    return F.struct(missing, F.coalesce(level, F.lit(0)), _hour_cut(backwards))
+    return F.struct(missing, F.coalesce(level, F.lit(0)), hour_cut(backwards))
 
 
 def classify_orders(
@@ -180,7 +180,7 @@ def classify_orders(
         [*group, _Q2],
         "order_type",
         time_order(),
-        _hour_cut(F.lit(False)),
+        hour_cut(F.lit(False)),
         rank_col="rno2",
         limit_col="_lim2",
     )

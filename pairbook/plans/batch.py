@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairbook.functions import is_buy, is_exact_side, side_is
+from pairbook.operators import arrival
 from pairbook.operators.matching import Matching
 from pairbook.schema import BUY, ORDER_FIELDS, SELL, TRADE_FIELDS
 from pairbook.sources import tables
@@ -66,6 +67,11 @@ def trade_record(spark: SparkSession, folder: str) -> DataFrame:
     return matching(spark, folder).trades.select(*TRADE_FIELDS)
 
 
+def match_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade if each order takes the best-priced open order the moment it arrives."""
+    return arrival.match_on_arrival(tables.book_orders(spark, folder), tables.typed_batches(spark, folder), KEYS)
+
+
 # -- queues -----------------------------------------------------------------
 
 
