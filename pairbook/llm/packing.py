@@ -19,16 +19,17 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from pairbook.llm.text import cut_at_spaces, small_batches, tokenizer_json
+from pairbook.llm.text import LONE_SPACE, small_batches, tokenizer_json
 
 END_OF_DOCUMENT = 0
 UNCUT = 32  # pieces up to this length are never cut further
 SLACK = 64  # a class may leave 1/64 of a sequence empty
-CACHED_PARTS = 300_000  # remembered by a worker; frequent ones come early
-LONGEST_CACHED = 40
+CACHED_TOKENS = 3_000_000  # of the parts that a worker remembers
+TEXTS = 2048  # tokenized at a time
 PLACES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 )
@@ -48,7 +49,11 @@ def cut_lengths(tokens: int, capacity: int) -> list[int]:
 
 
 class TokenCache:
-    """Token ids of texts as little-endian 32-bit integers, remembering parts between spaces."""
+    """Token ids of texts as little-endian 32-bit integers, remembering parts between spaces.
+
+    A part is kept with the space before it; a text's first part, which has none,
+    is kept under a name that starts with a space, as no other part does.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -57,32 +62,80 @@ class TokenCache:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.parts: dict[str, bytes] = {}
         size = self.tokenizer.get_vocab_size()
         # U+0120 stands for the space in a byte-level vocabulary.
         self.with_space = np.array([self.tokenizer.id_to_token(i).startswith("\u0120") for i in range(size)])
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
-
-    def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
-        """Ids of parts without spaces, encoded as one text: a token with a space starts each."""
-        ids = self._encode(["".join([" " + part for part in parts])])[0]
-        starts = 4 * np.flatnonzero(self.with_space[np.frombuffer(ids, dtype="<u4")])
-        ends = [*starts[1:].tolist(), len(ids)][: len(parts)]
-        return {part: ids[a:b] for part, a, b in zip(parts, starts.tolist(), ends, strict=True)}
-
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        parts = [cut_at_spaces(text, self.parts) for text in texts]
-        new = list({part for first, *rest in parts for part in rest if part not in self.parts})
-        ids = self._encode_parts([part for part in new if " " not in part])
-        others = [part for part in new if " " in part]
-        ids |= zip(others, self._encode([" " + part for part in others]), strict=True)
-        if len(self.parts) < CACHED_PARTS:
-            self.parts |= {part: own for part, own in ids.items() if len(part) <= LONGEST_CACHED}
-        for first, own in zip(self._encode([p[0] for p in parts]), parts, strict=True):
-            yield first + b"".join([self.parts[p] if p in self.parts else ids[p] for p in own[1:]])
+        self.places: dict[str, int] = {}
+        self.known, self.starts = np.zeros(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _add(self, names: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.places |= zip(names, range(len(self.places), len(self.places) + len(names)), strict=True)
+        self.known = np.concatenate([self.known, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+
+    def _numbers(self, names: list[str]) -> np.ndarray:
+        """The place of each part in memory; unknown ones are encoded first."""
+        new = [name for name in dict.fromkeys(names) if name not in self.places]
+        simple = [name for name in new if " " not in name]
+        if simple:  # encoded as one text: a token with a space starts each
+            ids = np.array(self._encode([" " + " ".join(simple)])[0], dtype="<u4")
+            starts = np.flatnonzero(self.with_space[ids])
+            self._add(simple, ids, np.diff(starts, append=ids.size))
+        others = [name for name in new if " " in name]
+        if others:
+            texts = [name[1:] if name[0] == " " else " " + name for name in others]
+            encoded = self._encode(texts)
+            self._add(others, np.array([i for ids in encoded for i in ids], dtype="<u4"), np.array([len(ids) for ids in encoded]))
+        return np.array([self.places[name] for name in names], dtype=np.int64)
+
+    def _joined(self, numbers: np.ndarray, starts: np.ndarray) -> Iterator[bytes]:
+        """Ids of texts whose parts begin at `starts`."""
+        lengths = self.starts[numbers + 1] - self.starts[numbers]
+        ends = np.cumsum(lengths)
+        ids = self.known[np.repeat(self.starts[numbers] - ends + lengths, lengths) + np.arange(ends[-1])]
+        cuts = (ends - lengths)[starts].tolist()
+        for a, b in zip(cuts, [*cuts[1:], ids.size], strict=True):
+            yield ids[a:b].tobytes()
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        before = self.known, self.starts
+        result = self._ids(texts)
+        if self.known.size > CACHED_TOKENS:  # frequent parts come early, so the later ones are forgotten
+            self.known, self.starts = before
+            while len(self.places) >= self.starts.size:
+                self.places.popitem()
+        return result
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        parts = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        words, starts = parts.values.dictionary_encode(), parts.offsets.to_numpy()[:-1]
+        names, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        # A space beside other white space starts no token of its own; texts with such spaces are cut with more care.
+        uneven = pc.not_equal(words.dictionary, pc.utf8_trim_whitespace(words.dictionary))
+        beside = pc.or_(pc.equal(words.dictionary, ""), uneven).to_numpy(zero_copy_only=False)
+        careful = np.logical_or.reduceat(beside[which], starts)
+        result: list[bytes] = [b""] * len(texts)
+        if not careful.all():
+            numbers = np.zeros(len(names), dtype=np.int64)
+            numbers[~beside] = self._numbers([name for name, b in zip(names, beside.tolist(), strict=True) if not b])
+            numbers = numbers[which]
+            easy = np.flatnonzero(~careful)
+            numbers[starts[easy]] = self._numbers([" " + names[which[start]] for start in starts[easy]])
+            sizes = np.diff(starts, append=which.size)
+            numbers = numbers[np.repeat(~careful, sizes)]
+            for text, own in zip(easy.tolist(), self._joined(numbers, np.cumsum(sizes[easy]) - sizes[easy]), strict=True):
+                result[text] = own
+        hard = np.flatnonzero(careful).tolist()
+        if hard:
+            cut = [LONE_SPACE.split(texts[text]) for text in hard]
+            numbers = self._numbers([part if k else " " + part for own in cut for k, part in enumerate(own)])
+            sizes = np.array([len(own) for own in cut])
+            for text, own in zip(hard, self._joined(numbers, np.cumsum(sizes) - sizes), strict=True):
+                result[text] = own
+        return result
 
 
 @lru_cache(maxsize=1)
@@ -127,7 +180,7 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, with
         done.clear()
         return pa.record_batch(arrays, [field.split()[0] for field in PLACES.split(", ")])
 
-    for batch in small_batches(batches, 128):
+    for batch in small_batches(batches, TEXTS):
         texts = [text or "" for text in batch.column("text").to_pylist()]
         for doc_id, ids in zip(batch.column("doc_id").to_pylist(), cache.ids(texts), strict=True):
             ids = memoryview(ids + end)
