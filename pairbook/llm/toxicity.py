@@ -3,8 +3,8 @@
 Whether a text has an n-gram counts, not how often. Each n-gram's log-count
 ratio says how much more often toxic labelled texts have it than others; a
 logistic model is then fitted on the presence of n-grams scaled by their
-ratios. Ratios come from all labelled texts by one distributed count over
-hashed n-grams; the model is fitted on a bounded sample of them.
+ratios. Ratios come from a distributed count over the hashed n-grams of a bounded
+number of labelled texts, and the model is fitted on a part of these.
 """
 
 from __future__ import annotations
@@ -18,12 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairbook.llm.labelled import labelled_texts
 from pairbook.llm.storage import stored
 from pairbook.llm.text import small_batches
 
 SIZES = (4, 5, 6)  # characters of an n-gram
 BITS = 20  # n-grams are hashed to this many bits
 MIX = np.uint32(0x9E3779B1)
+COUNTED_TEXTS = 10_000  # about so many labelled texts of either label are learned from
+COUNTING_TASKS = 8  # each sends a row for every n-gram that it has seen
 
 
 def ngrams(text: str | None) -> np.ndarray:
@@ -83,20 +86,25 @@ def _choose(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa
         yield pa.record_batch([batch.column("label"), pa.array(chosen, pa.binary())], ["label", "grams"])
 
 
-def fit(labelled: DataFrame, max_grams: int = 20_000, min_texts: int = 5, sample: int = 3000, seed: int = 0) -> Model:
+def fit(
+    labelled: DataFrame, max_grams: int = 20_000, min_texts: int = 5, sample: int = 3000, seed: int = 0, odds: float | None = None
+) -> Model:
     """Learn from rows with a ``doc_id``, a ``text`` and a ``label`` of 0 or 1.
 
     Uses the `max_grams` n-grams with the largest log-count ratios among those
     that `min_texts` texts have, and fits on about `sample` rows of each
     label, chosen by a hash of id and text, so copies of a text are chosen one
-    by one. Without both labels every text gets the same score, near 0 or 1.
+    by one. `odds` says how many toxic texts there are for a clean one, if not as
+    many as in `labelled`. Without both labels every text gets the same score, near
+    0 or 1.
     """
     labelled = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
-    labelled = stored(labelled, "labelled-texts")
+    labelled = stored(labelled.repartition(COUNTING_TASKS, F.xxhash64("doc_id", "text")), "labelled-texts")
     sizes = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
         return Model(np.zeros(0, dtype=np.int64), np.zeros(0), 30.0 if toxic else -30.0)
+    odds = odds or toxic / clean
     counts = labelled.mapInArrow(_count, "gram long, clean long, toxic long").groupBy("gram").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     )
@@ -109,10 +117,10 @@ def fit(labelled: DataFrame, max_grams: int = 20_000, min_texts: int = 5, sample
     rows = some.mapInArrow(partial(_choose, grams=grams), "label int, grams binary").collect()
     labels = np.array([r["label"] for r in rows])
     if not 0 < labels.sum() < labels.size:
-        return Model(grams, np.zeros(grams.size), float(np.log(toxic / clean)))
+        return Model(grams, np.zeros(grams.size), float(np.log(odds)))
     weights, bias = _logistic([np.frombuffer(r["grams"], dtype=np.int32) for r in rows], labels, ratios, seed)
     # The sample has a larger share of toxic texts than the corpus; the bias makes up for it.
-    return Model(grams, weights, bias + float(np.log(toxic / clean * (labels.size - labels.sum()) / labels.sum())))
+    return Model(grams, weights, bias + float(np.log(odds * (labels.size - labels.sum()) / labels.sum())))
 
 
 def _logistic(
@@ -148,10 +156,10 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Model:
-    """A model from the labelled documents that are not held out."""
-    known = docs.select("doc_id", "text").where(~held_out())
-    return fit(known.join(labels.select("doc_id", F.col(label).alias("label")), "doc_id"))
+def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = COUNTED_TEXTS) -> Model:
+    """A model from about `most` labelled documents of either label, none of them held out."""
+    texts, sizes = labelled_texts(docs, labels.where(~held_out()), label, most)
+    return fit(texts.withColumnRenamed(label, "label"), odds=sizes[1] / sizes[0] if sizes[0] else None)
 
 
 def score_toxicity(docs: DataFrame, model: Model, threshold: float = 0.7) -> DataFrame:
