@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairbook.llm.labelled import labelled_texts
 from pairbook.llm.storage import stored
 
 SYMBOLS = "[#*$%&|<>]+"
@@ -39,6 +40,7 @@ FINE = [*ENDS, 0.5, *(1 - q for q in reversed(ENDS))]
 BEST = 2  # such thresholds per feature and direction
 #: Bits of evidence on the pruning half, one for each halving of the odds that a rule found there is chance.
 EVIDENCE = 10
+LABELLED_TEXTS = 50_000
 
 
 def with_statistics(rows: DataFrame, text: str) -> DataFrame:
@@ -270,13 +272,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame, label: str = "quality")
     return rows.select("doc_id", *STATISTICS, base_failed().alias("base_failed"), kept(rules).alias("kept"))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
+def keep_good_documents(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = LABELLED_TEXTS) -> DataFrame:
     """The rows of `docs` that pass, with all their columns.
 
-    Rules are learned from the labelled rows alone and then applied while the
-    documents are read, so texts are not shuffled.
+    Rules are learned from about `most` documents of either label and then
+    applied while the documents are read, so texts are not shuffled.
     """
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", label), "doc_id")
+    known, _ = labelled_texts(docs, labels, label, most)
     rules = learn_rules(stored(with_statistics(known, "text").drop("text"), "labelled-statistics"), label)
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), F.col("text").alias("_text"))
     # Row numbers keep the filter behind the statistics; pushed below them, it would repeat their expressions many times.
