@@ -22,6 +22,7 @@ from pairbook.llm.storage import stored
 SHARD_ROWS = 10_000  # about so many different vectors in a shard
 BLOCK_ROWS = 100_000  # about so many queries that meet a shard in one task
 WIDTH = 160  # nodes that a search keeps; more find more of the true neighbours
+TASKS = 3  # partitions for each shard, so that few of them share one
 NODES = "shard int, node int, vec_id array<long>, embedding array<double>, neighbours array<int>"
 FOUND = "query_id long, vec_id long, score double"
 
@@ -67,9 +68,11 @@ def build_index(rows: DataFrame, top: int = 20, shard_rows: int = SHARD_ROWS) ->
     different = stored(few.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("vec_id")), "vectors")
     count, length = different.agg(F.count(F.lit(1)), F.mode(F.size("embedding"))).first()
     place = F.xxhash64("embedding")
-    shard = F.pmod(F.xxhash64("embedding", F.lit(1)), F.lit(-(-count // shard_rows) or 1)).cast("int")
+    shards = -(-count // shard_rows) or 1
+    shard = F.pmod(F.xxhash64("embedding", F.lit(1)), F.lit(shards)).cast("int")
     dealt = different.where(F.size("embedding") == F.lit(length)).select(shard.alias("shard"), place.alias("place"), "vec_id", "embedding")
-    return stored(dealt.groupBy("shard").applyInArrow(_build, NODES), "vector-index")
+    # A given number of partitions stays: shards are small but take long, so each should have a task.
+    return stored(dealt.repartition(TASKS * shards, "shard").groupBy("shard").applyInArrow(_build, NODES), "vector-index")
 
 
 def load_graph(rows: pa.Table) -> tuple[SmallWorld, np.ndarray]:
@@ -123,7 +126,8 @@ def search_index(index: DataFrame, queries: DataFrame, top: int = 20, width: int
     queries = queries.select("*", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block")).select("*", every(shards or 0).alias("shard"))
     nodes = index.select("*", every(blocks - 1).alias("block"))
     search = partial(_search, top=top, width=width)
-    return nodes.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInArrow(search, FOUND)
+    groups = (side.repartition(TASKS * blocks * ((shards or 0) + 1), "shard", "block").groupBy("shard", "block") for side in (nodes, queries))
+    return next(groups).cogroup(next(groups)).applyInArrow(search, FOUND)
 
 
 def nearest(queries: DataFrame, rows: DataFrame, top: int = 20, width: int = WIDTH, shard_rows: int = SHARD_ROWS) -> DataFrame:
