@@ -28,8 +28,8 @@ from pairbook.llm.text import LONE_SPACE, small_batches, tokenizer_json
 END_OF_DOCUMENT = 0
 UNCUT = 32  # pieces up to this length are never cut further
 SLACK = 64  # a class may leave 1/64 of a sequence empty
-CACHED_TOKENS = 3_000_000  # of the parts that a worker remembers
-TEXTS = 2048  # tokenized at a time
+CACHED_TOKENS = 2_000_000  # of the parts that a worker remembers
+TEXTS = 1024  # tokenized at a time
 PLACES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 )
