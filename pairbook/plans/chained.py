@@ -71,11 +71,11 @@ def book_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every processed typed batch, as read, partitioned by run."""
-    store = replay_into(spark, folder, new_store(spark, "replay"))
-    done = store.log().select("run_id")
-    archived = store.read("batches").join(done, "run_id", "left_semi")
-    return archived.select("run_id", "pair", *ORDER_FIELDS)
+    """Every landed typed batch, as read, archived in a partition of its run."""
+    store = new_store(spark, "orders")
+    orders = tables.typed_batches(spark, folder).withColumnRenamed("file_id", "run_id")
+    store.write_runs("batches", orders)
+    return store.read("batches").select("run_id", "pair", *ORDER_FIELDS)
 
 
 def trades_csv_sink(spark: SparkSession, folder: str) -> DataFrame:

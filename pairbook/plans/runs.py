@@ -32,6 +32,10 @@ class ConflictingOrderIds(ValueError):
     """A run's book plus batch holds one order id in two different rows."""
 
 
+class LateFile(ValueError):
+    """A file belongs before a run that its pair has already stored."""
+
+
 def schedule(files: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Number each pair's files from 1 by arrival: (``arrived_at``, ``file_id``).
 
@@ -58,6 +62,7 @@ def _match_step(
     label: int = 0,
     rejects: dict | None = None,
     keep_conflicts: bool = False,
+    max_rows: int | None = None,
 ) -> list:
     """Match one step, store trades and next books, then the log rows.
 
@@ -71,7 +76,7 @@ def _match_step(
     only = int(step[0][1]) if len(step) == 1 else None
     # A row both on the book and in the batch is the book's order, so new rows bring no first run of their own.
     incoming = batch.select("pair", *ORDER_FIELDS, F.lit(None).cast("int").alias("entered_seq"))
-    m = Matching(book, incoming, KEYS, price_ties, carry=("entered_seq",)).persist()
+    m = Matching(book, incoming, KEYS, price_ties, carry=("entered_seq",), max_rows=max_rows).persist()
     classified = m.classified
 
     def of_run(rows: DataFrame, *entered: str) -> DataFrame:
@@ -143,21 +148,30 @@ def replay(
     landed files continues from the books stored before; a run that did not
     log is redone from its start. `max_steps` bounds the run numbers done in
     this call; `on_step(run_seq, stage)` is called after each stored step;
-    `keep_conflicts` also stores the orders that each run left out.
+    `keep_conflicts` also stores the orders that each run left out. A file that
+    belongs before a run already logged would change that run's book, so it raises
+    :class:`LateFile` before anything is stored.
 
     The schedule and the log are file-level metadata (one row per landed
     file) and are read to the driver to plan the steps; orders never are.
     """
     schedule = runs.select("pair", "run_id", "run_seq", "orders").collect()
-    logged = {r.run_id: r.book_out for r in store.log().select("run_id", "book_out").collect()}
+    known = logged_runs(store)
+    logged = {run_id: book_out for run_id, (_, _, book_out) in known.items()}
     todo = [r for r in schedule if r.run_id not in logged]
     if not todo:
         return
+    last: dict = {}
+    for pair, run_seq, _ in known.values():
+        last[pair] = max(run_seq, last.get(pair, 0))
+    late = sorted(r.run_id for r in todo if r.run_seq <= last.get(r.pair, 0))
+    if late:
+        raise LateFile(f"files {late[:10]} belong before runs that are already stored; redo these in a new store")
     if not logged:
         store.write_opening(opening.dropDuplicates(["pair", *ORDER_FIELDS]))
     # Stage the batches to run, partitioned by run, so each step reads only its own files.
     waiting = spark.createDataFrame([(r.run_id, r.pair) for r in todo], "run_id bigint, pair string")
-    store.write_runs("batches", orders.join(waiting, "run_id").repartitionByRange(F.col("run_id"), F.col("order_id")))
+    store.write_runs("batches", orders.join(waiting, "run_id"))
     _notify(on_step, 0, "staged")
     run_at = {(r.pair, r.run_seq): r.run_id for r in schedule}
     steps = 0
@@ -166,15 +180,17 @@ def replay(
             return
         step = [r for r in todo if r.run_seq == k]
         pairs = [r.pair for r in step]
+        rows = None
         if k == 1:
             book = first_books(store).where(F.col("pair").isin(pairs))
         else:
             prev = [run_at[(p, k - 1)] for p in pairs]
             book = store.read("books", [r for r in prev if logged[r] > 0]).select(*BOOK_COLUMNS)
+            rows = sum(r.orders for r in step) + sum(logged[r] for r in prev)
         batch = store.read("batches", [r.run_id for r in step if r.orders > 0])
         written = _match_step(
             spark, store, book, batch, [(r.pair, r.run_id, k) for r in step], price_ties, on_step, k,
-            keep_conflicts=keep_conflicts,
+            keep_conflicts=keep_conflicts, max_rows=rows,
         )
         logged.update({w["run_id"]: w["book_out"] for w in written})
         steps += 1
@@ -215,7 +231,7 @@ def copy_runs(store: RunStore, target: RunStore, run_ids: DataFrame) -> None:
     target.write_opening(store.opening())
     for table in ("trades", "books", "log"):  # the log last: a run counts once it is there
         rows = store.read(table).join(run_ids, "run_id", "left_semi")
-        target.write_runs(table, rows.repartitionByRange(F.col("run_id"), F.col("run_seq")))
+        target.write_runs(table, rows)
 
 
 def book_history(store: RunStore) -> DataFrame:
@@ -285,6 +301,9 @@ def run_file(
         )
         quarantined = store.read("rejects", [run_id], missing_ok=True).count()
     stored = store.read("batches", [run_id], missing_ok=True)
-    written = _match_step(spark, store, book, stored, [(pair, run_id, run_seq)], price_ties, rejects={run_id: quarantined})
+    rows = stored.count() + (prior[-1][2] if prior else book.count())
+    written = _match_step(
+        spark, store, book, stored, [(pair, run_id, run_seq)], price_ties, rejects={run_id: quarantined}, max_rows=rows
+    )
     known.update({w["run_id"]: (w["pair"], w["run_seq"], w["book_out"]) for w in written})
     return store.read("trades", [run_id], missing_ok=True).select("run_id", "pair", *TRADE_FIELDS)

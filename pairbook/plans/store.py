@@ -156,6 +156,7 @@ class RunStore:
             return
         (
             df.select(*cols)
+            .hint("rebalance", F.col("run_id"))  # few files for a small run, several for a large one
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")

@@ -205,3 +205,15 @@ def test_redoing_an_earlier_run_changes_nothing(spark, scratch):
     batches[7] = "3 3 BUY 9 10"  # a redone run without trades leaves none behind
     run(7)
     assert store.read("trades", [7], missing_ok=True).count() == 0
+
+
+def test_a_late_file_fails_before_anything_is_stored(spark, scratch):
+    """Files 11 and 13 have run when 12, which arrived before them, is listed."""
+    opening, orders, sched = _inputs(spark)
+    store = _store(spark, scratch)
+    early = sched.where("pair = 'EURUSD' AND run_id <> 12").withColumn("run_seq", F.col("run_seq") - 1)
+    runs.replay(spark, store, opening, orders, early)
+    before = _rows(runs.run_log(store))
+    with pytest.raises(runs.LateFile, match="12"):
+        runs.replay(spark, store, opening, orders, sched)
+    assert _rows(runs.run_log(store)) == before
