@@ -16,10 +16,10 @@ each half gets the trades that it serves, and is halved again until it is small.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from heapq import heappop, heappush
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ from pairbook.schema import BUY, SELL
 
 BLOCK = 1 << 16  # orders that a task counts at a time
 
+LEGS = [f"{leg}_{field}" for leg in ("match", "first") for field in ("order_id", "order_time", "price")]
+
 _TURN = "_turn"  # arrival: 1, 2, ... for incoming orders, 0 or less for the book
 _PLACE = "_place"  # 1 for the best-priced order of a side
 _QUEUE = "_queue"  # the side of the open orders that a part is about
@@ -53,25 +55,32 @@ def _price_cut() -> Column:
     return F.struct(missing, level, hour_cut(F.lit(False)))
 
 
-def _play(rows: pa.Table) -> pa.Table:
-    """The trades of one part, order by order."""
-    buys = [side == BUY for side in rows.column("order_type").to_pylist()]
-    turns, places = rows.column(_TURN).to_numpy(), rows.column(_PLACE).to_pylist()
-    still_open: tuple[list, list] = ([], [])  # SELLs and BUYs
-    arrived, taken = [], []
-    for row in np.argsort(turns, kind="stable").tolist():
-        others = still_open[not buys[row]]
-        if others and turns[row] > 0:
-            arrived.append(row)
-            taken.append(heappop(others)[1])
-        else:
-            heappush(still_open[buys[row]], (places[row], row))
-    names = [n for n in rows.schema.names if n not in ("order_type", _TURN, _PLACE, _QUEUE, _PART)]
-    late, first = rows.take(pa.array(arrived, pa.int64())), rows.take(pa.array(taken, pa.int64()))
-    fields = ["order_id", "order_time", "price"]
-    columns = {n: late.column(n) for n in names if n not in fields}
-    columns |= {f"{which}_{f}": side.column(f) for which, side in (("match", late), ("first", first)) for f in fields}
-    return pa.table(columns)
+def _play(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[pa.RecordBatch]:
+    """The trades of parts that follow each other, each in order of arrival; only open orders are held."""
+    now, still_open = None, ([], [])  # SELLs and BUYs
+    for batch in batches:
+        columns = [batch.column(c).to_pylist() for c in ("order_type", _TURN, _PLACE, "order_id", "order_time", "price")]
+        parts = zip(*(batch.column(c).to_pylist() for c in [*group, _QUEUE, _PART]), strict=True)
+        trades = []
+        for part, side, turn, place, *order in zip(parts, *columns, strict=True):
+            if part != now:
+                now, still_open = part, ([], [])
+            others = still_open[side != BUY]
+            if others and turn > 0:
+                trades.append((*part[:-2], *order, *heappop(others)[1:]))
+            else:
+                heappush(still_open[side == BUY], (place, *order))
+        kinds = [*(batch.schema.field(c).type for c in group), *[pa.string(), pa.int64(), pa.int64()] * 2]
+        arrays = [pa.array([trade[k] for trade in trades], kind) for k, kind in enumerate(kinds)]
+        yield pa.record_batch(arrays, [*group, *LEGS])
+
+
+def _trades(parts: DataFrame, group: list[str]) -> DataFrame:
+    """What `parts` trade; the rows of a part lie in one partition."""
+    own = ", ".join(f"{c} {parts.schema[c].dataType.simpleString()}" for c in group)
+    legs = ", ".join(f"{leg} {'string' if leg.endswith('id') else 'long'}" for leg in LEGS)
+    rows = parts.select(*group, "order_id", "order_time", "price", "order_type", _TURN, _PLACE, _QUEUE, _PART)
+    return rows.sortWithinPartitions(*group, _QUEUE, _PART, _TURN).mapInArrow(partial(_play, group=group), f"{own}, {legs}")
 
 
 def _walk(rows: DataFrame, group: Sequence[str], step: Column) -> DataFrame:
@@ -151,16 +160,14 @@ def match_on_arrival(book: DataFrame, batch: DataFrame, keys: Sequence[str] = ("
     in_turn = Window.partitionBy(*group, "is_book").orderBy(*time_order())
     by_price = Window.partitionBy(*group, "order_type").orderBy(*price_order())
     turn = F.when(F.col("is_book"), 0).otherwise(F.row_number().over(in_turn))
-    parts = cold.repartition(*group).withColumns({_TURN: turn, _PLACE: F.row_number().over(by_price), _QUEUE: F.lit(""), _PART: F.lit(0)})
+    places = {_TURN: turn, _PLACE: F.row_number().over(by_price), _QUEUE: F.lit(""), _PART: F.lit(0)}
+    in_parts = lambda rows: _trades(_in_parts(rows, keys, max_rows).repartition(*group, _QUEUE, _PART), group)
     if hot is None:
-        parts = _in_parts(orders, keys, max_rows)
-    elif hot:
-        parts = parts.unionByName(_in_parts(orders.join(F.broadcast(listed), group, "left_semi"), keys, max_rows))
-    parts = parts.drop("is_book")
-    own = ", ".join(f"{c} {parts.schema[c].dataType.simpleString()}" for c in group)
-    legs = ", ".join(f"{which}_order_id string, {which}_order_time long, {which}_price long" for which in ("match", "first"))
-    trades = parts.select(*group, "order_id", "order_time", "price", "order_type", _TURN, _PLACE, _QUEUE, _PART)
-    trades = trades.groupBy(*group, _QUEUE, _PART).applyInArrow(_play, f"{own}, {legs}")
+        trades = in_parts(orders)
+    else:
+        trades = _trades(cold.repartition(*group).withColumns(places), group)
+        if hot:
+            trades = trades.unionByName(in_parts(orders.join(F.broadcast(listed), group, "left_semi")))
     return trades.select(
         *keys, "match_order_id", "first_order_id", match_time("match_order_time", "first_order_time").alias("order_time_matched"),
         F.col("quantity").alias("quantity_matched"), F.col("first_price").alias("order_price"),
