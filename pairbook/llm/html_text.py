@@ -28,7 +28,7 @@ from pairbook.llm.text import small_batches
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*+)>|<[!?/][^>]*>", re.DOTALL
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -39,11 +39,12 @@ INLINE = set(
 )
 #: Elements that are never part of an article.
 CHROME_TAGS = set("head nav footer aside form button select dialog menu svg".split())
-#: Class, id and role names that only consist of these words, the first one of `CHROME_NAMES`, mark elements that may
-#: not be part of it. Other names, like related-work, say what a section is about.
+#: Class and role names that only consist of these words, the first one of `CHROME_NAMES`, mark elements that are not
+#: part of it. So do ids, but only if the host's template has them, since ids are often made from a heading's text.
+#: Other names, like related-work, say what a section is about.
 CHROME_NAMES = set(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
-    " disqus footer header login menu modal nav navbar navigation newsletter notice notification popup promo related"
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent"
+    " contentinfo cookie cookies disqus footer header login menu modal nav navbar navigation newsletter notice notification popup promo related"
     " search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 PLAIN_NAMES = CHROME_NAMES | set(
@@ -55,7 +56,7 @@ ARTICLES = ("article", "main")
 UNNAMED = {"html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: Left out of names in paths: numbers, and characters that mean something in a path.
 VARYING = re.compile(r"[^\w-]|\d")
-MARKED = re.compile("[!?]")
+MARKED = re.compile("[!~?]")
 #: Copies of one article say nothing about a template, so its texts must be seen around this many different ones.
 MIN_ARTICLES = 8
 
@@ -68,70 +69,110 @@ def _is_chrome(name: str) -> bool:
 def _label(tag: str, attributes: str) -> str:
     """An element's step in a path.
 
-    A leading ``!`` marks parts around the article, a leading ``?`` those that
-    only their names tell from it. Numbers in names differ between pages of one
-    template, and so do the names of articles; both are left out.
+    Parts around the article are marked: by a leading ``!`` if their tag says
+    so, ``~`` if a class or role does, and ``?`` if only an id does or if it is
+    called a header, which an article may have too. Numbers in names differ
+    between pages of one template, and so do the names of articles; both are
+    left out.
     """
-    found = " ".join(filter(None, (part for match in NAMES.findall(attributes) for part in match))).lower().split()
-    mark = "!" if tag in CHROME_TAGS else "?" if tag not in UNNAMED and any(map(_is_chrome, found)) else ""
-    names = [] if tag in ARTICLES else [VARYING.sub("", name) for name in found[:1]]
+    found = [(kind.lower(), name) for kind, *parts in NAMES.findall(attributes) for name in "".join(parts).lower().split()]
+    chrome = [(kind, name) for kind, name in found if tag not in UNNAMED and _is_chrome(name)]
+    sure = any(kind != "id" and not name.startswith("header") for kind, name in chrome)
+    mark = "!" if tag in CHROME_TAGS else "~" if sure else "?" if chrome else ""
+    names = [] if tag in ARTICLES else [VARYING.sub("", name) for _, name in found[:1]]
     return mark + ".".join([tag, *names])
 
 
 def page_blocks(html: str) -> Iterator[tuple[str, str]]:
-    """(path, text) of each element that opens, with an empty text, and of each block of text."""
+    """(path, text) of each element that opens, with an empty text, and of each block of text.
+
+    A marked paragraph is a step of its text's path; text of elements inside a
+    line that a class or role marks is left out, except in programs, where
+    such names tell comments from code.
+    """
     path: list[str] = []
     open_tags: list[str] = []
     run: list[str] = []
+    paragraph: list[str] = []  # the label of an open paragraph, if that is marked
+    skipped: list[str] = []  # open elements inside a line, from a marked one on
+    skipped_in = 0  # how many elements were open around that one
+    in_paragraph = in_code = ends_with_paragraph = False
     position = 0
 
     def block() -> Iterator[tuple[str, str]]:
         text = " ".join(unescape("".join(run)).split())
         run.clear()
         if text:
-            yield "/".join(path), text
+            yield "/".join([*path, *paragraph]), text
 
     while match := TAG.search(html, position):
-        run.append(html[position : match.start()])
+        if not skipped:
+            run.append(html[position : match.start()])
         position = match.end()
         closing, tag, attributes = match[1], (match[2] or "").lower(), match[3] or ""
         if tag in INLINE:
             if tag == "br":
                 run.append(" ")
+            elif tag == "code":
+                in_code = not closing
+            if closing and tag in skipped:
+                del skipped[len(skipped) - 1 - skipped[::-1].index(tag) :]
+            elif closing or tag in EMPTY:
+                continue
+            elif skipped:
+                skipped.append(tag)
+            elif "=" in attributes and not in_code and "pre" not in open_tags and _label(tag, attributes)[0] == "~":
+                skipped.append(tag)
+                skipped_in, ends_with_paragraph = len(open_tags), in_paragraph
             continue
         if not tag:
             continue
         yield from block()
+        if tag not in RAW:
+            paragraph, in_paragraph = [], tag == "p" and not closing
+            if ends_with_paragraph:
+                skipped.clear()
         if tag in RAW and not closing:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(html, position)
             position = end.start() if end else len(html)
         elif tag == "p" or tag in EMPTY or tag in RAW:
-            continue  # paragraphs are often left open, so they only separate blocks
+            # Paragraphs are often left open, so they only separate blocks.
+            label = _label(tag, attributes) if in_paragraph and attributes else ""
+            if MARKED.match(label):
+                paragraph = [label]
         elif not closing:
             if open_tags and open_tags[-1] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
                 open_tags.pop()
                 path.pop()
             label = _label(tag, attributes)
-            if tag == "header" and not any(step.lstrip("?").split(".")[0] in ARTICLES for step in path):
-                label = "!" + label.lstrip("?")
+            if tag == "header" and not any(step.lstrip("~?").split(".")[0] in ARTICLES for step in path):
+                label = "!" + label.lstrip("~?")
             open_tags.append(tag)
             path.append(label)
             yield "/".join(path), ""
         elif tag in open_tags:
             keep = len(open_tags) - 1 - open_tags[::-1].index(tag)
             del open_tags[keep:], path[keep:]
-    run.append(html[position:])
+        if len(open_tags) < skipped_in:
+            skipped.clear()
+    if not skipped:
+        run.append(html[position:])
     yield from block()
 
 
 def _tag(path: str) -> str:
-    return path.rpartition("/")[2].lstrip("!?").split(".")[0]
+    return path.rpartition("/")[2].lstrip("!~?").split(".")[0]
 
 
 def own_article(sizes: dict[str, int]) -> str | None:
-    """The article or main element with the most text, the outermost of equal ones; marked ones come last."""
+    """The article or main element with the most text, the outermost of equal ones.
+
+    One in a part that its names mark, like a comment, counts only if there is
+    less text outside such parts.
+    """
     articles = [p for p, chars in sizes.items() if chars and _tag(p) in ARTICLES and "!" not in p]
-    return min(articles, key=lambda p: ("?" in p, -sizes[p], p.count("/"), p), default=None)
+    articles = [p for p in articles if not MARKED.search(p) or sizes[p] > sizes.get("", 0)]
+    return min(articles, key=lambda p: (bool(MARKED.search(p)), -sizes[p], p.count("/"), p), default=None)
 
 
 def main_slot(sizes: dict[str, int]) -> str:
@@ -160,9 +201,9 @@ def main_text(html: str, slot: str | None, furniture: Container[str] = (), repea
     """Blocks of the page's own article, joined by empty lines.
 
     A page without an article element uses `slot`, its host's, and if it has
-    no text there, the element with most of its text. Parts of the article that
-    are marked by their names alone are left out if they are `furniture`, the
-    paths of such elements in the host's template. So are the template's texts,
+    no text there, the element with most of its text. Marked parts of the
+    article are left out, those with only an id to tell if they are `furniture`,
+    the paths of such elements in the host's template. So are the template's texts,
     whose keys are `repeated`, unless the article has no other.
     """
     blocks = list(page_blocks(html))
@@ -175,7 +216,7 @@ def main_text(html: str, slot: str | None, furniture: Container[str] = (), repea
         marks = [m.start() for m in MARKED.finditer(path, len(slot))]
         ends = [path.find("/", start) for start in marks]
         return not any(
-            path[start] == "!" or whole_page or path[: end if end > 0 else None] in furniture
+            path[start] != "?" or whole_page or path[: end if end > 0 else None] in furniture
             for start, end in zip(marks, ends, strict=True)
         )
 
@@ -192,7 +233,7 @@ def _sizes(blocks: Iterable[tuple[str, str]]) -> dict[str, int]:
     sizes = dict.fromkeys(["", *own], 0)
     for path, chars in own.items():
         sizes[path] += chars
-        while chars and path and path.rpartition("/")[2][0] not in "!?":
+        while chars and path and not MARKED.match(path.rpartition("/")[2]):
             path = path.rpartition("/")[0]
             sizes[path] = sizes.get(path, 0) + chars
     return sizes
@@ -236,7 +277,7 @@ def template_texts(classes: list[dict]) -> list[int]:
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each template's article, its elements that are marked by name and on more than one page, and its texts."""
+    """Each template's article, its elements that only ids mark, if on more than one page, and its texts."""
     for batch in batches:
         slots, furniture, repeated = [], [], []
         for classes in batch.column("classes").to_pylist():

@@ -215,6 +215,21 @@ def test_sections_of_an_article_stay_whatever_their_names(spark):
     assert texts == [f"Work\n\nTrees\n\nAid\n\nPart\n\n{i}" for i in range(3)] + ["One\n\nTwo"]
 
 
+def test_adverts_and_comments_go_whatever_the_other_pages_have(spark):
+    """Made-up pages: parts named by class or role on one page of a host, as blocks, paragraphs and inside a line."""
+    plain = "<article><p>Story.</p></article>"
+    odd = (
+        "<article><div class=header><h1>Head</h1></div><p class=advert>Buy <b>this</b><p>One <span class='ad'>or <span>that</span></span>two."
+        "<p>Left open <a class=sponsored>now<p>three</p><a class=ad href=x><div>Deal</div></a><div data-class=ad>four</div>"
+        "<pre>x = 1 <span class=comment># five</span></pre><code><i class=comment>six</i></code>"
+        "<div class=comments><article class=comment>A much longer reply than the story itself, by a reader.</article></div></article>"
+    )
+    reply = "<div class=post><p>A short post.</p></div><div class=comments><article class=comment>Nice.</article></div>"
+    texts = _page_texts(spark, [("a.example", plain)] * 5 + [("a.example", odd), ("b.example", odd), ("c.example", reply)])
+    story = "Head\n\nOne two.\n\nLeft open\n\nthree\n\nfour\n\nx = 1 # five\n\nsix"
+    assert texts == ["Story."] * 5 + [story, story, "A short post."]
+
+
 def test_texts_of_the_template_are_not_part_of_an_article(spark):
     """Made-up pages: a line on every page goes, also in a box that some lack; a passage that many articles quote stays."""
     box, quote = "<div class=offer>Try our paper for a month</div>", "<p>As the saying goes.</p>"
