@@ -57,14 +57,22 @@ def conflicting_ids(distinct: DataFrame, keys: Sequence[str] = ("pair",)) -> Dat
     )
 
 
-def unambiguous_orders(tagged: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:
-    """Exact repeats once, the book copy first; ids with different rows left out."""
+def unambiguous_orders(tagged: DataFrame, keys: Sequence[str] = ("pair",), mark: bool = False) -> DataFrame:
+    """Exact repeats once, the book copy first; ids with different rows left out.
+
+    With `mark`, such an id stays as one row that is ``ambiguous`` and has no
+    quantity, so it can't match but a caller sees that the id is gone.
+    """
     group = [*keys, "order_id"]
     fields = [c for c in ORDER_FIELDS if c != "order_id"]
     extra = [c for c in tagged.columns if c not in group and c not in fields]
     row = F.struct(*fields)
     ids = tagged.groupBy(*group).agg(F.min(row).alias("_low"), F.max(row).alias("_high"), *[F.max(c).alias(c) for c in extra])
-    return ids.where(F.col("_low") == F.col("_high")).select("*", "_low.*").select(*tagged.columns)
+    same = F.col("_low") == F.col("_high")
+    if mark:
+        marked = ids.select("*", "_low.*", (~same).alias("ambiguous")).withColumn("quantity", F.when(same, F.col("quantity")))
+        return marked.select(*tagged.columns, "ambiguous")
+    return ids.where(same).select("*", "_low.*").select(*tagged.columns)
 
 
 def only_conflicts(distinct: DataFrame, keys: Sequence[str] = ("pair",)) -> DataFrame:

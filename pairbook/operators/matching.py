@@ -270,6 +270,8 @@ class Matching:
     `batch` may carry more columns (such as ``file_id``), named in `carry`.
     With ``strategy="auto"``, building them first counts the orders per quantity,
     unless `max_rows` says that book and batch together are too few for a hot one.
+    With `mark_ambiguous`, ``classified`` also has a row for each id left out, which
+    is ``ambiguous`` and not part of the next book.
     """
 
     book: DataFrame
@@ -279,6 +281,7 @@ class Matching:
     carry: tuple = ()
     strategy: str = "auto"
     max_rows: int | None = None
+    mark_ambiguous: bool = False
 
     def __post_init__(self):
         if self.price_ties not in PRICE_TIES:
@@ -313,7 +316,7 @@ class Matching:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return unambiguous_orders(self.tagged, self.keys)
+        return unambiguous_orders(self.tagged, self.keys, self.mark_ambiguous)
 
     @cached_property
     def dropped(self) -> DataFrame:
@@ -362,7 +365,8 @@ class Matching:
 
     @cached_property
     def next_book(self) -> DataFrame:
-        return open_orders(self.classified, self.keys)
+        rows = self.classified.where(~F.col("ambiguous")) if self.mark_ambiguous else self.classified
+        return open_orders(rows, self.keys)
 
 
 def match_orders(

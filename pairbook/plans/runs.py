@@ -5,16 +5,18 @@ A pair's files run in order of arrival (``arrived_at``, then ``file_id``);
 merging or splitting files would change who trades, so each file is one
 run. Pairs are independent, so run k of every pair executes in the same
 Spark job: the loop is over run numbers, not over files, and each step
-reads only its own inputs (the staged batch and the previous book) by
-partition path. Work per step follows the size of that step's data, not of
-the history.
+reads only its own inputs (the staged batch, the last whole book and the
+changes since) by partition path, and writes what it changed. Work per step
+follows the size of that step's data, not of the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairbook.operators.matching import Matching
@@ -26,6 +28,8 @@ KEYS = ("pair",)
 RUN_TRADE_COLUMNS = ["pair", "run_id", "run_seq", *TRADE_FIELDS]
 BOOK_COLUMNS = ["pair", *ORDER_FIELDS, "entered_seq"]
 LOG_COLUMNS = ["pair", "run_id", "run_seq", "book_in", "orders_in", "trades", "book_out"]
+#: A whole book is stored at least every so many runs, so reading a book opens few folders.
+MAX_CHAIN = 50
 
 
 class ConflictingOrderIds(ValueError):
@@ -51,75 +55,118 @@ def schedule(files: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     return out
 
 
+class Run(NamedTuple):
+    """What later runs need to know of a logged one."""
+
+    run_id: int
+    pair: str
+    run_seq: int
+    book_out: int
+    since: int
+    changes: int
+
+
+class LoggedRuns:
+    """The logged runs by id and by place: one small entry per landed file."""
+
+    def __init__(self, runs: Iterable[Run] = ()):
+        self.by_id: dict[int, Run] = {}
+        self.at: dict[tuple[str, int], Run] = {}
+        self.last: dict[str, int] = {}
+        for run in runs:
+            self.add(run)
+
+    def add(self, run: Run) -> None:
+        self.by_id[run.run_id] = self.at[run.pair, run.run_seq] = run
+        self.last[run.pair] = max(run.run_seq, self.last.get(run.pair, 0))
+
+    def chain(self, pair: str, run_seq: int) -> tuple[int, list[Run]]:
+        """The run whose whole book the book after run `run_seq` builds on (0: the opening book), and the runs since."""
+        since = self.at[pair, run_seq].since if run_seq else 0
+        return since, [self.at[pair, k] for k in range(since + 1, run_seq + 1)]
+
+
 def _match_step(
     spark: SparkSession,
     store: RunStore,
     book: DataFrame,
     batch: DataFrame,
     step: list,
+    known: LoggedRuns,
     price_ties: str,
     on_step: Callable[[int, str], None] | None = None,
     label: int = 0,
     rejects: dict | None = None,
     keep_conflicts: bool = False,
     max_rows: int | None = None,
-) -> list:
-    """Match one step, store trades and next books, then the log rows.
+    whole_book: bool = False,
+) -> None:
+    """Match one step, store trades and what became of the books, then the log rows.
 
     `step` lists (pair, run_id, run_seq) of the runs in this step, one per
-    pair. Returns the log rows written, so callers need not read them back.
+    pair. The runs are added to `known`, so callers need not read them back.
     """
-    # One row per pair in this step: bounded by the number of pairs.
-    run_frame = spark.createDataFrame(
-        [(p, int(r), int(q)) for p, r, q in step], "pair string, run_id bigint, run_seq int"
-    )
     only = int(step[0][1]) if len(step) == 1 else None
     # A row both on the book and in the batch is the book's order, so new rows bring no first run of their own.
     incoming = batch.select("pair", *ORDER_FIELDS, F.lit(None).cast("int").alias("entered_seq"))
-    m = Matching(book, incoming, KEYS, price_ties, carry=("entered_seq",), max_rows=max_rows).persist()
+    m = Matching(
+        book, incoming, KEYS, price_ties, carry=("entered_seq",), max_rows=max_rows, mark_ambiguous=True
+    ).persist()
     classified = m.classified
+    is_book, clean = F.col("is_book"), ~F.col("ambiguous")
+    stays = F.col("phase").isNull() & clean
+    changed = is_book != stays  # incoming orders that stay open, and book orders that don't
 
-    def of_run(rows: DataFrame, *entered: str) -> DataFrame:
-        return rows.join(run_frame, "pair").withColumns({c: F.coalesce(c, "run_seq") for c in entered})
+    def count(rows: Column) -> Column:
+        return F.count(F.when(rows, F.lit(1)))
 
     try:
-        store.write_runs("trades", of_run(m.couples, "buy_entered_seq", "sell_entered_seq"), only)
-        _notify(on_step, label, "trades")
-        store.write_runs("books", of_run(classified.where(F.col("phase").isNull()), "entered_seq"), only)
-        _notify(on_step, label, "books")
-        if keep_conflicts:
-            store.write_runs("conflicts", of_run(m.dropped, "entered_seq"), only)
         flows = {
             r.pair: r
             for r in classified.groupBy("pair")
             .agg(
-                F.count(F.when(F.col("is_book"), F.lit(1))).alias("book_in"),
-                F.count(F.when(~F.col("is_book"), F.lit(1))).alias("orders_in"),
+                count(is_book & clean).alias("book_in"),
+                count(~is_book & clean).alias("orders_in"),
                 F.count(F.col("phase")).alias("traded"),
-                F.count(F.when(F.col("phase").isNull(), F.lit(1))).alias("book_out"),
+                count(stays).alias("book_out"),
+                count(changed).alias("changes"),
             )
             .collect()
         }
-        rows = []
+        logged, rows = [], []
         for pair, run_id, run_seq in step:
             f = flows.get(pair)
-            rows.append(
-                (
-                    pair,
-                    int(run_seq),
-                    int(f.book_in) if f else 0,
-                    int(f.orders_in) if f else 0,
-                    int(f.traded) // 2 if f else 0,
-                    int(f.book_out) if f else 0,
-                    int((rejects or {}).get(run_id, 0)),
-                    int(run_id),
-                )
-            )
+            book_in, orders_in, traded, book_out, changes = f[1:] if f else (0,) * 5
+            since, chain = known.chain(pair, run_seq - 1)
+            if whole_book or len(chain) >= MAX_CHAIN or changes + sum(run.changes for run in chain) >= book_out:
+                since = run_seq
+            logged.append(Run(int(run_id), pair, int(run_seq), book_out, since, changes))
+            quarantined = int((rejects or {}).get(run_id, 0))
+            rows.append((pair, int(run_seq), book_in, orders_in, traded // 2, book_out, quarantined, since, changes, int(run_id)))
+        # One row per pair in this step: bounded by the number of pairs.
+        run_frame = spark.createDataFrame(
+            [(r.pair, r.run_id, r.run_seq, r.since == r.run_seq) for r in logged], "pair string, run_id bigint, run_seq int, whole boolean"
+        )
+
+        def of_run(found: DataFrame, *entered: str) -> DataFrame:
+            return found.join(run_frame, "pair").withColumns({c: F.coalesce(c, "run_seq") for c in entered})
+
+        store.write_runs("trades", of_run(m.couples, "buy_entered_seq", "sell_entered_seq"), only)
+        _notify(on_step, label, "trades")
+        if any(r.since == r.run_seq for r in logged):
+            store.write_runs("books", of_run(classified.where(stays), "entered_seq").where("whole"), only)
+        if any(r.since < r.run_seq and r.changes for r in logged):
+            changes = classified.where(changed).withColumn("closed", is_book)
+            store.write_runs("changes", of_run(changes, "entered_seq").where("not whole"), only)
+        _notify(on_step, label, "books")
+        if keep_conflicts:
+            store.write_runs("conflicts", of_run(m.dropped, "entered_seq"), only)
         store.write_log(spark.createDataFrame(rows, SCHEMAS["log"]))
         _notify(on_step, label, "log")
     finally:
         m.unpersist()
-    return [dict(zip([f.name for f in SCHEMAS["log"].fields], r)) for r in rows]
+    for run in logged:
+        known.add(run)
 
 
 def _notify(on_step, run_seq, stage):
@@ -157,42 +204,30 @@ def replay(
     """
     schedule = runs.select("pair", "run_id", "run_seq", "orders").collect()
     known = logged_runs(store)
-    logged = {run_id: book_out for run_id, (_, _, book_out) in known.items()}
-    todo = [r for r in schedule if r.run_id not in logged]
+    todo = [r for r in schedule if r.run_id not in known.by_id]
     if not todo:
         return
-    last: dict = {}
-    for pair, run_seq, _ in known.values():
-        last[pair] = max(run_seq, last.get(pair, 0))
-    late = sorted(r.run_id for r in todo if r.run_seq <= last.get(r.pair, 0))
+    late = sorted(r.run_id for r in todo if r.run_seq <= known.last.get(r.pair, 0))
     if late:
         raise LateFile(f"files {late[:10]} belong before runs that are already stored; redo these in a new store")
-    if not logged:
+    if not known.by_id:
         store.write_opening(opening.dropDuplicates(["pair", *ORDER_FIELDS]))
     # Stage the batches to run, partitioned by run, so each step reads only its own files.
     waiting = spark.createDataFrame([(r.run_id, r.pair) for r in todo], "run_id bigint, pair string")
     store.write_runs("batches", orders.join(waiting, "run_id"))
     _notify(on_step, 0, "staged")
-    run_at = {(r.pair, r.run_seq): r.run_id for r in schedule}
     steps = 0
     for k in sorted({r.run_seq for r in todo}):
         if max_steps is not None and steps >= max_steps:
             return
         step = [r for r in todo if r.run_seq == k]
-        pairs = [r.pair for r in step]
-        rows = None
-        if k == 1:
-            book = first_books(store).where(F.col("pair").isin(pairs))
-        else:
-            prev = [run_at[(p, k - 1)] for p in pairs]
-            book = store.read("books", [r for r in prev if logged[r] > 0]).select(*BOOK_COLUMNS)
-            rows = sum(r.orders for r in step) + sum(logged[r] for r in prev)
+        book = books_after(store, known, {r.pair: k - 1 for r in step})
+        rows = None if k == 1 else sum(r.orders + known.at[r.pair, k - 1].book_out for r in step)
         batch = store.read("batches", [r.run_id for r in step if r.orders > 0])
-        written = _match_step(
-            spark, store, book, batch, [(r.pair, r.run_id, k) for r in step], price_ties, on_step, k,
+        _match_step(
+            spark, store, book, batch, [(r.pair, r.run_id, k) for r in step], known, price_ties, on_step, k,
             keep_conflicts=keep_conflicts, max_rows=rows,
         )
-        logged.update({w["run_id"]: w["book_out"] for w in written})
         steps += 1
 
 
@@ -212,13 +247,43 @@ def first_books(store: RunStore) -> DataFrame:
     return rows.select("pair", *ORDER_FIELDS, F.lit(0).alias("entered_seq"))
 
 
+def _same_order(closed: DataFrame, *keys: str) -> tuple[DataFrame, list[Column]]:
+    """`closed` with its keys renamed, and the condition that joins it to the orders it names.
+
+    An id comes back only after its order left, so the id and the run it came in with name one order.
+    """
+    keys = ("pair", *keys, "order_id", "entered_seq")
+    return closed.withColumnsRenamed({k: f"_{k}" for k in keys}), [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+
+
+def books_after(store: RunStore, known: LoggedRuns, places: dict[str, int]) -> DataFrame:
+    """The book each pair of `places` had after its run of that number (0: the opening book).
+
+    Reads the last whole book and the changes since, from their folders only.
+    """
+    chains = {pair: known.chain(pair, run_seq) for pair, run_seq in places.items()}
+    whole = [known.at[pair, since] for pair, (since, _) in chains.items() if since]
+    changed = [run.run_id for _, chain in chains.values() for run in chain if run.changes]
+    opening = [pair for pair, (since, _) in chains.items() if not since]
+    parts = [store.read("books", [run.run_id for run in whole if run.book_out])] if whole or not opening else []
+    if opening:
+        parts.append(first_books(store).where(F.col("pair").isin(opening)))
+    if changed:
+        changes = store.read("changes", changed)
+        parts.append(changes.where(~F.col("closed")))
+    books = reduce(DataFrame.unionByName, [part.select(*BOOK_COLUMNS) for part in parts])
+    if not changed:
+        return books
+    closed, same = _same_order(changes.where("closed").select("pair", "order_id", "entered_seq"))
+    return books.join(closed, same, "left_anti")
+
+
 def current_books(store: RunStore) -> DataFrame:
     """Each pair's book after its last logged run, the opening book if it never ran, with each order's first run."""
-    log = store.log()
-    last = log.groupBy("pair").agg(F.max("run_seq").alias("run_seq"))
-    last_runs = log.join(last, ["pair", "run_seq"])
-    ran = store.books_after(last_runs).select(*BOOK_COLUMNS)
-    return ran.unionByName(first_books(store).join(last.select("pair"), "pair", "left_anti"))
+    known = logged_runs(store)
+    ran = store.log().select("pair").distinct()
+    never = first_books(store).join(ran, "pair", "left_anti")
+    return books_after(store, known, known.last).unionByName(never) if known.last else never
 
 
 def final_books(store: RunStore) -> DataFrame:
@@ -229,24 +294,36 @@ def final_books(store: RunStore) -> DataFrame:
 def copy_runs(store: RunStore, target: RunStore, run_ids: DataFrame) -> None:
     """Start the new store `target` with the opening book and the given logged runs (``run_id``) of `store`."""
     target.write_opening(store.opening())
-    for table in ("trades", "books", "log"):  # the log last: a run counts once it is there
+    for table in ("trades", "books", "changes", "log"):  # the log last: a run counts once it is there
         rows = store.read(table).join(run_ids, "run_id", "left_semi")
         target.write_runs(table, rows)
 
 
 def book_history(store: RunStore) -> DataFrame:
-    """Every stored book version: run_seq 0 is the opening book, run_seq k the
-    book after run k. An emptied book is a logged version with no rows."""
-    opening = store.opening().dropDuplicates(["pair", *ORDER_FIELDS])
-    zero = opening.select("pair", F.lit(0).alias("run_seq"), F.lit(None).cast("bigint").alias("run_id"), *ORDER_FIELDS)
-    done = store.log().select("run_id")
-    versions = store.read("books").join(done, "run_id", "left_semi")
-    return zero.unionByName(versions.select("pair", "run_seq", "run_id", *ORDER_FIELDS))
+    """Every version of every book: run_seq 0 is the opening book, run_seq k the
+    book after run k. An emptied book is a logged version with no rows.
 
-
-def logged_runs(store: RunStore) -> dict:
-    """run_id -> (pair, run_seq, book_out) of every logged run: one entry per landed file."""
-    return {r.run_id: (r.pair, r.run_seq, r.book_out) for r in store.log().select("run_id", "pair", "run_seq", "book_out").collect()}
+    Every order is read once, with the first and the last run that left it open.
+    """
+    log = store.log().select("pair", "run_id", "run_seq", "since")
+    whole = F.col("since") == F.col("run_seq")
+    books = store.read("books").join(log.where(whole).select("run_id", "since"), "run_id")
+    changes = store.read("changes").join(log.where(~whole).select("run_id", "since"), "run_id")
+    zero = first_books(store).withColumns({"run_seq": F.lit(0), "since": F.lit(0)})
+    columns = ["pair", "since", "run_seq", *ORDER_FIELDS, "entered_seq"]
+    came = [zero, books, changes.where(~F.col("closed"))]
+    came = reduce(DataFrame.unionByName, [rows.select(*columns) for rows in came])
+    left = changes.where("closed").select("pair", "since", "order_id", "entered_seq", (F.col("run_seq") - 1).alias("until"))
+    left, same = _same_order(left, "since")
+    last = log.groupBy("pair", "since").agg(F.max("run_seq").alias("last"))
+    spans = came.join(left, same, "left").join(last, ["pair", "since"], "left")
+    until = F.coalesce("until", "last", F.lit(0))
+    versions = spans.select("pair", F.explode(F.sequence("run_seq", until)).alias("run_seq"), *ORDER_FIELDS)
+    return versions.join(log.drop("since"), ["pair", "run_seq"], "left").select("pair", "run_seq", "run_id", *ORDER_FIELDS)
+
+
+def logged_runs(store: RunStore) -> LoggedRuns:
+    return LoggedRuns(Run(*r) for r in store.log().select(*Run._fields).collect())
 
 
 def run_file(
@@ -258,14 +335,17 @@ def run_file(
     rejects: DataFrame | None = None,
     price_ties: str = "latest",
     on_conflict: str = "fail",
-    known: dict | None = None,
+    known: LoggedRuns | None = None,
+    archive: bool = True,
 ) -> DataFrame:
     """One stored run of one landed file of `pair`.
 
     The book is the pair's book after its last logged run (for a run that is
-    redone, the one before it), else its opening book, else empty. The batch (`orders`: the six fields) and the old book
-    are archived under the run, `rejects` (``line``) quarantined, trades and
-    the next book stored, and the log row written last. With
+    redone, the one before it), else its opening book, else empty. The batch
+    (`orders`: the six fields) is archived under the run, `rejects` (``line``)
+    quarantined, trades and the next book stored, and the log row written last.
+    With `archive`, the old and the next book are stored whole; without it, only
+    what the run changed is, and a run may be redone only with the same orders. With
     ``on_conflict="fail"`` an ambiguous order id fails the run before
     anything is stored; with ``"drop"`` its rows are left out. Redoing a run
     stores the same rows again. Returns the run's stored trades.
@@ -277,21 +357,16 @@ def run_file(
     if known is None:
         known = logged_runs(store)
     # A redone run keeps its place: it starts from the book before it, also when later runs are logged.
-    logged = sorted((seq, rid, out) for rid, (p, seq, out) in known.items() if p == pair)
-    run_seq = known[run_id][1] if run_id in known else len(logged) + 1
-    prior = [run for run in logged if run[0] < run_seq]
-    if prior:
-        _, last_id, last_out = prior[-1]
-        book = store.read("books", [last_id] if last_out > 0 else []).select(*BOOK_COLUMNS)
-    else:
-        book = first_books(store).where(F.col("pair") == pair)
+    run_seq = known.by_id[run_id].run_seq if run_id in known.by_id else known.last.get(pair, 0) + 1
+    book = books_after(store, known, {pair: run_seq - 1})
     batch = orders.select(F.lit(pair).alias("pair"), *ORDER_FIELDS, F.lit(run_id).cast("bigint").alias("run_id"))
     if on_conflict == "fail":
         probe = Matching(book, batch.select("pair", *ORDER_FIELDS), KEYS, price_ties)
         if probe.dropped.limit(1).count() > 0:
             raise ConflictingOrderIds(f"run {run_id}: an order id occurs in two different rows")
     store.write_runs("batches", batch, run_id)
-    store.write_runs("old_books", book.withColumn("run_id", F.lit(run_id).cast("bigint")), run_id)
+    if archive:
+        store.write_runs("old_books", book.withColumn("run_id", F.lit(run_id).cast("bigint")), run_id)
     quarantined = 0
     if rejects is not None:
         store.write_runs(
@@ -301,9 +376,9 @@ def run_file(
         )
         quarantined = store.read("rejects", [run_id], missing_ok=True).count()
     stored = store.read("batches", [run_id], missing_ok=True)
-    rows = stored.count() + (prior[-1][2] if prior else book.count())
-    written = _match_step(
-        spark, store, book, stored, [(pair, run_id, run_seq)], price_ties, rejects={run_id: quarantined}, max_rows=rows
+    rows = stored.count() + (known.at[pair, run_seq - 1].book_out if run_seq > 1 else book.count())
+    _match_step(
+        spark, store, book, stored, [(pair, run_id, run_seq)], known, price_ties, rejects={run_id: quarantined},
+        max_rows=rows, whole_book=archive,
     )
-    known.update({w["run_id"]: (w["pair"], w["run_seq"], w["book_out"]) for w in written})
     return store.read("trades", [run_id], missing_ok=True).select("run_id", "pair", *TRADE_FIELDS)

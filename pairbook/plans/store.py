@@ -5,17 +5,23 @@ landed file a run matched):
 
     opening/              the opening book (pair + order fields)
     batches/run_id=F/     the run's incoming orders as read (the order archive)
-    old_books/run_id=F/   the book the run started from
+    old_books/run_id=F/   the book the run started from (only if asked for)
     rejects/run_id=F/     malformed lines of a CSV batch, quarantined
     trades/run_id=F/      the run's trades, with both orders' account, time and first run
-    books/run_id=F/       the next book after the run, with each order's first run
+    changes/run_id=F/     orders the run added to the book or took from it
+    books/run_id=F/       the whole next book, with each order's first run, after some runs
     conflicts/run_id=F/   orders the run left out for an ambiguous id (only if asked for)
     log/run_id=F/         one row per completed run, written last
 
 Every write replaces exactly the run's own partitions (dynamic partition
 overwrite), so redoing a run never duplicates rows. A run counts as done
 only once its log row exists; readers join through the log, so a run that
-stopped half way is invisible. An emptied book writes no partition; the
+stopped half way is invisible.
+
+A run stores its changes, so it writes in proportion to its batch. Once the
+changes since the last whole book outweigh the book, the run stores the whole
+book instead; ``since`` in the log is the run whose whole book a run's book
+builds on, 0 for the opening book. An emptied book writes no partition; the
 log's ``book_out = 0`` says so, and readers never fall back to an older
 version.
 """
@@ -53,6 +59,9 @@ SCHEMAS = {
     "trades": T.StructType([_PAIR, _RUN_SEQ, *TRADE_SCHEMA.fields, *_LEGS, _RUN_ID]),
     "books": T.StructType([_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _ENTERED, _RUN_ID]),
     "conflicts": T.StructType([_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _ENTERED, _RUN_ID]),
+    "changes": T.StructType(
+        [_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _ENTERED, T.StructField("closed", T.BooleanType()), _RUN_ID]
+    ),
     "log": T.StructType(
         [
             _PAIR,
@@ -62,6 +71,8 @@ SCHEMAS = {
             T.StructField("trades", T.LongType()),
             T.StructField("book_out", T.LongType()),
             T.StructField("rejects", T.LongType()),
+            T.StructField("since", T.IntegerType()),
+            T.StructField("changes", T.LongType()),
             _RUN_ID,
         ]
     ),
@@ -137,7 +148,8 @@ class RunStore:
         return reader.parquet(*found) if found else self.spark.createDataFrame([], schema)
 
     def log(self) -> DataFrame:
-        return self.read("log")
+        """Completed runs; one logged without ``since`` stored its whole book."""
+        return self.read("log").withColumns({"since": F.coalesce("since", "run_seq"), "changes": F.coalesce("changes", F.lit(0))})
 
     def opening(self) -> DataFrame:
         return self.read("opening")
@@ -170,10 +182,3 @@ class RunStore:
     def write_log(self, rows: DataFrame) -> None:
         # Few rows per call; one task keeps each run's log to a single file.
         self.write_runs("log", rows.coalesce(1))
-
-    # -- books as of a run ---------------------------------------------------
-
-    def books_after(self, runs: DataFrame) -> DataFrame:
-        """The next books of the given logged runs (``run_id``, ``book_out``)."""
-        ids = [r.run_id for r in runs.where(F.col("book_out") > 0).select("run_id").collect()]
-        return self.read("books", ids)

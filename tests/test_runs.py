@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -97,6 +98,45 @@ def test_book_history_has_every_version(spark, scratch):
     assert _rows(last) == _rows(runs.final_books(store).where(F.col("pair") == "EURUSD"))
 
 
+@pytest.mark.parametrize("longest", [2, 50])
+def test_small_runs_store_their_changes_only(spark, scratch, monkeypatch, longest):
+    """Made-up orders: ids that trade and come back, conflict with the book or repeat it."""
+    monkeypatch.setattr(runs, "MAX_CHAIN", longest)
+    rng = random.Random(longest)
+
+    def order(i):
+        return f"{i} {i} {rng.choice(['BUY', 'SELL', 'buy'])} {rng.randint(1, 6)} {rng.randint(40, 60)}"
+
+    opening = {pair: "; ".join(map(order, [*range(80), 7])) for pair in ("EURUSD", "USDJPY")}  # id 7 twice
+    batches = {}
+    for k in range(1, 7):
+        for n, pair in enumerate(opening):
+            repeat = rng.choice(opening[pair].split("; ")[10:])
+            batches[pair, k, 10 * k + n] = "; ".join([repeat, *(order(rng.randint(60, 100)) for _ in range(k % 4 * 2))])
+    batches["USDJPY", 7, 71] = "-"
+    fields = _ddl()
+    book = spark.createDataFrame([(p, *o) for p, text in opening.items() for o in parse_orders(text)], f"pair string, {fields}")
+    orders = spark.createDataFrame([(f, *o) for (_, _, f), text in batches.items() for o in parse_orders(text)], f"run_id bigint, {fields}")
+    sched = spark.createDataFrame([(p, f, k, len(parse_orders(t))) for (p, k, f), t in batches.items()], "pair string, run_id bigint, run_seq int, orders bigint")
+    store = _store(spark, scratch)
+    runs.replay(spark, store, book, orders, sched, max_steps=4)
+    runs.replay(spark, store, book, orders, sched)
+
+    trades, versions, books = [], [], {p: naive._dedupe(parse_orders(text)) for p, text in opening.items()}
+    versions += [(p, 0, None, *o) for p, rows in books.items() for o in rows]
+    for (pair, k, f), text in batches.items():
+        got, books[pair] = naive.match(books[pair], parse_orders(text))
+        trades += [(pair, f, k, *t) for t in got]
+        versions += [(pair, k, f, *o) for o in books[pair]]
+    assert _rows(runs.logged_trades(store)) == Counter(trades)
+    assert _rows(runs.book_history(store)) == Counter(versions)
+    assert _rows(runs.final_books(store)) == Counter((p, *o) for p, rows in books.items() for o in rows)
+    whole = store.log().where("since = run_seq").count()
+    assert whole == (4 if longest == 2 else 0)
+    if not whole:
+        assert store.read("changes").count() < len(versions) / 8 and store.read("books").count() == 0
+
+
 class Stop(Exception):
     pass
 
