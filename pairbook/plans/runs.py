@@ -13,7 +13,6 @@ follows the size of that step's data, not of the history.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -153,11 +152,8 @@ def _match_step(
 
         store.write_runs("trades", of_run(m.couples, "buy_entered_seq", "sell_entered_seq"), only)
         _notify(on_step, label, "trades")
-        if any(r.since == r.run_seq for r in logged):
-            store.write_runs("books", of_run(classified.where(stays), "entered_seq").where("whole"), only)
-        if any(r.since < r.run_seq and r.changes for r in logged):
-            changes = classified.where(changed).withColumn("closed", is_book)
-            store.write_runs("changes", of_run(changes, "entered_seq").where("not whole"), only)
+        kept = of_run(classified.where(stays | changed), "entered_seq").where(F.when(F.col("whole"), stays).otherwise(changed))
+        store.write_runs("books", kept.withColumn("closed", ~stays), only)
         _notify(on_step, label, "books")
         if keep_conflicts:
             store.write_runs("conflicts", of_run(m.dropped, "entered_seq"), only)
@@ -211,7 +207,7 @@ def replay(
     if late:
         raise LateFile(f"files {late[:10]} belong before runs that are already stored; redo these in a new store")
     if not known.by_id:
-        store.write_opening(opening.dropDuplicates(["pair", *ORDER_FIELDS]))
+        store.write_opening(opening)
     # Stage the batches to run, partitioned by run, so each step reads only its own files.
     waiting = spark.createDataFrame([(r.run_id, r.pair) for r in todo], "run_id bigint, pair string")
     store.write_runs("batches", orders.join(waiting, "run_id"))
@@ -242,9 +238,8 @@ def run_log(store: RunStore) -> DataFrame:
 
 
 def first_books(store: RunStore) -> DataFrame:
-    """The opening books without repeated rows."""
-    rows = store.opening().dropDuplicates(["pair", *ORDER_FIELDS])
-    return rows.select("pair", *ORDER_FIELDS, F.lit(0).alias("entered_seq"))
+    """The opening books, whose orders came in before any run."""
+    return store.opening().select("pair", *ORDER_FIELDS, F.lit(0).alias("entered_seq"))
 
 
 def _same_order(closed: DataFrame, *keys: str) -> tuple[DataFrame, list[Column]]:
@@ -262,19 +257,18 @@ def books_after(store: RunStore, known: LoggedRuns, places: dict[str, int]) -> D
     Reads the last whole book and the changes since, from their folders only.
     """
     chains = {pair: known.chain(pair, run_seq) for pair, run_seq in places.items()}
+    opening = [pair for pair, (since, _) in chains.items() if not since]
     whole = [known.at[pair, since] for pair, (since, _) in chains.items() if since]
+    whole = [run.run_id for run in whole if run.book_out]
     changed = [run.run_id for _, chain in chains.values() for run in chain if run.changes]
-    opening = [pair for pair, (since, _) in chains.items() if not since]
-    parts = [store.read("books", [run.run_id for run in whole if run.book_out])] if whole or not opening else []
+    stored = store.read("books", whole + changed)
+    books = stored.where(~F.col("closed")).select(*BOOK_COLUMNS)
     if opening:
-        parts.append(first_books(store).where(F.col("pair").isin(opening)))
-    if changed:
-        changes = store.read("changes", changed)
-        parts.append(changes.where(~F.col("closed")))
-    books = reduce(DataFrame.unionByName, [part.select(*BOOK_COLUMNS) for part in parts])
+        first = first_books(store).where(F.col("pair").isin(opening))
+        books = books.unionByName(first) if whole or changed else first
     if not changed:
         return books
-    closed, same = _same_order(changes.where("closed").select("pair", "order_id", "entered_seq"))
+    closed, same = _same_order(store.read("books", changed).where("closed").select("pair", "order_id", "entered_seq"))
     return books.join(closed, same, "left_anti")
 
 
@@ -294,7 +288,7 @@ def final_books(store: RunStore) -> DataFrame:
 def copy_runs(store: RunStore, target: RunStore, run_ids: DataFrame) -> None:
     """Start the new store `target` with the opening book and the given logged runs (``run_id``) of `store`."""
     target.write_opening(store.opening())
-    for table in ("trades", "books", "changes", "log"):  # the log last: a run counts once it is there
+    for table in ("trades", "books", "log"):  # the log last: a run counts once it is there
         rows = store.read(table).join(run_ids, "run_id", "left_semi")
         target.write_runs(table, rows)
 
@@ -306,14 +300,11 @@ def book_history(store: RunStore) -> DataFrame:
     Every order is read once, with the first and the last run that left it open.
     """
     log = store.log().select("pair", "run_id", "run_seq", "since")
-    whole = F.col("since") == F.col("run_seq")
-    books = store.read("books").join(log.where(whole).select("run_id", "since"), "run_id")
-    changes = store.read("changes").join(log.where(~whole).select("run_id", "since"), "run_id")
+    stored = store.read("books").join(log.select("run_id", "since"), "run_id")
     zero = first_books(store).withColumns({"run_seq": F.lit(0), "since": F.lit(0)})
     columns = ["pair", "since", "run_seq", *ORDER_FIELDS, "entered_seq"]
-    came = [zero, books, changes.where(~F.col("closed"))]
-    came = reduce(DataFrame.unionByName, [rows.select(*columns) for rows in came])
-    left = changes.where("closed").select("pair", "since", "order_id", "entered_seq", (F.col("run_seq") - 1).alias("until"))
+    came = zero.select(*columns).unionByName(stored.where(~F.col("closed")).select(*columns))
+    left = stored.where("closed").select("pair", "since", "order_id", "entered_seq", (F.col("run_seq") - 1).alias("until"))
     left, same = _same_order(left, "since")
     last = log.groupBy("pair", "since").agg(F.max("run_seq").alias("last"))
     spans = came.join(left, same, "left").join(last, ["pair", "since"], "left")

@@ -3,13 +3,13 @@
 A store is a folder of Parquet tables, each partitioned by ``run_id`` (the
 landed file a run matched):
 
-    opening/              the opening book (pair + order fields)
+    opening/              the opening book (pair + order fields), without repeated rows
     batches/run_id=F/     the run's incoming orders as read (the order archive)
     old_books/run_id=F/   the book the run started from (only if asked for)
     rejects/run_id=F/     malformed lines of a CSV batch, quarantined
     trades/run_id=F/      the run's trades, with both orders' account, time and first run
-    changes/run_id=F/     orders the run added to the book or took from it
-    books/run_id=F/       the whole next book, with each order's first run, after some runs
+    books/run_id=F/       orders the run added to the book or took from it, or the whole next
+                          book, with each order's first run
     conflicts/run_id=F/   orders the run left out for an ambiguous id (only if asked for)
     log/run_id=F/         one row per completed run, written last
 
@@ -57,11 +57,10 @@ SCHEMAS = {
     "old_books": T.StructType([_PAIR, *ORDER_SCHEMA.fields, _RUN_ID]),
     "rejects": T.StructType([_PAIR, T.StructField("line", T.StringType()), _RUN_ID]),
     "trades": T.StructType([_PAIR, _RUN_SEQ, *TRADE_SCHEMA.fields, *_LEGS, _RUN_ID]),
-    "books": T.StructType([_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _ENTERED, _RUN_ID]),
-    "conflicts": T.StructType([_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _ENTERED, _RUN_ID]),
-    "changes": T.StructType(
+    "books": T.StructType(
         [_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _ENTERED, T.StructField("closed", T.BooleanType()), _RUN_ID]
     ),
+    "conflicts": T.StructType([_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _ENTERED, _RUN_ID]),
     "log": T.StructType(
         [
             _PAIR,
@@ -148,8 +147,7 @@ class RunStore:
         return reader.parquet(*found) if found else self.spark.createDataFrame([], schema)
 
     def log(self) -> DataFrame:
-        """Completed runs; one logged without ``since`` stored its whole book."""
-        return self.read("log").withColumns({"since": F.coalesce("since", "run_seq"), "changes": F.coalesce("changes", F.lit(0))})
+        return self.read("log")
 
     def opening(self) -> DataFrame:
         return self.read("opening")
@@ -177,7 +175,7 @@ class RunStore:
 
     def write_opening(self, book: DataFrame) -> None:
         cols = [f.name for f in SCHEMAS["opening"].fields]
-        book.select(*cols).write.mode("overwrite").parquet(self.path("opening"))
+        book.select(*cols).distinct().write.mode("overwrite").parquet(self.path("opening"))
 
     def write_log(self, rows: DataFrame) -> None:
         # Few rows per call; one task keeps each run's log to a single file.
