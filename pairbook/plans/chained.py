@@ -70,6 +70,14 @@ def book_history(spark: SparkSession, folder: str) -> DataFrame:
     return runs.book_history(replay_into(spark, folder, new_store(spark, "replay")))
 
 
+def book_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """What each run changed on the levels of its pair's book, stored under the run for subscribers."""
+    store = replay_into(spark, folder, new_store(spark, "replay"))
+    store.write_runs("updates", runs.book_updates(store))
+    columns = ["pair", "run_seq", "run_id", "order_type", "quantity", "price", "orders", "change"]
+    return store.read("updates").select(*columns)
+
+
 def order_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed typed batch, as read, archived in a partition of its run."""
     store = new_store(spark, "orders")

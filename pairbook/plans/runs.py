@@ -12,12 +12,15 @@ follows the size of that step's data, not of the history.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pairbook.functions import matchable
 from pairbook.operators.matching import Matching
 from pairbook.plans.store import SCHEMAS, RunStore
 from pairbook.schema import ORDER_FIELDS, TRADE_FIELDS
@@ -63,6 +66,7 @@ class Run(NamedTuple):
     book_out: int
     since: int
     changes: int
+    folder: str | None = None
 
 
 class LoggedRuns:
@@ -141,7 +145,7 @@ def _match_step(
                 since = run_seq
             logged.append(Run(int(run_id), pair, int(run_seq), book_out, since, changes))
             quarantined = int((rejects or {}).get(run_id, 0))
-            rows.append((pair, int(run_seq), book_in, orders_in, traded // 2, book_out, quarantined, since, changes, int(run_id)))
+            rows.append((pair, int(run_seq), book_in, orders_in, traded // 2, book_out, quarantined, since, changes, None, int(run_id)))
         # One row per pair in this step: bounded by the number of pairs.
         run_frame = spark.createDataFrame(
             [(r.pair, r.run_id, r.run_seq, r.since == r.run_seq) for r in logged], "pair string, run_id bigint, run_seq int, whole boolean"
@@ -180,6 +184,7 @@ def replay(
     max_steps: int | None = None,
     on_step: Callable[[int, str], None] | None = None,
     keep_conflicts: bool = False,
+    rejects: DataFrame | None = None,
 ) -> None:
     """Run every scheduled file against the book its pair's previous run left.
 
@@ -191,9 +196,10 @@ def replay(
     landed files continues from the books stored before; a run that did not
     log is redone from its start. `max_steps` bounds the run numbers done in
     this call; `on_step(run_seq, stage)` is called after each stored step;
-    `keep_conflicts` also stores the orders that each run left out. A file that
+    `keep_conflicts` also stores the orders that each run left out; `rejects` are
+    malformed lines (``run_id``, ``line``) to quarantine with their run. A file that
     belongs before a run already logged would change that run's book, so it raises
-    :class:`LateFile` before anything is stored.
+    :class:`LateFile` before anything is stored; :func:`revise` puts it in its place.
 
     The schedule and the log are file-level metadata (one row per landed
     file) and are read to the driver to plan the steps; orders never are.
@@ -205,12 +211,16 @@ def replay(
         return
     late = sorted(r.run_id for r in todo if r.run_seq <= known.last.get(r.pair, 0))
     if late:
-        raise LateFile(f"files {late[:10]} belong before runs that are already stored; redo these in a new store")
+        raise LateFile(f"files {late[:10]} belong before runs that are already stored; revise the history to put them there")
     if not known.by_id:
         store.write_opening(opening)
     # Stage the batches to run, partitioned by run, so each step reads only its own files.
     waiting = spark.createDataFrame([(r.run_id, r.pair) for r in todo], "run_id bigint, pair string")
     store.write_runs("batches", orders.join(waiting, "run_id"))
+    quarantined = {}
+    if rejects is not None:
+        store.write_runs("rejects", rejects.join(waiting, "run_id"))
+        quarantined = dict(store.read("rejects").groupBy("run_id").count().collect())  # one row per landed file
     _notify(on_step, 0, "staged")
     steps = 0
     for k in sorted({r.run_seq for r in todo}):
@@ -222,15 +232,14 @@ def replay(
         batch = store.read("batches", [r.run_id for r in step if r.orders > 0])
         _match_step(
             spark, store, book, batch, [(r.pair, r.run_id, k) for r in step], known, price_ties, on_step, k,
-            keep_conflicts=keep_conflicts, max_rows=rows,
+            rejects=quarantined, keep_conflicts=keep_conflicts, max_rows=rows,
         )
         steps += 1
 
 
 def logged_trades(store: RunStore) -> DataFrame:
     """Trades of completed runs only."""
-    done = store.log().select("run_id")
-    return store.read("trades").join(done, "run_id", "left_semi").select(*RUN_TRADE_COLUMNS)
+    return store.logged("trades").select(*RUN_TRADE_COLUMNS)
 
 
 def run_log(store: RunStore) -> DataFrame:
@@ -251,6 +260,14 @@ def _same_order(closed: DataFrame, *keys: str) -> tuple[DataFrame, list[Column]]
     return closed.withColumnsRenamed({k: f"_{k}" for k in keys}), [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
 
 
+def _read_runs(store: RunStore, table: str, some: Iterable[Run]) -> DataFrame:
+    """The given runs' rows of a table, from the folders of these runs only."""
+    ids = defaultdict(list)
+    for run in some:
+        ids[run.folder].append(run.run_id)
+    return reduce(DataFrame.unionByName, [store.at(f).read(table, i) for f, i in ids.items()] or [store.read(table, [])])
+
+
 def books_after(store: RunStore, known: LoggedRuns, places: dict[str, int]) -> DataFrame:
     """The book each pair of `places` had after its run of that number (0: the opening book).
 
@@ -259,16 +276,16 @@ def books_after(store: RunStore, known: LoggedRuns, places: dict[str, int]) -> D
     chains = {pair: known.chain(pair, run_seq) for pair, run_seq in places.items()}
     opening = [pair for pair, (since, _) in chains.items() if not since]
     whole = [known.at[pair, since] for pair, (since, _) in chains.items() if since]
-    whole = [run.run_id for run in whole if run.book_out]
-    changed = [run.run_id for _, chain in chains.values() for run in chain if run.changes]
-    stored = store.read("books", whole + changed)
+    whole = [run for run in whole if run.book_out]
+    changed = [run for _, chain in chains.values() for run in chain if run.changes]
+    stored = _read_runs(store, "books", whole + changed)
     books = stored.where(~F.col("closed")).select(*BOOK_COLUMNS)
     if opening:
         first = first_books(store).where(F.col("pair").isin(opening))
         books = books.unionByName(first) if whole or changed else first
     if not changed:
         return books
-    closed, same = _same_order(store.read("books", changed).where("closed").select("pair", "order_id", "entered_seq"))
+    closed, same = _same_order(_read_runs(store, "books", changed).where("closed").select("pair", "order_id", "entered_seq"))
     return books.join(closed, same, "left_anti")
 
 
@@ -285,22 +302,39 @@ def final_books(store: RunStore) -> DataFrame:
     return current_books(store).select("pair", *ORDER_FIELDS)
 
 
-def copy_runs(store: RunStore, target: RunStore, run_ids: DataFrame) -> None:
-    """Start the new store `target` with the opening book and the given logged runs (``run_id``) of `store`."""
-    target.write_opening(store.opening())
-    for table in ("trades", "books", "log"):  # the log last: a run counts once it is there
-        rows = store.read(table).join(run_ids, "run_id", "left_semi")
-        target.write_runs(table, rows)
-
-
-def book_history(store: RunStore) -> DataFrame:
-    """Every version of every book: run_seq 0 is the opening book, run_seq k the
-    book after run k. An emptied book is a logged version with no rows.
+def revise(
+    spark: SparkSession, store: RunStore, target: RunStore, orders: DataFrame, runs: DataFrame, **options
+) -> None:
+    """Store in `target` the history that `store` would hold had its files been those of the schedule `runs`.
 
-    Every order is read once, with the first and the last run that left it open.
+    Files may be new at any place, or left out. Each pair keeps its runs before the
+    first difference: `target` only logs where they are. Later runs are done again
+    there, so `store` stays as the record of what was corrected, and the result does
+    not depend on the order in which files were found. Calling this again resumes.
+    `options` are those of :func:`replay`.
+    """
+    known = logged_runs(store)
+    planned = runs.select("pair", "run_id", "run_seq").collect()
+    differs: dict[str, int] = {}
+    for r in planned:
+        stored = known.at.get((r.pair, r.run_seq))
+        if stored is None or stored.run_id != r.run_id:
+            differs[r.pair] = min(r.run_seq, differs.get(r.pair, r.run_seq))
+    shared = [(r.run_id,) for r in planned if r.run_seq < differs.get(r.pair, r.run_seq + 1)]
+    if shared:
+        log = store.log().join(spark.createDataFrame(shared, "run_id bigint"), "run_id", "left_semi")
+        target.write_opening(store.opening())
+        target.write_log(log.withColumn("folder", F.coalesce("folder", F.lit(store.root))))
+    replay(spark, target, store.opening(), orders, runs, **options)
+
+
+def _spans(store: RunStore) -> DataFrame:
+    """Every stored order with the first (``run_seq``) and the last (``until``) run that left it open.
+
+    An order that is still open when its pair's whole book is stored anew has a span on either side.
     """
     log = store.log().select("pair", "run_id", "run_seq", "since")
-    stored = store.read("books").join(log.select("run_id", "since"), "run_id")
+    stored = store.logged("books").join(log.select("run_id", "since"), "run_id")
     zero = first_books(store).withColumns({"run_seq": F.lit(0), "since": F.lit(0)})
     columns = ["pair", "since", "run_seq", *ORDER_FIELDS, "entered_seq"]
     came = zero.select(*columns).unionByName(stored.where(~F.col("closed")).select(*columns))
@@ -308,9 +342,38 @@ def book_history(store: RunStore) -> DataFrame:
     left, same = _same_order(left, "since")
     last = log.groupBy("pair", "since").agg(F.max("run_seq").alias("last"))
     spans = came.join(left, same, "left").join(last, ["pair", "since"], "left")
-    until = F.coalesce("until", "last", F.lit(0))
-    versions = spans.select("pair", F.explode(F.sequence("run_seq", until)).alias("run_seq"), *ORDER_FIELDS)
-    return versions.join(log.drop("since"), ["pair", "run_seq"], "left").select("pair", "run_seq", "run_id", *ORDER_FIELDS)
+    return spans.select("pair", "run_seq", F.coalesce("until", "last", F.lit(0)).alias("until"), *ORDER_FIELDS)
+
+
+def book_history(store: RunStore) -> DataFrame:
+    """Every version of every book: run_seq 0 is the opening book, run_seq k the
+    book after run k. An emptied book is a logged version with no rows.
+    """
+    versions = _spans(store).withColumn("run_seq", F.explode(F.sequence("run_seq", "until")))
+    log = store.log().select("pair", "run_id", "run_seq")
+    return versions.join(log, ["pair", "run_seq"], "left").select("pair", "run_seq", "run_id", *ORDER_FIELDS)
+
+
+def book_updates(store: RunStore) -> DataFrame:
+    """Each run's changes to the number of orders on a level (side, quantity and price) of its pair's book.
+
+    An order counts once where it enters and once where it leaves, so no version
+    of a book is built. The opening book is an update of its own, with run_seq 0.
+    """
+    level = ["order_type", "quantity", "price"]
+    moves = F.inline(
+        F.array(
+            F.struct("run_seq", F.lit(1).alias("change")),
+            F.struct((F.col("until") + 1).alias("run_seq"), F.lit(-1).alias("change")),
+        )
+    )
+    changes = _spans(store).where(matchable()).select("pair", *level, moves).groupBy("pair", "run_seq", *level)
+    changes = changes.agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+    # Orders of the current book leave after the last run, which no run logs.
+    updates = changes.join(store.log().select("pair", "run_seq", "run_id"), ["pair", "run_seq"], "left")
+    updates = updates.where(F.col("run_id").isNotNull() | (F.col("run_seq") == 0))
+    so_far = Window.partitionBy("pair", *level).orderBy("run_seq")  # at most one row per run
+    return updates.withColumn("orders", F.sum("change").over(so_far)).select("pair", "run_seq", "run_id", *level, "orders", "change")
 
 
 def logged_runs(store: RunStore) -> LoggedRuns:

@@ -7,10 +7,11 @@ landed file a run matched):
     batches/run_id=F/     the run's incoming orders as read (the order archive)
     old_books/run_id=F/   the book the run started from (only if asked for)
     rejects/run_id=F/     malformed lines of a CSV batch, quarantined
-    trades/run_id=F/      the run's trades, with both orders' account, time and first run
+    trades/run_id=F/      the run's trades, with both orders' account, time, price and first run
     books/run_id=F/       orders the run added to the book or took from it, or the whole next
                           book, with each order's first run
     conflicts/run_id=F/   orders the run left out for an ambiguous id (only if asked for)
+    updates/run_id=F/     the run's changes to the levels of the book (only if published)
     log/run_id=F/         one row per completed run, written last
 
 Every write replaces exactly the run's own partitions (dynamic partition
@@ -24,12 +25,16 @@ book instead; ``since`` in the log is the run whose whole book a run's book
 builds on, 0 for the opening book. An emptied book writes no partition; the
 log's ``book_out = 0`` says so, and readers never fall back to an older
 version.
+
+A store may share earlier runs with another one: the log's ``folder`` names the
+store that holds a run's rows, null for this one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +52,8 @@ _RUN_ID = T.StructField("run_id", T.LongType())
 _ENTERED = T.StructField("entered_seq", T.IntegerType())
 
 SIDES = ("buy", "sell")
-LEG_FIELDS = ["order_id", "user_name", "time", "entered_seq"]
-_LEG_TYPES = [T.StringType(), T.StringType(), T.LongType(), T.IntegerType()]
+LEG_FIELDS = ["order_id", "user_name", "time", "price", "entered_seq"]
+_LEG_TYPES = [T.StringType(), T.StringType(), T.LongType(), T.LongType(), T.IntegerType()]
 _LEGS = [T.StructField(f"{side}_{f}", t) for side in SIDES for f, t in zip(LEG_FIELDS, _LEG_TYPES, strict=True)]
 
 SCHEMAS = {
@@ -61,6 +66,16 @@ SCHEMAS = {
         [_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _ENTERED, T.StructField("closed", T.BooleanType()), _RUN_ID]
     ),
     "conflicts": T.StructType([_PAIR, _RUN_SEQ, *ORDER_SCHEMA.fields, _ENTERED, _RUN_ID]),
+    "updates": T.StructType(
+        [
+            _PAIR,
+            _RUN_SEQ,
+            *[ORDER_SCHEMA[f] for f in ("order_type", "quantity", "price")],
+            T.StructField("orders", T.LongType()),
+            T.StructField("change", T.LongType()),
+            _RUN_ID,
+        ]
+    ),
     "log": T.StructType(
         [
             _PAIR,
@@ -72,6 +87,7 @@ SCHEMAS = {
             T.StructField("rejects", T.LongType()),
             T.StructField("since", T.IntegerType()),
             T.StructField("changes", T.LongType()),
+            T.StructField("folder", T.StringType()),
             _RUN_ID,
         ]
     ),
@@ -152,6 +168,21 @@ class RunStore:
     def opening(self) -> DataFrame:
         return self.read("opening")
 
+    def at(self, folder: str | None) -> RunStore:
+        """The store in `folder`, this one if null."""
+        return self if folder is None else RunStore(self.spark, folder)
+
+    def logged(self, table: str) -> DataFrame:
+        """The rows of completed runs, also of those that another store holds."""
+        log = self.log().select("run_id", "folder")
+        shared = log.where(F.col("folder").isNotNull()).select("folder").distinct().collect()  # few: one per correction
+
+        def held_by(folder: str | None) -> DataFrame:
+            own = log.where(F.col("folder").eqNullSafe(F.lit(folder))).select("run_id")
+            return self.at(folder).read(table).join(own, "run_id", "left_semi")
+
+        return reduce(DataFrame.unionByName, [held_by(folder) for folder in [None, *(r.folder for r in shared)]])
+
     # -- writing ------------------------------------------------------------
 
     def write_runs(self, table: str, df: DataFrame, only: int | None = None) -> None:

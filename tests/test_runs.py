@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pairbook.plans import runs
@@ -98,6 +99,16 @@ def test_book_history_has_every_version(spark, scratch):
     assert _rows(last) == _rows(runs.final_books(store).where(F.col("pair") == "EURUSD"))
 
 
+def _updates(versions, run_ids):
+    """The levels whose number of orders differs between two versions of a book, one after the other."""
+    levels = Counter((pair, k, *o[3:]) for pair, k, _, *o in versions if o[3] in ("BUY", "SELL") and o[4] is not None)
+    for pair, k in [*((pair, 0) for pair in {p for p, _ in run_ids}), *run_ids]:
+        for level in {key[2:] for key in levels if key[0] == pair}:
+            now, before = levels[pair, k, *level], levels[pair, k - 1, *level]
+            if now != before:
+                yield pair, k, run_ids.get((pair, k)), *level, now, now - before
+
+
 @pytest.mark.parametrize("longest", [2, 50])
 def test_small_runs_store_their_changes_only(spark, scratch, monkeypatch, longest):
     """Made-up orders: ids that trade and come back, conflict with the book or repeat it."""
@@ -131,6 +142,7 @@ def test_small_runs_store_their_changes_only(spark, scratch, monkeypatch, longes
     assert _rows(runs.logged_trades(store)) == Counter(trades)
     assert _rows(runs.book_history(store)) == Counter(versions)
     assert _rows(runs.final_books(store)) == Counter((p, *o) for p, rows in books.items() for o in rows)
+    assert _rows(runs.book_updates(store)) == Counter(_updates(versions, {(p, k): f for p, k, f in batches}))
     whole = store.log().where("since = run_seq").count()
     assert whole == (4 if longest == 2 else 0)
     if not whole:
@@ -257,3 +269,29 @@ def test_a_late_file_fails_before_anything_is_stored(spark, scratch):
     with pytest.raises(runs.LateFile, match="12"):
         runs.replay(spark, store, opening, orders, sched)
     assert _rows(runs.run_log(store)) == before
+
+
+def test_found_and_withdrawn_files_take_their_place(spark, scratch, fixed_plans):
+    opening, orders, sched = _inputs(spark)
+    last = {r.pair: r.n for r in sched.groupBy("pair").agg(F.max("run_seq").alias("n")).collect()}
+    pair = max(last, key=last.get)
+    ids = [r.run_id for r in sched.where(F.col("pair") == pair).orderBy("run_seq").collect()]
+
+    def without(*gone):
+        left = sched.where(~F.col("run_id").isin(*gone)) if gone else sched
+        return left.withColumn("run_seq", F.row_number().over(Window.partitionBy("pair").orderBy("run_seq")))
+
+    first, second, third = (RunStore(spark, f"{scratch}/{n}") for n in ("first", "second", "third"))
+    runs.replay(spark, first, opening, orders, without(ids[1]))
+    runs.revise(spark, first, second, orders, without(ids[-1]))  # one found, one withdrawn
+    runs.revise(spark, second, third, orders, without())
+    runs.revise(spark, second, third, orders, without())  # again: nothing is left to do
+
+    want_trades, want_books = _expected()
+    assert _rows(runs.logged_trades(third)) == Counter(want_trades)
+    assert _rows(runs.final_books(third)) == Counter((p, *o) for p, book in want_books.items() for o in book)
+    redone = {r.run_id for r in third.read("books").select("run_id").distinct().collect()}
+    assert redone <= {ids[-1]}  # earlier runs are read where they are
+    whole = RunStore(spark, f"{scratch}/whole")
+    runs.replay(spark, whole, opening, orders, sched)
+    assert _rows(runs.book_history(third)) == _rows(runs.book_history(whole))
