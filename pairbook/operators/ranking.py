@@ -72,3 +72,19 @@ def rank_in_windows(
         .withColumn(limit_col, F.when(paired, F.min(_SIZE).over(both)).otherwise(F.lit(0)))
         .drop(_SIZE)
     )
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], cut: Column, **totals: str) -> DataFrame:
+    """Add sums over each row and all rows before it in its group of `keys`: ``column="name of its sum"``.
+
+    Groups are cut into ranges as in :func:`rank_in_queues`, with the same demands on
+    `order` and `cut`.
+    """
+    rows = df.withColumn(_RANGE, cut)
+    earlier = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*keys, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranges = rows.groupBy(*keys, _RANGE).agg(*[F.sum(c).alias(f"{_BEFORE}_{c}") for c in totals])
+    before = {c: F.coalesce(F.sum(f"{_BEFORE}_{c}").over(earlier), F.lit(0)).alias(f"{_BEFORE}_{c}") for c in totals}
+    joined = rows.join(ranges.select(*keys, _RANGE, *before.values()), [*keys, _RANGE])
+    sums = [(F.sum(c).over(within) + F.col(f"{_BEFORE}_{c}")).alias(name) for c, name in totals.items()]
+    return joined.select(*df.columns, *sums)

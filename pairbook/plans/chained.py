@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairbook.operators import auction
 from pairbook.plans import runs
 from pairbook.plans.store import RunStore, store_dir
 from pairbook.schema import ORDER_FIELDS, TRADE_FIELDS
@@ -65,6 +66,12 @@ def final_book(spark: SparkSession, folder: str) -> DataFrame:
     return runs.final_books(replay_into(spark, folder, new_store(spark, "replay")))
 
 
+def closing_auction(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross what equal-quantity matching leaves on the final books, at one price per pair."""
+    store = replay_into(spark, folder, new_store(spark, "replay"))
+    return auction.closing_auction(runs.final_books(store))
+
+
 def book_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every pair's book, one per run."""
     return runs.book_history(replay_into(spark, folder, new_store(spark, "replay")))
