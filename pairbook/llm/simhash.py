@@ -189,9 +189,10 @@ def near_duplicates(docs: DataFrame, words_each: int = 4, max_bits: int = MAX_BI
         partial(_links, max_bits=max_bits), "a long, b long"
     )
     roots = connected_components(links).withColumnsRenamed({"node": "bits", "component": "root"})
-    rooted = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = rooted.join(components, "root").select("bits", "component_id")
+    rooted = distinct.join(roots, "bits", "left")
+    # Written, so that both sides of the join come straight from a shuffle and Spark can split a large component.
+    components = stored(rooted.where("root is not null").groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
+    members = rooted.join(components, "root", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
     return prints.join(members, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
