@@ -190,9 +190,11 @@ def near_duplicates(docs: DataFrame, words_each: int = 4, max_bits: int = MAX_BI
     )
     roots = connected_components(links).withColumnsRenamed({"node": "bits", "component": "root"})
     rooted = distinct.join(roots, "bits", "left")
-    # Written, so that both sides of the join come straight from a shuffle and Spark can split a large component.
+    # Tables written here let both sides of a join come straight from a shuffle, so Spark can split a large
+    # component and a fingerprint that very many documents have.
     components = stored(rooted.where("root is not null").groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
     members = rooted.join(components, "root", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
+    members = stored(members, "members")
     return prints.join(members, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
