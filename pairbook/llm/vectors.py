@@ -22,6 +22,8 @@ from pairbook.llm.storage import stored
 SHARD_ROWS = 10_000  # about so many different vectors in a shard
 BLOCK_ROWS = 100_000  # about so many queries that meet a shard in one task
 WIDTH = 160  # nodes that a search keeps; more find more of the true neighbours
+SEARCHES = 2_000  # queries that a task answers at a time
+PRODUCTS = 1 << 22  # components that a task multiplies at a time
 TASKS = 3  # partitions for each shard, so that few of them share one
 NODES = "shard int, node int, vec_id array<long>, embedding array<double>, neighbours array<int>"
 FOUND = "query_id long, vec_id long, score double"
@@ -88,6 +90,13 @@ def load_graph(rows: pa.Table) -> tuple[SmallWorld, np.ndarray]:
     return SmallWorld(vectors, layers[::-1]), vectors
 
 
+def _scores(wanted: np.ndarray, row: np.ndarray, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The inner products of ``wanted[row]`` and ``vectors[nodes]``, without holding all these vectors at once."""
+    step = max(1, PRODUCTS // vectors.shape[1])
+    parts = [slice(start, start + step) for start in range(0, row.size, step)]
+    return np.concatenate([np.einsum("ij,ij->i", wanted[row[part]], vectors[nodes[part]]) for part in parts] or [np.zeros(0)])
+
+
 def _search(shard: pa.Table, queries: pa.Table, top: int, width: int) -> pa.Table:
     names = ["query_id", "vec_id", "score"]
     if not shard.num_rows or not queries.num_rows:
@@ -96,21 +105,25 @@ def _search(shard: pa.Table, queries: pa.Table, top: int, width: int) -> pa.Tabl
     graph, vectors = load_graph(shard)
     ids = shard.column("vec_id").combine_chunks()
     copies, first, ids = ids.value_lengths().to_numpy(), ids.offsets.to_numpy(), ids.values.to_numpy()
-    query_ids, wanted = queries.column("query_id").to_numpy(), _matrix(queries.column("embedding"))
-    nodes, _ = graph.search(wanted, max(width, top + 1))
-    row, column = np.nonzero(nodes >= 0)
-    nodes = nodes[row, column]
-    score = np.einsum("ij,ij->i", wanted[row], vectors[nodes])
-    count = copies[nodes]
-    vec_id = ids[np.repeat(first[nodes] - np.cumsum(count) + count, count) + np.arange(count.sum())]
-    row, score = np.repeat(row, count), np.repeat(score, count)
-    other = vec_id != query_ids[row]
-    row, score, vec_id = row[other], score[other], vec_id[other]
-    order = np.lexsort((vec_id, -score, row))
-    row, score, vec_id = row[order], score[order], vec_id[order]
-    found = np.bincount(row, minlength=len(query_ids))
-    best = np.arange(row.size) - np.repeat(np.cumsum(found) - found, found) < top
-    return pa.table([query_ids[row[best]], vec_id[best], score[best]], names)
+
+    def answer(some: pa.Table) -> pa.Table:
+        query_ids, wanted = some.column("query_id").to_numpy(), _matrix(some.column("embedding"))
+        nodes, _ = graph.search(wanted, max(width, top + 1))
+        row, column = np.nonzero(nodes >= 0)
+        nodes = nodes[row, column]
+        score = _scores(wanted, row, vectors, nodes)
+        count = copies[nodes]
+        vec_id = ids[np.repeat(first[nodes] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        row, score = np.repeat(row, count), np.repeat(score, count)
+        other = vec_id != query_ids[row]
+        row, score, vec_id = row[other], score[other], vec_id[other]
+        order = np.lexsort((vec_id, -score, row))
+        row, score, vec_id = row[order], score[order], vec_id[order]
+        found = np.bincount(row, minlength=len(query_ids))
+        best = np.arange(row.size) - np.repeat(np.cumsum(found) - found, found) < top
+        return pa.table([query_ids[row[best]], vec_id[best], score[best]], names)
+
+    return pa.concat_tables([answer(queries.slice(start, SEARCHES)) for start in range(0, queries.num_rows, SEARCHES)])
 
 
 def search_index(index: DataFrame, queries: DataFrame, top: int = 20, width: int = WIDTH) -> DataFrame:

@@ -1,10 +1,12 @@
 """Lexical search, vector search and spelling variants against brute force, on rows made here."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from math import floor, log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +101,19 @@ def test_nearest_vectors(spark):
     assert vectors.nearest(table.limit(0), table, 20).count() == vectors.nearest(few, few.limit(0), 20).count() == 0
 
 
+def test_many_queries_take_little_memory():
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(300, 64))
+    rows = pa.table({"shard": [0] * 300, "place": range(300), "vec_id": [[i] for i in range(300)], "embedding": list(points)})
+    queries = pa.table({"query_id": range(6000), "embedding": list(rng.normal(size=(6000, 64)))})
+    shard = vectors._build(rows)
+    tracemalloc.start()
+    found = vectors._search(shard, queries, 20, vectors.WIDTH)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 6000 * 20 and peak < 400e6
+
+
 def test_stored_graph_searches_like_the_built_one():
     rng = np.random.default_rng(1)
     points = rng.normal(size=(3000, 8))
