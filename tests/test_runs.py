@@ -85,6 +85,15 @@ def test_replay_chains_each_pairs_books(spark, scratch):
     assert log[12].run_seq == 1 and log[11].run_seq == 2 and log[13].run_seq == 3
 
 
+def test_replay_writes_each_table_once_for_all_runs(spark, scratch, monkeypatch):
+    written = []
+    write = RunStore.write_runs
+    monkeypatch.setattr(RunStore, "write_runs", lambda self, table, *args: written.append(table) or write(self, table, *args))
+    opening, orders, sched = _inputs(spark)
+    runs.replay(spark, _store(spark, scratch), opening, orders, sched)
+    assert sorted(written) == ["batches", "books", "trades"]
+
+
 def test_book_history_has_every_version(spark, scratch):
     opening, orders, sched = _inputs(spark)
     store = _store(spark, scratch)
