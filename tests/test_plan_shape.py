@@ -6,7 +6,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from pairbook.operators.matching import Matching
 from pairbook.plans import batch
 
 
@@ -52,3 +54,21 @@ def test_audit_counts_the_trades(spark, data_dir):
     trades = {r.pair: r["count"] for r in batch.match_orders(spark, folder).groupBy("pair").count().collect()}
     for row in batch.conservation_audit(spark, folder).collect():
         assert row.balanced and row.trades == trades.get(row.pair, 0)
+
+
+@pytest.mark.parametrize("max_rows", [None, 200])
+def test_more_orders_are_matched_by_more_tasks(spark, max_rows):
+    def orders(side, first):
+        n = F.col("id")
+        return spark.range(first, first + 100).select(
+            F.lit("EURUSD").alias("pair"), n.cast("string").alias("order_id"), F.lit("u").alias("user_name"), n.alias("order_time"),
+            F.lit(side).alias("order_type"), (n % 100).cast("int").alias("quantity"), n.alias("price"),
+        )
+
+    spark.conf.set("spark.pairbook.matching.rowsPerTask", "10")
+    try:
+        m = Matching(orders("BUY", 0), orders("SELL", 100), max_rows=max_rows)
+        assert m.parts[0].rdd.getNumPartitions() == 20
+        assert m.trades.count() == 100
+    finally:
+        spark.conf.unset("spark.pairbook.matching.rowsPerTask")
