@@ -94,6 +94,20 @@ def test_replay_writes_each_table_once_for_all_runs(spark, scratch, monkeypatch)
     assert sorted(written) == ["batches", "books", "trades"]
 
 
+def test_a_replay_stores_its_runs_in_one_folder_a_table(spark, scratch):
+    opening, orders, sched = _inputs(spark)
+    store = _store(spark, scratch)
+    runs.replay(spark, store, opening, orders, sched)
+    for table in ("batches", "trades", "books", "log"):
+        assert len({os.path.dirname(f) for f in store.read(table).inputFiles()}) == 1
+    # A run that is redone by itself replaces its own rows only, also by none.
+    others = _rows(runs.logged_trades(store).where("run_id <> 13"))
+    last = orders.where("run_id = 13").drop("run_id")
+    runs.run_file(spark, store, "EURUSD", 13, last.limit(0), on_conflict="drop")
+    assert _rows(runs.logged_trades(store)) == others
+    assert store.log().count() == 5 and store.read("trades", [13], missing_ok=True).count() == 0
+
+
 def test_book_history_has_every_version(spark, scratch):
     opening, orders, sched = _inputs(spark)
     store = _store(spark, scratch)
