@@ -72,3 +72,20 @@ def test_more_orders_are_matched_by_more_tasks(spark, max_rows):
         assert m.trades.count() == 100
     finally:
         spark.conf.unset("spark.pairbook.matching.rowsPerTask")
+
+
+@pytest.mark.parametrize("job", [batch.rank_by_time, batch.open_batch_orders])
+def test_orders_of_both_phases_come_from_one_match(spark, tmp_path, job):
+    orders = "1 BUY 5,2 SELL 5,3 SELL 5,4 SELL 7"
+    rows = [(i, "u", int(i), side, int(q), 10) for i, side, q in (o.split() for o in orders.split(","))]
+    fields = "order_id string, user_name string, order_time long, order_type string, quantity int, price long"
+    folder = str(tmp_path)
+    spark.createDataFrame([("EURUSD", *rows[0])], f"pair string, {fields}").write.parquet(f"{folder}/book_orders.parquet")
+    spark.createDataFrame([(*r, 1) for r in rows[1:]], f"{fields}, file_id long").write.parquet(f"{folder}/fx_orders.parquet")
+    spark.createDataFrame([(1, "EURUSD", "typed")], "file_id long, pair string, kind string").write.parquet(f"{folder}/order_files.parquet")
+    found = job(spark, folder)
+    assert _plan(found).split("\n\n")[0].count("Scan parquet") == 3
+    if job is batch.rank_by_time:
+        assert sorted((r.queue, r.order_id, r.rno) for r in found.collect()) == [("batch", "2", 1), ("batch", "4", 1), ("book", "1", 1)]
+    else:
+        assert sorted((r.after_phase, r.order_id) for r in found.collect()) == [(1, "2"), (1, "4"), (2, "2"), (2, "4")]
