@@ -75,20 +75,24 @@ def batch_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     files = _typed_files(spark, folder)
     fx = tables.fx_orders(spark, folder)
     distinct = fx.groupBy(*FX_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    distinct = distinct.join(files.select("file_id", "window_start_ms"), "file_id")
-    per_id = distinct.groupBy("file_id", "order_id").agg(F.count(F.lit(1)).alias("_versions"))
-    conflicts = per_id.where(F.col("_versions") >= 2).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("conflicting_ids")
+    distinct = distinct.join(F.broadcast(files.select("file_id", "window_start_ms")), "file_id")
+    defects = {
+        "bad_side": ~is_exact_side(),
+        "null_quantity": F.col("quantity").isNull(),
+        "null_price": F.col("price").isNull(),
+        "late": F.col("order_time") < F.col("window_start_ms"),
+    }
+    # Sums per id go into sums per file, so the rows themselves are shuffled once.
+    per_id = distinct.groupBy("file_id", "order_id").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"), *[F.count_if(c).alias(n) for n, c in defects.items()]
     )
-    counts = distinct.groupBy("file_id").agg(
-        F.sum("_copies").alias("row_count"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("repeats"),
-        F.count(F.when(~is_exact_side(), F.lit(1))).alias("bad_side"),
-        F.count(F.when(F.col("quantity").isNull(), F.lit(1))).alias("null_quantity"),
-        F.count(F.when(F.col("price").isNull(), F.lit(1))).alias("null_price"),
-        F.count(F.when(F.col("order_time") < F.col("window_start_ms"), F.lit(1))).alias("late"),
+    counts = per_id.groupBy("file_id").agg(
+        F.sum("_rows").alias("row_count"),
+        (F.sum("_rows") - F.sum("_versions")).alias("repeats"),
+        F.count_if(F.col("_versions") >= 2).alias("conflicting_ids"),
+        *[F.sum(n).alias(n) for n in defects],
     )
-    out = files.join(counts, "file_id", "left").join(conflicts, "file_id", "left")
+    out = files.join(counts, "file_id", "left")
     metrics = ["row_count", "repeats", "conflicting_ids", "bad_side", "null_quantity", "null_price", "late"]
     return out.fillna(0, metrics).select("file_id", "pair", *[F.col(m).cast("long").alias(m) for m in metrics])
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairbook.operators.matching import Matching
-from pairbook.plans import batch
+from pairbook.plans import batch, validation
 
 
 def _plan(df):
@@ -89,3 +89,8 @@ def test_orders_of_both_phases_come_from_one_match(spark, tmp_path, job):
         assert sorted((r.queue, r.order_id, r.rno) for r in found.collect()) == [("batch", "2", 1), ("batch", "4", 1), ("book", "1", 1)]
     else:
         assert sorted((r.after_phase, r.order_id) for r in found.collect()) == [(1, "2"), (1, "4"), (2, "2"), (2, "4")]
+
+
+def test_quality_report_reads_each_order_once(spark, data_dir):
+    plan = _plan(validation.batch_quality_report(spark, os.path.join(data_dir, "sf0.001")))
+    assert len(re.findall(r"Location:.*fx_orders", plan)) == 1
