@@ -94,3 +94,8 @@ def test_orders_of_both_phases_come_from_one_match(spark, tmp_path, job):
 def test_quality_report_reads_each_order_once(spark, data_dir):
     plan = _plan(validation.batch_quality_report(spark, os.path.join(data_dir, "sf0.001")))
     assert len(re.findall(r"Location:.*fx_orders", plan)) == 1
+
+
+def test_audit_looks_at_each_id_once(spark, data_dir):
+    plan = _plan(batch.conservation_audit(spark, os.path.join(data_dir, "sf0.001")))
+    assert len(re.findall(r"Arguments: hashpartitioning\(pair#\d+, order_id#\d+, \d+\)", plan)) == 1
