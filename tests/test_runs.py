@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pairbook.operators import chain
 from pairbook.plans import runs
 from pairbook.plans.store import RunStore
 from pairbook.schema import ORDER_SCHEMA, TRADE_FIELDS
@@ -318,3 +319,20 @@ def test_found_and_withdrawn_files_take_their_place(spark, scratch, fixed_plans)
     whole = RunStore(spark, f"{scratch}/whole")
     runs.replay(spark, whole, opening, orders, sched)
     assert _rows(runs.book_history(third)) == _rows(runs.book_history(whole))
+
+
+def test_a_replay_compares_rows_of_repeated_ids_only(spark, scratch, monkeypatch):
+    compared, arrivals = [], chain._arrivals
+
+    def watched(rows):
+        compared.extend(r.order_id for r in rows.select("order_id").collect())
+        return arrivals(rows)
+
+    monkeypatch.setattr(chain, "_arrivals", watched)
+    columns = "pair string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_SCHEMA.fields)
+    rows = [("EURUSD", *o) for o in parse_orders("1 1 BUY 5 10; 2 2 SELL 5 10; 2 2 SELL 5 10; 3 3 SELL 5 10")]
+    orders = spark.createDataFrame(rows, columns).withColumn("run_seq", F.lit(1))
+    book = orders.where("false").withColumnRenamed("run_seq", "entered_seq")
+    ends = chain.match_runs(book, orders, scratch).collect()
+    assert sorted(compared) == ["2", "2"]
+    assert sorted((r.ending or 0, r.a_order_id, r.b_order_id) for r in ends) == [(0, "3", None), (2, "1", "2")]
