@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from pairbook.functions import is_buy, match_time, matchable
 from pairbook.operators.cleaning import tag_book_and_batch, unambiguous_orders
-from pairbook.operators.matching import hot_quantities, hour_cut, max_queue_rows, time_order
+from pairbook.operators.matching import hour_cut, match_tasks, max_queue_rows, queue_sizes, time_order
 from pairbook.operators.ranking import rank_in_queues
 from pairbook.schema import BUY, SELL
 
@@ -59,8 +59,10 @@ def _play(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[pa.Re
     """The trades of parts that follow each other, each in order of arrival; only open orders are held."""
     now, still_open = None, ([], [])  # SELLs and BUYs
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("order_type", _TURN, _PLACE, "order_id", "order_time", "price")]
-        parts = zip(*(batch.column(c).to_pylist() for c in [*group, _QUEUE, _PART]), strict=True)
+        # By way of pandas, which makes Python values of a column several times faster than to_pylist.
+        values = {c: batch.column(c).to_pandas(integer_object_nulls=True).tolist() for c in batch.schema.names}
+        columns = [values[c] for c in ("order_type", _TURN, _PLACE, "order_id", "order_time", "price")]
+        parts = zip(*(values[c] for c in [*group, _QUEUE, _PART]), strict=True)
         trades = []
         for part, side, turn, place, *order in zip(parts, *columns, strict=True):
             if part != now:
@@ -152,7 +154,8 @@ def match_on_arrival(book: DataFrame, batch: DataFrame, keys: Sequence[str] = ("
     for key in keys:
         known = known & F.col(key).isNotNull()
     orders = unambiguous_orders(tagged, keys).where(known).drop("user_name")
-    hot = hot_quantities(tagged, keys, max_rows)
+    rows, hot = queue_sizes(tagged, keys, max_rows)
+    tasks = match_tasks(spark, rows)
     cold = orders
     if hot:
         listed = spark.createDataFrame([tuple(r) for r in hot], T.StructType([orders.schema[c] for c in group]))
@@ -165,7 +168,7 @@ def match_on_arrival(book: DataFrame, batch: DataFrame, keys: Sequence[str] = ("
     if hot is None:
         trades = in_parts(orders)
     else:
-        trades = _trades(cold.repartition(*group).withColumns(places), group)
+        trades = _trades(cold.repartition(*([tasks] if tasks else []), *group).withColumns(places), group)
         if hot:
             trades = trades.unionByName(in_parts(orders.join(F.broadcast(listed), group, "left_semi")))
     return trades.select(

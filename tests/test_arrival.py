@@ -65,3 +65,18 @@ def test_trades_equal_a_priority_queue(spark, monkeypatch, fixed_plans, sides, m
 def test_nothing_arrives(spark, fixed_plans):
     book = spark.createDataFrame([("1", None, 1, "BUY", 5, 1), ("2", None, 1, "SELL", 5, 1)], ORDER_SCHEMA).select(F.lit("EURUSD").alias("pair"), "*")
     assert arrival.match_on_arrival(book, book.limit(0)).count() == 0
+
+
+def test_more_orders_are_played_by_more_tasks(spark):
+    n = F.col("id")
+    orders = spark.range(200).select(
+        F.lit("EURUSD").alias("pair"), n.cast("string").alias("order_id"), F.lit("u").alias("user_name"), n.alias("order_time"),
+        F.when(n < 100, "BUY").otherwise("SELL").alias("order_type"), (n % 100).cast("int").alias("quantity"), n.alias("price"),
+    )
+    spark.conf.set("spark.pairbook.matching.rowsPerTask", "10")
+    try:
+        trades = arrival.match_on_arrival(orders.where("false"), orders)
+        assert trades.rdd.getNumPartitions() == 20
+        assert trades.count() == 100
+    finally:
+        spark.conf.unset("spark.pairbook.matching.rowsPerTask")
