@@ -99,3 +99,11 @@ def test_quality_report_reads_each_order_once(spark, data_dir):
 def test_audit_looks_at_each_id_once(spark, data_dir):
     plan = _plan(batch.conservation_audit(spark, os.path.join(data_dir, "sf0.001")))
     assert len(re.findall(r"Arguments: hashpartitioning\(pair#\d+, order_id#\d+, \d+\)", plan)) == 1
+
+
+def test_open_book_orders_need_the_first_phase_only(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    still_open = batch.open_book_orders(spark, folder)
+    assert "rno2" not in _plan(still_open)
+    both = batch.matching(spark, folder).classified.where("is_book AND phase IS NULL").select(*still_open.columns)
+    assert sorted(map(str, still_open.collect())) == sorted(map(str, both.collect()))
